@@ -180,18 +180,3 @@ def _variant_groups(per_value: DataFrame, value: str, key: str, out: str) -> Dat
         F.array_sort(F.collect_list(value)).alias(out))
     return grouped.where(F.col("_k") >= 2).select(key, out, F.col("n_rows").cast("bigint"))
 
-
-def column_info(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Type and non-null count of each column, with the row count, in one scan."""
-    columns = columns or df.columns
-    types = dict(df.dtypes)
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(columns)])
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("dtype"),
-                 F.col(f"_nn{i}").alias("non_null"), F.lit(i).alias("_pos"))
-        for i, c in enumerate(columns)]))
-    return (counts.select(stack.alias("s"), F.col("_rows").alias("n_rows"))
-            .select("s.column", "s.dtype", F.col("s.non_null").cast("bigint").alias("non_null"),
-                    F.col("n_rows").cast("bigint").alias("n_rows"), "s._pos")
-            .orderBy("_pos").drop("_pos"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.operators.profile import column_info
 from pagesift.plans import companies as co
 from pagesift.plans import company_reports as rep
 from pagesift.plans import warehouse as wh
@@ -72,8 +73,8 @@ def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     c24, c23 = cleaned(spark, data_dir)
-    a = co.column_info(c24).select(F.lit(2024).alias("year"), "*")
-    b = co.column_info(c23).select(F.lit(2023).alias("year"), "*")
+    a = column_info(c24).select(F.lit(2024).alias("year"), "*")
+    b = column_info(c23).select(F.lit(2023).alias("year"), "*")
     return a.unionByName(b)
 
 

@@ -36,6 +36,11 @@ class _Fs:
         self.fs.create(self._Path(path), False).close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    return _Fs(spark, path).exists(path)
+
+
 class VersionedStore:
     """A folder of tables that are replaced together."""
 
