@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks run this module's parsing code; shipping it by value means executors
+# need only PySpark and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters Python's str.strip() treats as white space: Unicode White_Space
 # plus the four ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"

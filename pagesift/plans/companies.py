@@ -38,9 +38,10 @@ HEADERS_2024 = {
 }
 
 
-def clean_2024(raw: DataFrame, year: int = YEAR_2024) -> DataFrame:
+def clean_2024(raw: DataFrame, year: int = YEAR_2024, keep: list[str] = ()) -> DataFrame:
     """Type the 2024 list: integers, plain decimal numbers, trimmed text, the year."""
     return raw.select(
+        *keep,
         F.col("row_seq").cast("bigint").alias("row_seq"),
         to_integer("list_rank").alias("rank"),
         F.col("name"),

@@ -8,7 +8,6 @@ when the session runs in local mode and nobody set it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,15 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for one job's outputs.
 
-    With ``fresh`` every call gets a new sub-folder, so concurrent or repeated
-    runs never overwrite each other; otherwise the path is stable, which is
-    what resumable jobs need.
+    With ``fresh`` every call gets a new sub-folder path (not yet created), so
+    concurrent or repeated runs never overwrite each other; otherwise the path
+    is stable, which is what resumable jobs need.
     """
     path = "/".join([checkpoint_root(spark), "pagesift", *parts])
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
 

@@ -41,6 +41,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    return _Fs(spark, path).list_names(path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; fails if it already exists."""
+    _Fs(spark, path).touch(path)
+
+
 class VersionedStore:
     """A folder of tables that are replaced together."""
 
