@@ -29,8 +29,8 @@ def clean_books(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "clean_books")
     write_csv(books.orderBy("first_item_seq"), f"{out}/cleaned")
     nulls = profile.null_counts(books, bk.BOOK_CSV_COLUMNS)
-    nulls.write.mode("overwrite").parquet(f"{out}/missing_per_column")
-    profile.null_summary(nulls).write.mode("overwrite").parquet(f"{out}/missing_summary")
+    nulls.write.parquet(f"{out}/missing_per_column")
+    profile.null_summary(nulls).write.parquet(f"{out}/missing_summary")
     return books
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.functions.udf import apply_scalar, crore_text_to_billion_usd
 from pagesift.operators.profile import column_info
 from pagesift.plans import companies as co
 from pagesift.plans import company_reports as rep
@@ -117,3 +118,11 @@ most_profitable_industries = _report("most_profitable_industries")
 top_revenue_growth = _report("top_revenue_growth")
 industry_yoy_growth = _report("industry_yoy_growth")
 headquarters_summary = _report("headquarters_summary")
+
+
+def apply_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain Python conversion applied to every 2023 revenue cell."""
+    raw = raw_2023(spark, data_dir)
+    return raw.select("row_seq", "name", "revenue_crore",
+                      apply_scalar("revenue_crore", crore_text_to_billion_usd, "double")
+                      .alias("revenue_billion_usd"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagesift.operators.approx import approx_quartiles, distinct_count_by_group, null_aware_key
 from pagesift.operators.profile import describe_numeric
 from pagesift.plans import patients as pt
+from pagesift.plans import risk_model
 from pagesift.session import read_table, work_dir
 
 
@@ -80,3 +83,23 @@ def patient_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_patient_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numeric(loaded(spark, data_dir), pt.MEASURES)
+
+
+def approx_patient_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_quartiles(loaded(spark, data_dir), pt.MEASURES)
+
+
+def approx_patient_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: lines, estimated distinct value combinations and the duplicate share."""
+    per_file = distinct_count_by_group(records(spark, data_dir), "source_file",
+                                       null_aware_key(pt.VALUE_COLUMNS), "n_lines", "approx_distinct")
+    return per_file.withColumn(
+        "dup_share", F.lit(1.0) - F.col("approx_distinct") / F.col("n_lines"))
+
+
+def diabetes_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on loaded lines, save the model and write scores of held-out lines."""
+    out = work_dir(spark, "diabetes_risk")
+    scores = risk_model.train_and_score(loaded(spark, data_dir), f"{out}/model")
+    scores.write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.lookup import bucketize
 from pagesift.operators import validate as v
 from pagesift.operators.keys import ordered_ids
-from pagesift.sources.storage import path_exists
+from pagesift.sources.storage import VersionedStore
 
 KEYS = ["source_file", "line_no"]
 VALUE_COLUMNS = ["gender", "age", "hypertension", "heart_disease", "smoking_history", "bmi",
@@ -89,36 +89,39 @@ def loaded_lines(records: DataFrame) -> DataFrame:
 
 
 def write_loaded(spark: SparkSession, records: DataFrame, table_dir: str) -> DataFrame:
-    """Reload accepted files into the patient table at ``table_dir``.
-
-    The table is partitioned by source file and written with dynamic partition
-    overwrite, so an accepted file replaces only its own rows and rejected
-    files are untouched. Verdicts are computed in full before any write. Each
-    loaded row gets an id above every id in use. Returns the per-file verdicts;
-    fails when the table ends up empty.
+    """Reload accepted files into the patient table stored at ``table_dir``.
+
+    Verdicts for every file are computed in full before anything is written.
+    The next table version holds the current rows of files not accepted now
+    plus the typed lines of the accepted files (so an accepted file replaces
+    its earlier rows and a rejected file changes nothing), partitioned by
+    source file; it becomes current only once completely written. Each newly
+    loaded row gets an id above every id in use. Returns the per-file
+    verdicts; fails when the table would be empty.
     """
     require_columns(records)
     verdicts = file_verdicts(records).checkpoint(eager=True)
     accepted = verdicts.where("accepted").select("source_file")
-    start = 0
-    if path_exists(spark, table_dir):
-        existing = spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
-        start = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    typed = cast_lines(records.join(accepted, "source_file", "left_semi"))
-    typed = ordered_ids(typed, KEYS, start=start, id_col="id")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (typed.select(*[c.split(" ")[0] for c in TABLE_SCHEMA.split(", ")])
-         .write.mode("overwrite").partitionBy("source_file").parquet(table_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    table = spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
+    store = VersionedStore(spark, table_dir, {"diabetes_data": TABLE_SCHEMA})
+    current = store.read("diabetes_data")
+    start = current.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    typed = ordered_ids(cast_lines(records.join(accepted, "source_file", "left_semi")),
+                        KEYS, start=start, id_col="id")
+    kept = current.join(accepted, "source_file", "left_anti")
+    columns = [c.split(" ")[0] for c in TABLE_SCHEMA.split(", ")]
+    table = kept.select(*columns).unionByName(typed.select(*columns))
+    table = table.checkpoint(eager=True)
     if table.limit(1).count() == 0:
-        raise ValueError("patient table is empty after the load")
+        raise ValueError("patient table would be empty after the load")
+    store.commit({"diabetes_data": table.repartition("source_file")})
     return verdicts
 
 
+def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current version of the patient table."""
+    return VersionedStore(spark, table_dir, {"diabetes_data": TABLE_SCHEMA}).read("diabetes_data")
+
+
 # ---- reports over loaded rows -------------------------------------------------
 
 def _round_ratio(p: Column, q: Column) -> Column:

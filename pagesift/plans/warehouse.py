@@ -150,3 +150,33 @@ def insert_new_companies(clean24: DataFrame, clean23: DataFrame) -> DataFrame:
     merged = insert_if_absent(target.withColumn("row_seq", F.lit(None).cast("bigint")),
                               dim(clean23, 2023), ["name"], ["row_seq"])
     return merged.select("name", "industry", "headquarters", F.col("source").cast("int"))
+
+
+def replace_facts(target: DataFrame, incoming: DataFrame, keys: list[str],
+                  order: list[str]) -> DataFrame:
+    """Fact rows after a replace-by-key: incoming keys take their last row whole.
+
+    ``replaced`` tells which rows came from ``incoming``.
+    """
+    lasts = last_by_key(incoming, keys, order).drop(*[c for c in order if c not in keys])
+    kept = target.join(lasts.select(*keys), keys, "left_anti")
+    return (kept.withColumn("replaced", F.lit(False))
+            .unionByName(lasts.select(*target.columns).withColumn("replaced", F.lit(True))))
+
+
+FACT_2024_COLUMNS = ["name", "year", "rank", "revenue", "profit", "assets", "market_value",
+                     "forbes_rank"]
+
+
+def facts_2024(clean24: DataFrame) -> DataFrame:
+    """2024 facts keyed by (name, year), the last row of a repeated name winning."""
+    rows = clean24.select(*FACT_2024_COLUMNS, "row_seq")
+    return last_by_key(rows, ["name", "year"], ["row_seq"]).select(*FACT_2024_COLUMNS)
+
+
+def commit_facts(spark: SparkSession, root: str, facts: DataFrame) -> DataFrame:
+    """Write a fact state as the current version of the fact store at ``root``."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in facts.schema.fields)
+    store = VersionedStore(spark, root, {"facts": schema})
+    store.commit({"facts": facts})
+    return store.read("facts")

@@ -40,9 +40,13 @@ MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a",
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as CSV part files, columns in the given order."""
+    """Write ``df`` as CSV part files under a new folder ``path``, columns in order.
+
+    The folder must not exist yet: a rerun writes a new folder rather than
+    deleting an older one, so readers of the previous output are never broken.
+    """
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
