@@ -65,13 +65,18 @@ def failure_summary(failures: DataFrame) -> DataFrame:
                  F.count_distinct("source_file").alias("n_files")))
 
 
+def line_passes() -> Column:
+    """True when every value of a patient line passes its rule."""
+    return v.row_passes(SPEC)
+
+
 def file_verdicts(records: DataFrame) -> DataFrame:
     """Per file: line count, whether every line passes and the first bad line.
 
     Partial aggregation happens before the shuffle, so a file holding a large
     share of the lines costs one small record per task.
     """
-    ok = v.row_passes(SPEC)
+    ok = line_passes()
     per_file = records.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min(F.when(~ok, F.col("line_no"))).alias("first_bad_line"))

@@ -89,14 +89,23 @@ class VersionedStore:
         return (self.spark.read.schema(self.schemas[table])
                 .parquet(self._table_path(table, version, token)))
 
-    def commit(self, tables: dict[str, DataFrame]) -> int:
+    def committed_tags(self) -> set[str]:
+        """Tags of committed versions (see ``commit``)."""
+        return {token.split("~", 1)[1] for _, token in self._commits() if "~" in token}
+
+    def commit(self, tables: dict[str, DataFrame], tag: str | None = None) -> int:
         """Write all tables as the next version, then publish it atomically.
 
-        Tables not given are carried over from the current version.
+        Tables not given are carried over from the current version. A ``tag``
+        names the change (for example a stream's batch id); committing a tag
+        that is already committed does nothing, which makes retried batches
+        idempotent.
         """
+        if tag is not None and tag in self.committed_tags():
+            return self.current_version()
         current = self.current_version()
         version = 0 if current is None else current + 1
-        token = uuid.uuid4().hex[:12]
+        token = uuid.uuid4().hex[:12] + (f"~{tag}" if tag else "")
         for table in self.schemas:
             df = tables.get(table)
             if df is None:
