@@ -70,6 +70,7 @@ def reach(seeds: DataFrame, steps: DataFrame, state_dir: str, max_rounds: int =
         k = 0
         folder, reached, jumps = _write_round(spark, state_dir, k, reached, jumps)
         touch(spark, f"{folder}/_GREW")
+    size = reached.count()
     while k < max_rounds:
         stride = 1 << k
         advanced = (reached.join(jumps, ["scope", "node"])
@@ -82,10 +83,10 @@ def reach(seeds: DataFrame, steps: DataFrame, state_dir: str, max_rounds: int =
                           & (F.col("a.to") == F.col("b.node")))
                    .select(F.col("a.scope").alias("scope"), F.col("a.node").alias("node"),
                            F.col("b.to").alias("to")))
-        before = reached.count()
         folder, reached, jumps = _write_round(spark, state_dir, k + 1, merged, squared)
         k += 1
-        grew = reached.count() > before
+        before, size = size, reached.count()
+        grew = size > before
         touch(spark, f"{folder}/{'_GREW' if grew else '_STOP'}")
         if not grew:
             break

@@ -48,7 +48,8 @@ def held_out(df: DataFrame, modulus: int = 10) -> tuple[DataFrame, DataFrame]:
 
 def train_and_score(loaded: DataFrame, model_dir: str) -> DataFrame:
     """Fit on training lines, save the model, score held-out lines."""
-    data = features(loaded)
+    # Materialised once: the indexer, encoder and solver each pass over it.
+    data = features(loaded).checkpoint(eager=True)
     train, test = held_out(data)
     if train.limit(1).count() == 0:
         raise ValueError("no loaded patient lines to train on")

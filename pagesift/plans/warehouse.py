@@ -102,14 +102,13 @@ def load_warehouse(spark: SparkSession, root: str, batches: Sequence[tuple[DataF
                    tag: str | None = None) -> VersionedStore:
     """Load cleaned lists, in order, into the warehouse stored at ``root``.
 
-    The tables are created if absent. The new state is written as a new
+    The tables are created by the first load (absent tables read as empty). The new state is written as a new
     version and published only when complete, so a stopped load leaves the
     previous state and rerunning it finishes the job; rerunning with the same
     input leaves the same rows and ids. A load with a ``tag`` that was already
     committed is skipped, so a replayed stream batch is applied once.
     """
     store = VersionedStore(spark, root, WAREHOUSE_TABLES)
-    store.create_if_absent()
     if tag is not None and tag in store.committed_tags():
         return store
     rows = arrivals(batches)

@@ -290,7 +290,7 @@ def extract(pages: DataFrame, kinds: Iterable[str], keep: Iterable[str] = ("page
     kinds = [k for k in KINDS if k in set(kinds)]
     keep = list(keep)
     cols = keep + (["url"] if "url" not in keep else []) + ["html"]
-    selected = pages.select(*cols)
+    selected = spread(pages.select(*cols))
     types = {f.name: f.dataType.simpleString() for f in selected.schema.fields}
     ddl = ", ".join([f"`{c}` {types[c]}" for c in keep]
                     + [f"{OUTPUT_NAMES[k]} {SPARK_TYPES[k]}" for k in kinds])
@@ -312,6 +312,21 @@ def extract(pages: DataFrame, kinds: Iterable[str], keep: Iterable[str] = ("page
     return selected.mapInArrow(run, ddl)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one partition per core.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small input read as a handful of splits is spread round-robin, so parsing
+    does not run in one task while the other cores wait.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def ok_pages(web_pages: DataFrame) -> DataFrame:
     """Fetches that returned a page: status 200 with a body."""
     return web_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
