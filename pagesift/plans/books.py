@@ -18,6 +18,7 @@ from pagesift.functions.numbers import to_number
 from pagesift.functions.text import keep_price_chars, normal_form
 from pagesift.functions.urls import url_host
 from pagesift.operators.approx import distinct_count_by_group
+from pagesift.operators.dedup import drop_duplicate_rows
 
 BOOK_CSV_COLUMNS = ["title", "price", "availability", "rating"]
 CLEAN_COLUMNS = ["first_item_seq", "title", "price", "availability", "rating"]
@@ -53,7 +54,7 @@ def normalized_items(cards: DataFrame) -> DataFrame:
 
 def clean(items: DataFrame) -> DataFrame:
     """Drop rows equal to an earlier one (NULL equals NULL), then recode."""
-    firsts = items.groupBy(*BOOK_CSV_COLUMNS).agg(F.min("item_seq").alias("first_item_seq"))
+    firsts = drop_duplicate_rows(items, BOOK_CSV_COLUMNS, "item_seq", first_col="first_item_seq")
     return firsts.select(
         "first_item_seq", "title",
         to_number("price").alias("price"),
@@ -63,8 +64,8 @@ def clean(items: DataFrame) -> DataFrame:
 
 def duplicate_records(cards: DataFrame) -> DataFrame:
     """Raw records grouped by their four values, with the first arrival and group size."""
-    return (cards.groupBy("title", "price", "rating", "availability")
-            .agg(F.min("item_seq").alias("first_item_seq"), F.count(F.lit(1)).alias("n_rows")))
+    return drop_duplicate_rows(cards, ["title", "price", "rating", "availability"], "item_seq",
+                               first_col="first_item_seq", count_col="n_rows")
 
 
 def price_by_rating(books: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pagesift.functions.lookup import yes_no_flag
 from pagesift.functions.numbers import (
     crore_to_billion_usd, parse_percent, to_integer, to_number)
 from pagesift.functions.text import normal_form, strip_text
+from pagesift.operators.reshape import pivot_years, yoy_deltas
 
 YEAR_2024 = 2024
 YEAR_2023 = 2023
@@ -85,28 +86,11 @@ def yoy_changes(combined: DataFrame, old: int = YEAR_2023, new: int = YEAR_2024)
     A name listed twice within one year makes the job fail, as a pivot with a
     repeated index would.
     """
-    y = F.col("year")
-    per_name = (combined.where(F.col("name").isNotNull())
-                .groupBy("name")
-                .agg(F.count(F.when(y == old, 1)).alias("_n_old"),
-                     F.count(F.when(y == new, 1)).alias("_n_new"),
-                     F.max(F.when(y == old, F.col("revenue"))).alias(f"revenue_{old}"),
-                     F.max(F.when(y == new, F.col("revenue"))).alias(f"revenue_{new}"),
-                     F.max(F.when(y == old, F.col("profit"))).alias(f"profit_{old}"),
-                     F.max(F.when(y == new, F.col("profit"))).alias(f"profit_{new}"),
-                     F.max(F.when(y == old, F.col("rank"))).alias(f"rank_{old}"),
-                     F.max(F.when(y == new, F.col("rank"))).alias(f"rank_{new}")))
-    repeated = (F.col("_n_old") > 1) | (F.col("_n_new") > 1)
-    checked = per_name.where(
-        F.when(repeated, F.raise_error(F.concat(
-            F.lit("company name listed twice within one year: "), F.col("name")))).isNull())
-    return (checked.select(
-        "name", f"revenue_{old}", f"revenue_{new}", f"profit_{old}", f"profit_{new}",
-        f"rank_{old}", f"rank_{new}",
-        (F.col(f"revenue_{new}") - F.col(f"revenue_{old}")).alias("revenue_change"),
-        (F.col(f"profit_{new}") - F.col(f"profit_{old}")).alias("profit_change"),
-        (F.col(f"rank_{old}") - F.col(f"rank_{new}")).alias("rank_change"))
-        .orderBy(F.desc_nulls_last("revenue_change"), "name"))
+    wide = pivot_years(combined, "name", "year", ["revenue", "profit", "rank"], [old, new])
+    return (yoy_deltas(wide, old, new)
+            .select("name", f"revenue_{old}", f"revenue_{new}", f"profit_{old}", f"profit_{new}",
+                    f"rank_{old}", f"rank_{new}", "revenue_change", "profit_change", "rank_change")
+            .orderBy(F.desc_nulls_last("revenue_change"), "name"))
 
 
 def top_changes(changes: DataFrame, n: int = 5) -> DataFrame:

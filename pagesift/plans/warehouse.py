@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.operators.columns import lookup_surrogate_key
 from pagesift.operators.keys import ordered_ids, ordered_positions
 from pagesift.operators.upsert import first_by_key, insert_if_absent, last_by_key
 from pagesift.sources.storage import VersionedStore
@@ -85,7 +86,7 @@ def merge_facts(facts: DataFrame, companies: DataFrame, rows: DataFrame) -> Data
     A key that already had a fact keeps its financial id; new keys get ids
     above every id in use.
     """
-    keyed = rows.join(companies.select("name", "company_id"), "name")
+    keyed = lookup_surrogate_key(rows, companies, "name", "company_id")
     lasts = last_by_key(keyed.select("company_id", "year", "batch", "row_seq", *FACT_COLUMNS),
                         ["company_id", "year"], ["batch", "row_seq"])
     old_ids = facts.select("company_id", "year", "financial_id")
