@@ -49,19 +49,32 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, every column as text."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+# A null marker no text field contains: with it only an unquoted empty field
+# reads as NULL, and a quoted empty field ("") stays empty text.
+_NO_NULL_TEXT = "\u0000"
+
+
+def read_csv_text(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+    """Read CSV files with a header, every column as text.
+
+    By default empty fields read as NULL, as a CSV reader for analysis does;
+    with ``keep_empty_text`` a quoted empty field stays ''.
+    """
+    options = dict(READ_OPTIONS)
+    if keep_empty_text:
+        options["nullValue"] = _NO_NULL_TEXT
+    return spark.read.options(**options).csv(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, required: Sequence[str],
-                       types: dict[str, str] | None = None) -> DataFrame:
+                       types: dict[str, str] | None = None,
+                       keep_empty_text: bool = False) -> DataFrame:
     """Select the required columns by header name; extra and reordered columns are fine.
 
     Fails naming the first required column the files lack. ``types`` casts
     selected columns after reading.
     """
-    df = read_csv_text(spark, path)
+    df = read_csv_text(spark, path, keep_empty_text)
     present = set(df.columns)
     missing = [c for c in required if c not in present]
     if missing:
