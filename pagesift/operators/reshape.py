@@ -14,19 +14,22 @@ def pivot_years(df: DataFrame, index: str, column: str, values: Sequence[str],
 
     Rows with a NULL index are left out; an index missing for a key gets
     NULLs there. An index that occurs twice for one key makes the job fail,
-    because a pivot cannot choose between the rows. The pivot keys are given,
-    so Spark does not run an extra job to discover them.
+    because a pivot cannot choose between the rows. Written as one
+    conditional aggregation, so it costs a single shuffle on the index.
     """
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.max(v).alias(v) for v in values]
-    wide = (df.where(F.col(index).isNotNull())
-            .groupBy(index).pivot(column, list(keys)).agg(*aggs))
+    aggs = []
+    for k in keys:
+        hit = F.col(column) == F.lit(k)
+        aggs.append(F.count(F.when(hit, 1)).alias(f"_n{k}"))
+        aggs += [F.max(F.when(hit, F.col(v))).alias(f"{v}_{k}") for v in values]
+    wide = df.where(F.col(index).isNotNull()).groupBy(index).agg(*aggs)
     repeated = None
     for k in keys:
-        cond = F.col(f"{k}_n") > 1
+        cond = F.col(f"_n{k}") > 1
         repeated = cond if repeated is None else repeated | cond
     checked = wide.where(F.when(repeated, F.raise_error(F.concat(
         F.lit(f"{index} occurs twice for one {column}: "), F.col(index).cast("string")))).isNull())
-    return checked.select(index, *[F.col(f"{k}_{v}").alias(f"{v}_{k}") for v in values for k in keys])
+    return checked.select(index, *[f"{v}_{k}" for v in values for k in keys])
 
 
 def yoy_deltas(pivot: DataFrame, old: int, new: int) -> DataFrame:

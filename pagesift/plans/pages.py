@@ -171,19 +171,22 @@ def host_suffixes(host: Column) -> Column:
 def on_domains(rows: DataFrame, host: Column, domains: DataFrame, longest: bool = True) -> DataFrame:
     """Rows whose host equals a domain or lies under it.
 
-    Each host is exploded into its parent domains (a handful per host) and
-    equi-joined with the domain list, so no pair of host and domain is ever
-    enumerated. With ``longest`` each row keeps only its longest matching
-    domain; otherwise a row appears once per matching domain.
+    Matching is decided once per distinct host, not per row: each host is
+    exploded into its parent domains (a handful) and equi-joined with the
+    domain list, so no pair of host and domain is ever enumerated. The small
+    host-to-domain table is then joined back to the rows. With ``longest``
+    each row keeps only its longest matching domain; otherwise a row appears
+    once per matching domain.
     """
-    cols = rows.columns
-    keyed = rows.withColumn("_suffix", F.explode(host_suffixes(host)))
-    wanted = domains.select(F.lower("domain").alias("_suffix")).distinct()
-    matched = keyed.join(wanted, "_suffix")
-    if not longest:
-        return matched.withColumnRenamed("_suffix", "domain")
-    return (matched.groupBy(*cols)
-            .agg(F.max_by("_suffix", F.length("_suffix")).alias("domain")))
+    keyed = rows.withColumn("_host", host)
+    hosts = keyed.select("_host").where(F.col("_host").isNotNull()).distinct()
+    wanted = domains.select(F.lower("domain").alias("domain")).distinct()
+    matches = (hosts.select("_host", F.explode(host_suffixes(F.col("_host"))).alias("domain"))
+               .join(wanted, "domain"))
+    if longest:
+        matches = matches.groupBy("_host").agg(
+            F.max_by("domain", F.length("domain")).alias("domain"))
+    return keyed.join(matches, "_host").drop("_host")
 
 
 def allowed_fetches(web_pages: DataFrame, seeds: DataFrame) -> DataFrame:
