@@ -18,6 +18,7 @@ text. Void elements and common unclosed tags are tolerated.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
@@ -265,8 +266,32 @@ ARROW_TYPES = {"tables": pa.list_(TABLE_TYPE), "cards": pa.list_(CARD_TYPE),
 OUTPUT_NAMES = {"tables": "tables", "cards": "cards", "quotes": "quotes", "next": "next_url"}
 
 
+# Text a page must contain to hold records of a kind. A class token could also
+# be written with character references, so pages whose class attributes
+# contain '&' are always parsed.
+_TABLE_TAG = re.compile(r"<table", re.IGNORECASE)
+_ESCAPED_CLASS = re.compile(r"""class\s*=\s*("[^"]*&|'[^']*&|[^\s>]*&)""", re.IGNORECASE)
+_NEEDLES = {"cards": "product_pod", "quotes": "quote", "next": "next"}
+
+
+def may_hold(html: str, kind: str) -> bool:
+    """False only when the page certainly has no element of that kind."""
+    if kind == "tables":
+        return _TABLE_TAG.search(html) is not None
+    return _NEEDLES[kind] in html or _ESCAPED_CLASS.search(html) is not None
+
+
+_EMPTY = {"tables": [], "cards": [], "quotes": [], "next_url": None}
+
+
 def extract_page(html: str, url: str, kinds: Iterable[str]) -> dict:
-    """All requested record kinds of one page (used per row inside the extractor)."""
+    """All requested record kinds of one page (used per row inside the extractor).
+
+    Pages that cannot hold any requested kind are not parsed at all.
+    """
+    kinds = list(kinds)
+    if not any(may_hold(html, k) for k in kinds):
+        return {OUTPUT_NAMES[k]: _EMPTY[OUTPUT_NAMES[k]] for k in kinds}
     doc = parse_html(html)
     out = {}
     for kind in kinds:
