@@ -151,3 +151,70 @@ def coverage_by_host(web_pages: DataFrame, reached: DataFrame) -> DataFrame:
         F.count_if(F.col("stored")).alias("n_stored"),
         F.count_if(F.col("hit") & F.col("stored")).alias("n_reached"))
     return per_host.withColumn("n_unreached", F.col("n_stored") - F.col("n_reached"))
+
+
+def first_last_fetches(web_pages: DataFrame) -> DataFrame:
+    """Per URL with two or more OK fetches: its first and last OK fetch ids."""
+    ok_rows = web_pages.where(pg.is_ok()).select("url", "page_id", "fetched_at")
+    order = F.struct("fetched_at", "page_id")
+    return (ok_rows.groupBy("url")
+            .agg(F.count(F.lit(1)).alias("n_ok"),
+                 F.min_by("page_id", order).alias("first_id"),
+                 F.max_by("page_id", order).alias("last_id"))
+            .where(F.col("n_ok") >= 2).drop("n_ok"))
+
+
+def card_changes(parsed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Cards whose price or availability differ between a URL's first and last fetch.
+
+    Cards are matched by title (the first card of a title on a page); a title
+    found on only one of the two fetches is reported as added or removed.
+    """
+    cards = (parsed.select("page_id", F.posexplode("cards").alias("pos", "c"))
+             .where(F.col("c.title").isNotNull())
+             .groupBy("page_id", F.col("c.title").alias("title"))
+             .agg(F.min_by(F.struct(F.col("c.price").alias("price"),
+                                    F.col("c.availability").alias("availability")),
+                           F.col("pos")).alias("v")))
+    first = pairs.join(cards.withColumnRenamed("page_id", "first_id"), "first_id")
+    last = pairs.join(cards.withColumnRenamed("page_id", "last_id"), "last_id")
+    both = (first.select("url", "title", F.col("v").alias("a"))
+            .join(last.select("url", "title", F.col("v").alias("b")), ["url", "title"], "full"))
+    price_diff = ~F.col("a.price").eqNullSafe(F.col("b.price"))
+    avail_diff = ~F.col("a.availability").eqNullSafe(F.col("b.availability"))
+    change = (F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed")
+              .when(price_diff & avail_diff, "both").when(price_diff, "price")
+              .when(avail_diff, "availability"))
+    return (both.select("url", "title",
+                        F.col("a.price").alias("first_price"), F.col("b.price").alias("last_price"),
+                        F.col("a.availability").alias("first_availability"),
+                        F.col("b.availability").alias("last_availability"),
+                        change.alias("change"))
+            .where(F.col("change").isNotNull()))
+
+
+def catalogue_by_seed(graph: dict[str, DataFrame], reached: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per books seed: pages reached, cards, distinct titles and price figures."""
+    cards = (parsed.select("page_id", F.explode("cards").alias("c"))
+             .select("page_id", F.col("c.title").alias("title"),
+                     F.col("c.error").alias("error"),
+                     keep_price_chars(F.col("c.price")).alias("price_text")))
+    per_card = reached.select("seed_id", "page_id").join(cards, "page_id")
+    price = F.when(F.col("price_text").rlike(r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"),
+                   F.col("price_text").try_cast("double"))
+    stats = per_card.groupBy("seed_id").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count_distinct("title").alias("distinct_titles"),
+        F.count_if(F.col("error").isNotNull()).alias("cards_without_rating"),
+        F.count(price).alias("priced_cards"),
+        F.min(price).alias("min_price"), F.max(price).alias("max_price"),
+        F.avg(price).alias("avg_price"))
+    pages = reached.groupBy("seed_id").agg(F.count(F.lit(1)).alias("pages"))
+    seeds = graph["seeds"].where(F.col("kind") == "books").select("seed_id")
+    return (seeds.join(pages, "seed_id", "left").join(stats, "seed_id", "left")
+            .select("seed_id", F.coalesce("pages", F.lit(0)).alias("pages"),
+                    F.coalesce("cards", F.lit(0)).alias("cards"),
+                    F.coalesce("distinct_titles", F.lit(0)).alias("distinct_titles"),
+                    F.coalesce("cards_without_rating", F.lit(0)).alias("cards_without_rating"),
+                    F.coalesce("priced_cards", F.lit(0)).alias("priced_cards"),
+                    "min_price", "max_price", "avg_price"))

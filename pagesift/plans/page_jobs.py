@@ -160,3 +160,20 @@ def approx_top_quote_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = _stored_quotes(spark, data_dir)
     tags = quotes.select(F.explode(F.array_distinct("tags")).alias("tag"))
     return top_counts(tags, "tag", "approx_quotes", 10)
+
+
+def refetch_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue cards whose price or availability changed between a URL's first and last fetch."""
+    pages = web_pages(spark, data_dir)
+    pairs = cr.first_last_fetches(pages)
+    wanted = pairs.select(F.explode(F.array("first_id", "last_id")).alias("page_id"))
+    fetched = pg.ok(pages).join(wanted, "page_id", "left_semi")
+    parsed = hx.extract(fetched.select("page_id", "url", "html"), ["cards"], ["page_id"])
+    return cr.card_changes(parsed, pairs)
+
+
+def catalogue_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per books seed: pages its crawl reaches, cards, distinct titles and prices."""
+    out, parsed, graph = _crawl(spark, data_dir, ["cards"], "catalogue_by_seed")
+    reached = cr.follow(graph, f"{out}/rounds", kind="books")
+    return cr.catalogue_by_seed(graph, reached, parsed)

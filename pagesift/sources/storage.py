@@ -93,23 +93,65 @@ class VersionedStore:
         """Tags of committed versions (see ``commit``)."""
         return {token.split("~", 1)[1] for _, token in self._commits() if "~" in token}
 
-    def commit(self, tables: dict[str, DataFrame], tag: str | None = None) -> int:
+    def commit(self, tables: dict[str, DataFrame], tag: str | None = None,
+               appends: dict[str, DataFrame] | None = None) -> int:
         """Write all tables as the next version, then publish it atomically.
 
-        Tables not given are carried over from the current version. A ``tag``
-        names the change (for example a stream's batch id); committing a tag
-        that is already committed does nothing, which makes retried batches
-        idempotent.
+        Tables not given are carried over from the current version. Tables in
+        ``appends`` are append-only logs: only the given rows are written, as
+        a new chunk (see :meth:`read_chunks`). A ``tag`` names the change (for
+        example a stream's batch id); committing a tag that is already
+        committed does nothing, which makes retried batches idempotent.
         """
         if tag is not None and tag in self.committed_tags():
             return self.current_version()
+        appends = appends or {}
         current = self.current_version()
         version = 0 if current is None else current + 1
         token = uuid.uuid4().hex[:12] + (f"~{tag}" if tag else "")
         for table in self.schemas:
+            if table in appends:
+                appends[table].write.mode("errorifexists").parquet(
+                    f"{self.root}/{table}/chunk-v={version:08d}-{token}")
+                continue
             df = tables.get(table)
             if df is None:
+                if not self._is_table(table):
+                    continue
                 df = self.read(table)
             df.write.mode("errorifexists").parquet(self._table_path(table, version, token))
         self._fs.touch(f"{self.root}/_commits/{version:08d}-{token}")
         return version
+
+    def _is_table(self, table: str) -> bool:
+        """False for append-only logs, which are never rewritten."""
+        return not any(n.startswith("chunk-") for n in self._fs.list_names(f"{self.root}/{table}"))
+
+    def read_chunks(self, table: str) -> DataFrame:
+        """All committed chunks of an append-only log, with their version as ``_v``."""
+        from pyspark.sql import functions as F
+
+        committed = {f"{v:08d}-{t}" for v, t in self._commits()}
+        frames = []
+        for name in self._fs.list_names(f"{self.root}/{table}"):
+            if name.startswith("chunk-v=") and name[len("chunk-v="):] in committed:
+                version = int(name[len("chunk-v="):].split("-")[0])
+                frames.append(self.spark.read.schema(self.schemas[table])
+                              .parquet(f"{self.root}/{table}/{name}")
+                              .withColumn("_v", F.lit(version)))
+        if not frames:
+            return self.spark.createDataFrame([], f"{self.schemas[table]}, _v int")
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def read_latest(self, table: str, keys: list[str]) -> DataFrame:
+        """The newest row per key of an append-only log of updates."""
+        from pyspark.sql import functions as F
+
+        log = self.read_chunks(table)
+        values = [c for c in log.columns if c not in keys and c != "_v"]
+        return (log.groupBy(*keys)
+                .agg(F.max_by(F.struct(*values), F.col("_v")).alias("_row"))
+                .select(*keys, "_row.*"))

@@ -84,13 +84,9 @@ def dedup_items_stream(cards: DataFrame, sink: str, checkpoint: str) -> Streamin
 
 # ---- stateful results merged into versioned stores ---------------------------------
 
-def _merge_by_key(store: VersionedStore, table: str, updates: DataFrame, keys: list[str],
-                  tag: str) -> None:
-    if tag in store.committed_tags():
-        return
-    current = store.read(table)
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    store.commit({table: merged}, tag=tag)
+def _append_updates(store: VersionedStore, table: str, updates: DataFrame, tag: str) -> None:
+    """Append a batch's changed rows; readers take the newest row per key."""
+    store.commit({}, tag=tag, appends={table: updates})
 
 
 HOST_COUNTS_SCHEMA = "host string, window_start timestamp, n_fetches bigint, n_failed bigint"
@@ -101,7 +97,8 @@ def host_counts_stream(fetches: DataFrame, store_dir: str, checkpoint: str,
     """Hourly fetch and failure counts per host, updated as fetches arrive.
 
     No watermark: a fetch counts however late it arrives, so the state keeps
-    one small row per (host, hour).
+    one small row per (host, hour). Each micro-batch appends only the counts it
+    changed; :func:`host_counts` reads the newest row per key.
     """
     counts = (fetches.select(url_host(F.col("url")).alias("host"),
                              F.window("fetched_at", "1 hour").start.alias("window_start"),
@@ -112,7 +109,7 @@ def host_counts_stream(fetches: DataFrame, store_dir: str, checkpoint: str,
     store = VersionedStore(spark, store_dir, {name: HOST_COUNTS_SCHEMA})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(store, name, batch, ["host", "window_start"], f"b{batch_id}")
+        _append_updates(store, name, batch, f"b{batch_id}")
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -123,12 +120,16 @@ SNAPSHOT_SCHEMA = "url string, page_id bigint, fetched_at timestamp, n_fetches b
 
 def snapshot_stream(fetches: DataFrame, store_dir: str, checkpoint: str,
                     name: str = "page_snapshot") -> StreamingQuery:
-    """Per URL, the latest OK fetch by fetch time (late, older fetches never win)."""
+    """Per URL, the latest OK fetch by fetch time (late, older fetches never win).
+
+    Each micro-batch appends the snapshot rows it changed; :func:`page_snapshot`
+    reads the newest row per URL.
+    """
     snap = pg.snapshot(fetches)
     store = VersionedStore(fetches.sparkSession, store_dir, {name: SNAPSHOT_SCHEMA})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(store, name, batch, ["url"], f"b{batch_id}")
+        _append_updates(store, name, batch, f"b{batch_id}")
 
     return (snap.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -140,14 +141,14 @@ VERDICT_SCHEMA = "source_file string, n_lines bigint, first_bad_line bigint"
 def patient_load_stream(lines: DataFrame, store_dir: str, checkpoint: str) -> StreamingQuery:
     """Load patient lines file by file as they arrive.
 
-    Each micro-batch updates the per-file verdicts with its lines. Lines of
-    files that still pass are appended to the typed table; a file that now has
-    a bad line loses every row loaded from it earlier and stays rejected.
-    Verdicts and table are committed together, tagged with the batch id.
+    Each micro-batch updates the per-file verdicts (one small row per file)
+    and appends its typed lines of files not yet rejected as a new chunk; the
+    patient table is the chunks of files still accepted, so a bad line that
+    arrives late removes its file's earlier rows without rewriting the table.
+    Verdicts and chunk are committed together, tagged with the batch id.
     """
     spark = lines.sparkSession
-    store = VersionedStore(spark, store_dir, {"verdicts": VERDICT_SCHEMA,
-                                              "diabetes_data": pt.TABLE_SCHEMA})
+    store = patient_store(spark, store_dir)
     columns = [c.split(" ")[0] for c in pt.TABLE_SCHEMA.split(", ")]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -165,20 +166,39 @@ def patient_load_stream(lines: DataFrame, store_dir: str, checkpoint: str) -> St
                             F.least("first_bad_line", "bad").alias("first_bad_line")))
         verdicts = verdicts.checkpoint(eager=True)
         rejected = verdicts.where(F.col("first_bad_line").isNotNull()).select("source_file")
-        table = store.read("diabetes_data")
-        start = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        start = store.read_chunks("diabetes_data").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         new_rows = pt.cast_lines(batch.join(rejected, "source_file", "left_anti"))
         new_rows = ordered_ids(new_rows, pt.KEYS, start=start, id_col="id").select(*columns)
-        kept = table.join(rejected, "source_file", "left_anti").select(*columns)
-        store.commit({"verdicts": verdicts, "diabetes_data": kept.unionByName(new_rows)}, tag=tag)
+        store.commit({"verdicts": verdicts}, tag=tag, appends={"diabetes_data": new_rows})
 
     return (lines.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def patient_store(spark: SparkSession, store_dir: str) -> VersionedStore:
+    return VersionedStore(spark, store_dir, {"verdicts": VERDICT_SCHEMA,
+                                             "diabetes_data": pt.TABLE_SCHEMA})
+
+
+def loaded_patients(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The patient table a stream maintains: rows of files with no bad line."""
+    store = patient_store(spark, store_dir)
+    accepted = store.read("verdicts").where(F.col("first_bad_line").isNull()).select("source_file")
+    return store.read_chunks("diabetes_data").drop("_v").join(accepted, "source_file", "left_semi")
+
+
+def host_counts(spark: SparkSession, store_dir: str, name: str = "host_counts") -> DataFrame:
+    store = VersionedStore(spark, store_dir, {name: HOST_COUNTS_SCHEMA})
+    return store.read_latest(name, ["host", "window_start"])
+
+
+def page_snapshot(spark: SparkSession, store_dir: str, name: str = "page_snapshot") -> DataFrame:
+    store = VersionedStore(spark, store_dir, {name: SNAPSHOT_SCHEMA})
+    return store.read_latest(name, ["url"])
+
+
 def verdict_report(store_dir: str, spark: SparkSession) -> DataFrame:
-    store = VersionedStore(spark, store_dir, {"verdicts": VERDICT_SCHEMA,
-                                              "diabetes_data": pt.TABLE_SCHEMA})
+    store = patient_store(spark, store_dir)
     accepted = F.col("first_bad_line").isNull()
     return store.read("verdicts").select(
         "source_file", "n_lines", accepted.alias("accepted"),

@@ -34,14 +34,14 @@ def stream_host_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_host_counts")
     fetches = st.read_stream(spark, data_dir, "web_pages")
     st.run_until_caught_up(st.host_counts_stream(fetches, f"{out}/store", f"{out}/checkpoint"))
-    return VersionedStore(spark, f"{out}/store", {"host_counts": st.HOST_COUNTS_SCHEMA}).read("host_counts")
+    return st.host_counts(spark, f"{out}/store")
 
 
 def stream_latest_page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_snapshot")
     fetches = st.read_stream(spark, data_dir, "web_pages")
     st.run_until_caught_up(st.snapshot_stream(fetches, f"{out}/store", f"{out}/checkpoint"))
-    return VersionedStore(spark, f"{out}/store", {"page_snapshot": st.SNAPSHOT_SCHEMA}).read("page_snapshot")
+    return st.page_snapshot(spark, f"{out}/store")
 
 
 def stream_patient_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,40 @@ def test_resume_from_finished_rounds(spark):
     first = sorted(tuple(r) for r in reach(seeds, steps, state).collect())
     again = sorted(tuple(r) for r in reach(seeds, steps, state).collect())
     assert first == again and len(first) == 21
+
+
+def _catalogue(cards):
+    body = "".join(
+        f'<article class="product_pod"><p class="star-rating Two"></p><h3><a title="{t}">x</a></h3>'
+        f'<p class="price_color">{p}</p><p class="availability">{a}</p></article>' for t, p, a in cards)
+    return f"<html><body>{body}</body></html>"
+
+
+def test_refetch_price_changes(spark):
+    from pagesift.plans import crawl
+    from pagesift.sources import html as hx
+    t = datetime(2026, 1, 1)
+    web = spark.createDataFrame([
+        (1, "http://s.example/p1", t, 200, _catalogue([("A", "£1", "In stock"), ("B", "£2", "In stock")])),
+        (2, "http://s.example/p1", t + timedelta(hours=2), 200,
+         _catalogue([("A", "£1", "Out of stock"), ("C", "£3", "In stock")])),
+        (3, "http://s.example/p1", t + timedelta(hours=1), 500, None),
+        (4, "http://s.example/p2", t, 200, _catalogue([("D", "£4", "In stock")])),
+    ], SCHEMA)
+    pairs = crawl.first_last_fetches(web)
+    parsed = hx.extract(web.where("status = 200"), ["cards"], ["page_id"])
+    got = {(r["title"], r["change"]) for r in crawl.card_changes(parsed, pairs).collect()}
+    assert got == {("A", "availability"), ("B", "removed"), ("C", "added")}
+
+
+def test_catalogue_by_seed(spark):
+    t = datetime(2026, 1, 1)
+    pages = [(1, "http://s.example/p1", t, 200, _catalogue([("A", "£1.50", "In stock")]) .replace(
+                 "</body>", '<li class="next"><a href="p2">n</a></li></body>')),
+             (2, "http://s.example/p2", t, 200, _catalogue([("A", "£2.50", "In stock"), ("B", "£", "x")]))]
+    reached, _, graph, out = _crawl(spark, pages, [(1, "books", "http://s.example/p1", "s.example")])
+    web = spark.createDataFrame(pages, SCHEMA)
+    parsed = cr.parse_pages(web, ["cards"], f"{out}/parsed_cards")
+    row = cr.catalogue_by_seed(graph, reached, parsed).first()
+    assert (row["pages"], row["cards"], row["distinct_titles"], row["priced_cards"]) == (2, 3, 2, 2)
+    assert (row["min_price"], row["max_price"]) == (1.5, 2.5)

@@ -3,9 +3,7 @@
 import os
 
 from pagesift.plans import pages as pg
-from pagesift.plans import patients as pt
 from pagesift.session import read_table, work_dir
-from pagesift.sources.storage import VersionedStore
 from pagesift.streaming import jobs as st
 
 
@@ -48,8 +46,7 @@ def test_snapshot_stream_ignores_late_older_fetches(spark, sf_small):
     out = work_dir(spark, "test_snapshot_out")
     stream = st.read_stream_files(spark, src, pages.schema, max_files=1)
     st.run_until_caught_up(st.snapshot_stream(stream, f"{out}/store", f"{out}/cp"))
-    store = VersionedStore(spark, f"{out}/store", {"page_snapshot": st.SNAPSHOT_SCHEMA})
-    got = store.read("page_snapshot")
+    got = st.page_snapshot(spark, f"{out}/store")
     assert got.exceptAll(pg.snapshot(pages)).count() == 0
     assert got.count() == pages.select("url").distinct().count()
 
@@ -70,7 +67,5 @@ def test_patient_stream_rejects_file_on_late_bad_line(spark):
     st.run_until_caught_up(st.patient_load_stream(stream, f"{out}/store", f"{out}/cp"))
     verdicts = {r["source_file"]: r for r in st.verdict_report(f"{out}/store", spark).collect()}
     assert verdicts["a.csv"]["rows_loaded"] == 2 and verdicts["b.csv"]["first_bad_line"] == 3
-    store = VersionedStore(spark, f"{out}/store", {"verdicts": st.VERDICT_SCHEMA,
-                                                   "diabetes_data": pt.TABLE_SCHEMA})
-    table = store.read("diabetes_data").collect()
+    table = st.loaded_patients(spark, f"{out}/store").collect()
     assert sorted(r["source_file"] for r in table) == ["a.csv", "a.csv"]
