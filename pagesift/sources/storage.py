@@ -125,20 +125,35 @@ class VersionedStore:
 
     def _is_table(self, table: str) -> bool:
         """False for append-only logs, which are never rewritten."""
-        return not any(n.startswith("chunk-") for n in self._fs.list_names(f"{self.root}/{table}"))
+        return not any(n.startswith(("chunk-", "base-"))
+                       for n in self._fs.list_names(f"{self.root}/{table}"))
+
+    def _live_chunks(self, table: str) -> list[tuple[int, str]]:
+        """Committed chunk folders from the newest committed base on, oldest first."""
+        committed = {f"{v:08d}-{t}" for v, t in self._commits()}
+        found = []
+        for name in self._fs.list_names(f"{self.root}/{table}"):
+            kind, _, rest = name.partition("-v=")
+            if kind in ("chunk", "base") and rest in committed:
+                found.append((int(rest.split("-")[0]), kind, name))
+        found.sort()
+        bases = [i for i, (_, kind, _) in enumerate(found) if kind == "base"]
+        start = bases[-1] if bases else 0
+        return [(version, name) for version, _, name in found[start:]]
 
     def read_chunks(self, table: str) -> DataFrame:
-        """All committed chunks of an append-only log, with their version as ``_v``."""
+        """The live chunks of an append-only log, with their version as ``_v``.
+
+        Live chunks are the newest base written by :meth:`compact` and every
+        chunk committed after it.
+        """
         from pyspark.sql import functions as F
 
-        committed = {f"{v:08d}-{t}" for v, t in self._commits()}
         frames = []
-        for name in self._fs.list_names(f"{self.root}/{table}"):
-            if name.startswith("chunk-v=") and name[len("chunk-v="):] in committed:
-                version = int(name[len("chunk-v="):].split("-")[0])
-                frames.append(self.spark.read.schema(self.schemas[table])
-                              .parquet(f"{self.root}/{table}/{name}")
-                              .withColumn("_v", F.lit(version)))
+        for version, name in self._live_chunks(table):
+            frames.append(self.spark.read.schema(self.schemas[table])
+                          .parquet(f"{self.root}/{table}/{name}")
+                          .withColumn("_v", F.lit(version)))
         if not frames:
             return self.spark.createDataFrame([], f"{self.schemas[table]}, _v int")
         out = frames[0]
@@ -146,6 +161,25 @@ class VersionedStore:
             out = out.unionByName(frame)
         return out
 
+    def compact(self, table: str, rows: DataFrame) -> int:
+        """Fold an append-only log into one base chunk holding ``rows``.
+
+        ``rows`` is the log's current content (for example
+        :meth:`read_latest`), computed before the call. Older chunks stay on
+        disk but are no longer read once the new version is committed.
+        """
+        current = self.current_version()
+        version = 0 if current is None else current + 1
+        token = uuid.uuid4().hex[:12] + "~compact"
+        data = rows.drop("_v") if "_v" in rows.columns else rows
+        data.write.mode("errorifexists").parquet(f"{self.root}/{table}/base-v={version:08d}-{token}")
+        for other in self.schemas:
+            if other != table and self._is_table(other):
+                self.read(other).write.mode("errorifexists").parquet(
+                    self._table_path(other, version, token))
+        self._fs.touch(f"{self.root}/_commits/{version:08d}-{token}")
+        return version
+
     def read_latest(self, table: str, keys: list[str]) -> DataFrame:
         """The newest row per key of an append-only log of updates."""
         from pyspark.sql import functions as F

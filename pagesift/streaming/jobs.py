@@ -187,6 +187,20 @@ def loaded_patients(spark: SparkSession, store_dir: str) -> DataFrame:
     return store.read_chunks("diabetes_data").drop("_v").join(accepted, "source_file", "left_semi")
 
 
+def compact_updates(spark: SparkSession, store_dir: str, name: str, schema: str,
+                    keys: list[str]) -> int:
+    """Fold an update log (host counts or snapshots) into its newest rows."""
+    store = VersionedStore(spark, store_dir, {name: schema})
+    latest = store.read_latest(name, keys).checkpoint(eager=True)
+    return store.compact(name, latest)
+
+
+def compact_patients(spark: SparkSession, store_dir: str) -> int:
+    """Fold the patient chunks into one base holding the rows of accepted files."""
+    store = patient_store(spark, store_dir)
+    return store.compact("diabetes_data", loaded_patients(spark, store_dir).checkpoint(eager=True))
+
+
 def host_counts(spark: SparkSession, store_dir: str, name: str = "host_counts") -> DataFrame:
     store = VersionedStore(spark, store_dir, {name: HOST_COUNTS_SCHEMA})
     return store.read_latest(name, ["host", "window_start"])

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from pagesift.plans import pages as pg
 from pagesift.session import read_table, work_dir
 from pagesift.streaming import jobs as st
@@ -69,3 +71,23 @@ def test_patient_stream_rejects_file_on_late_bad_line(spark):
     assert verdicts["a.csv"]["rows_loaded"] == 2 and verdicts["b.csv"]["first_bad_line"] == 3
     table = st.loaded_patients(spark, f"{out}/store").collect()
     assert sorted(r["source_file"] for r in table) == ["a.csv", "a.csv"]
+
+
+def test_compaction_keeps_content(spark, sf_small):
+    pages = read_table(spark, sf_small, "web_pages")
+    src = work_dir(spark, "test_compact_src")
+    _arrive(pages.where("page_id % 2 = 0"), src, "001")
+    out = work_dir(spark, "test_compact_out")
+    stream = st.read_stream_files(spark, src, pages.schema, max_files=1)
+    st.run_until_caught_up(st.host_counts_stream(stream, f"{out}/store", f"{out}/cp"))
+    st.compact_updates(spark, f"{out}/store", "host_counts", st.HOST_COUNTS_SCHEMA,
+                       ["host", "window_start"])
+    _arrive(pages.where("page_id % 2 = 1"), src, "002")
+    st.run_until_caught_up(st.host_counts_stream(stream, f"{out}/store", f"{out}/cp"))
+    got = st.host_counts(spark, f"{out}/store")
+    expected = (pages.select(F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"),
+                             F.window("fetched_at", "1 hour").start.alias("window_start"),
+                             ((F.col("status") != 200) | F.col("html").isNull()).alias("bad"))
+                .groupBy("host", "window_start")
+                .agg(F.count(F.lit(1)).alias("n_fetches"), F.count_if("bad").alias("n_failed")))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
