@@ -113,12 +113,13 @@ def write_loaded(spark: SparkSession, records: DataFrame, table_dir: str) -> Dat
     typed = ordered_ids(cast_lines(records.join(accepted, "source_file", "left_semi")),
                         KEYS, start=start, id_col="id")
     kept = current.join(accepted, "source_file", "left_anti")
+    # Accepted files have at least one line, so the new table is empty exactly
+    # when no file is accepted now and no earlier row is kept.
+    if accepted.limit(1).count() == 0 and kept.limit(1).count() == 0:
+        raise ValueError("patient table would be empty after the load")
     columns = [c.split(" ")[0] for c in TABLE_SCHEMA.split(", ")]
     table = kept.select(*columns).unionByName(typed.select(*columns))
-    table = table.checkpoint(eager=True)
-    if table.limit(1).count() == 0:
-        raise ValueError("patient table would be empty after the load")
-    store.commit({"diabetes_data": table.repartition("source_file")})
+    store.commit({"diabetes_data": table})
     return verdicts
 
 
