@@ -28,11 +28,14 @@ def parse_pages(web_pages: DataFrame, kinds: list[str], out_dir: str) -> DataFra
     return web_pages.sparkSession.read.parquet(out_dir)
 
 
-def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
+def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
+               out_dir: str | None = None) -> dict[str, DataFrame]:
     """Stored pages, per-domain nodes and their next steps.
 
     Returns ``stored`` (url, page_id), ``seeds`` (seed_id, kind, start, scope)
-    and ``steps`` (scope, node, nxt, next_url, next_stored).
+    and ``steps`` (scope, node, nxt, next_url, next_stored). With ``out_dir``
+    the stored pages and steps are written once, because every crawl round and
+    report reads them again.
     """
     stored = pg.latest_ok(web_pages).select("url", "page_id")
     links = parsed.select("page_id", "next_url").join(stored, "page_id")
@@ -49,6 +52,12 @@ def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame) -> dic
              .select("scope", "node", "page_id",
                      F.when(F.col("_valid"), F.col("next_url")).alias("nxt"),
                      "next_url", F.coalesce("next_stored", F.lit(False)).alias("next_stored")))
+    if out_dir is not None:
+        spark = web_pages.sparkSession
+        stored.write.mode("errorifexists").parquet(f"{out_dir}/stored")
+        steps.write.mode("errorifexists").parquet(f"{out_dir}/steps")
+        stored = spark.read.parquet(f"{out_dir}/stored")
+        steps = spark.read.parquet(f"{out_dir}/steps")
     return {"stored": stored, "seeds": seed_rows, "steps": steps}
 
 

@@ -101,7 +101,7 @@ def _crawl(spark: SparkSession, data_dir: str, kinds: list[str], name: str):
     out = work_dir(spark, name)
     pages = web_pages(spark, data_dir)
     parsed = cr.parse_pages(pages, kinds, f"{out}/parsed")
-    graph = cr.link_graph(pages, crawl_seeds(spark, data_dir), parsed)
+    graph = cr.link_graph(pages, crawl_seeds(spark, data_dir), parsed, f"{out}/graph")
     return out, parsed, graph
 
 
