@@ -118,6 +118,7 @@ most_profitable_industries = _report("most_profitable_industries")
 top_revenue_growth = _report("top_revenue_growth")
 industry_yoy_growth = _report("industry_yoy_growth")
 headquarters_summary = _report("headquarters_summary")
+industry_revenue_share = _report("industry_revenue_share")
 
 
 def apply_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,24 @@ FROM companies c JOIN financial_data f ON c.company_id = f.company_id
 GROUP BY c.headquarters, f.year
 """
 
+# Each industry's share of a year's total revenue, side by side for both years,
+# and the change of the share in percentage points.
+INDUSTRY_REVENUE_SHARE_SQL = """
+SELECT industry,
+       max(CASE WHEN year = 2023 THEN total_revenue END) AS revenue_2023,
+       max(CASE WHEN year = 2024 THEN total_revenue END) AS revenue_2024,
+       max(CASE WHEN year = 2023 THEN share END) AS share_2023,
+       max(CASE WHEN year = 2024 THEN share END) AS share_2024,
+       max(CASE WHEN year = 2024 THEN share END) - max(CASE WHEN year = 2023 THEN share END)
+         AS share_change
+FROM (
+  SELECT industry, year, total_revenue,
+         try_divide(total_revenue, sum(total_revenue) OVER (PARTITION BY year)) * 100 AS share
+  FROM industry_summary
+) s
+GROUP BY industry
+"""
+
 # Named views, in dependency order.
 VIEWS = {
     "yoy_comparison": YOY_COMPARISON_SQL,
@@ -96,6 +114,7 @@ REPORTS = {
     "top_revenue_growth": TOP_REVENUE_GROWTH_SQL,
     "industry_yoy_growth": INDUSTRY_YOY_GROWTH_SQL,
     "headquarters_summary": HEADQUARTERS_SUMMARY_SQL,
+    "industry_revenue_share": INDUSTRY_REVENUE_SHARE_SQL,
 }
 
 

@@ -237,7 +237,21 @@ SELECT headquarters, year, count(*) AS company_count, sum(revenue) AS total_reve
 FROM wh GROUP BY headquarters, year
 """
 
+INDUSTRY_REVENUE_SHARE = f"""
+SELECT industry,
+       max(total_revenue) FILTER (WHERE year = 2023) AS revenue_2023,
+       max(total_revenue) FILTER (WHERE year = 2024) AS revenue_2024,
+       max(share) FILTER (WHERE year = 2023) AS share_2023,
+       max(share) FILTER (WHERE year = 2024) AS share_2024,
+       max(share) FILTER (WHERE year = 2024) - max(share) FILTER (WHERE year = 2023) AS share_change
+FROM (SELECT industry, year, total_revenue,
+             total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY year), 0) * 100 AS share
+      FROM ({INDUSTRY_SUMMARY}) s) t
+GROUP BY industry
+"""
+
 STATEMENTS = {
+    "industry_revenue_share": INDUSTRY_REVENUE_SHARE,
     "clean_companies_2024": CLEAN_COMPANIES_2024,
     "clean_companies_2023": CLEAN_COMPANIES_2023,
     "combine_company_years": COMBINE_COMPANY_YEARS,

@@ -103,3 +103,8 @@ def diabetes_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = risk_model.train_and_score(loaded(spark, data_dir), f"{out}/model")
     scores.write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+def patient_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure shares per export file, worst first, to pick files for re-export."""
+    return pt.file_quality(records(spark, data_dir))

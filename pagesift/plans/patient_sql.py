@@ -166,7 +166,61 @@ FROM (SELECT CAST({q} AS DOUBLE) AS x FROM ({LOADED}) l) v"""
     for c, q in (("age", "age"), ("bmi", "bmi"), ("HbA1c_level", '"HbA1c_level"'),
                  ("blood_glucose_level", "blood_glucose_level")))
 
+def _reason_text(c: str, n: int) -> str:
+    return f"CASE WHEN {c} IS NULL THEN 'missing' WHEN length({c}) > {n} THEN 'too_long' END"
+
+
+def _reason_number(c: str, typed: str) -> str:
+    s = _strip(c)
+    return (f"CASE WHEN {c} IS NULL THEN 'missing' "
+            f"WHEN NOT regexp_full_match({s}, '{_DECIMAL}') THEN 'not_number' "
+            f"WHEN {typed} IS NULL THEN 'out_of_range' END")
+
+
+def _reason_flag(c: str) -> str:
+    s = _strip(c)
+    return (f"CASE WHEN {c} IS NULL THEN 'missing' "
+            f"WHEN NOT regexp_full_match({s}, '{_INTEGER}') THEN 'not_integer' "
+            f"WHEN {_strict_int(c)} IS NULL THEN 'out_of_range' END")
+
+
+_REASONS = {
+    "gender": _reason_text("gender", 10),
+    "age": _reason_number("age", _trunc_int("age")),
+    "hypertension": _reason_flag("hypertension"),
+    "heart_disease": _reason_flag("heart_disease"),
+    "smoking_history": _reason_text("smoking_history", 20),
+    "bmi": _reason_number("bmi", _decimal("bmi", 5, 2)),
+    "HbA1c_level": _reason_number('"HbA1c_level"', _decimal('"HbA1c_level"', 4, 2)),
+    "blood_glucose_level": _reason_number("blood_glucose_level", _trunc_int("blood_glucose_level")),
+    "diabetes": _reason_flag("diabetes"),
+}
+
+# Every failing value: one row per (line, column) with the reason.
+VALIDATE_PATIENT_ROWS = "SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT source_file, line_no, '{c}' AS "column", {r} AS reason FROM patient_records"""
+    for c, r in _REASONS.items()) + ") f WHERE reason IS NOT NULL"
+
+PATIENT_VALIDATION_SUMMARY = f"""
+SELECT "column", reason, count(*) AS n_values,
+       count(DISTINCT (source_file, line_no)) AS n_lines, count(DISTINCT source_file) AS n_files
+FROM ({VALIDATE_PATIENT_ROWS}) v GROUP BY "column", reason
+"""
+
+PATIENT_FILE_QUALITY = f"""
+SELECT f.source_file, f."column", f.reason, f.n_values, l.n_lines,
+       CAST(f.n_values AS DOUBLE) / l.n_lines AS share
+FROM (SELECT source_file, "column", reason, count(*) AS n_values
+      FROM ({VALIDATE_PATIENT_ROWS}) v GROUP BY ALL) f
+JOIN (SELECT source_file, count(*) AS n_lines FROM patient_records GROUP BY source_file) l
+  ON l.source_file = f.source_file
+ORDER BY share DESC, f.source_file, f."column", f.reason
+"""
+
 STATEMENTS = {
+    "patient_file_quality": PATIENT_FILE_QUALITY,
+    "validate_patient_rows": VALIDATE_PATIENT_ROWS,
+    "patient_validation_summary": PATIENT_VALIDATION_SUMMARY,
     "cast_patient_rows": CAST_PATIENT_ROWS,
     "load_patients": LOAD_PATIENTS,
     "stream_patient_file_loads": LOAD_PATIENTS,

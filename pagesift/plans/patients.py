@@ -70,6 +70,17 @@ def line_passes() -> Column:
     return v.row_passes(SPEC)
 
 
+def file_quality(records: DataFrame) -> DataFrame:
+    """Per file, column and reason: failing values and their share of the file's lines."""
+    lines = records.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
+    fails = (line_failures(records).groupBy("source_file", "column", "reason")
+             .agg(F.count(F.lit(1)).alias("n_values")))
+    return (fails.join(lines, "source_file")
+            .select("source_file", "column", "reason", "n_values", "n_lines",
+                    (F.col("n_values") / F.col("n_lines")).alias("share"))
+            .orderBy(F.desc("share"), "source_file", "column", "reason"))
+
+
 def file_verdicts(records: DataFrame) -> DataFrame:
     """Per file: line count, whether every line passes and the first bad line.
 
