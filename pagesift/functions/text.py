@@ -17,7 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # plus the four ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP = rf"(?U)^{_WS}+|{_WS}+$"
-_RUNS = rf"(?U){_WS}+"
 
 
 def _col(c) -> Column:
@@ -29,11 +28,6 @@ def strip_text(c) -> Column:
     return F.regexp_replace(_col(c), _STRIP, "")
 
 
-def collapse_spaces(c) -> Column:
-    """White space runs become one space, trimmed at both ends (rendered text)."""
-    return strip_text(F.regexp_replace(_col(c), _RUNS, " "))
-
-
 def keep_price_chars(c) -> Column:
     """Keep Unicode decimal digits and dots: 'Â£1,012.50' gives '1012.50'."""
     return F.regexp_replace(_col(c), r"[^\p{Nd}.]", "")

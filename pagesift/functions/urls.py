@@ -12,12 +12,3 @@ def url_host(c) -> Column:
     """Lower-cased host of an absolute URL; NULL when it cannot be parsed."""
     return F.lower(F.try_parse_url(_col(c), F.lit("HOST")))
 
-
-def host_on_domain(host, domain) -> Column:
-    """True when ``host`` equals ``domain`` or is one of its subdomains.
-
-    'p0.myreadnook.example' is not under 'readnook.example', because the
-    match must start at a label boundary.
-    """
-    host, domain = _col(host), F.lower(_col(domain))
-    return (host == domain) | host.endswith(F.concat(F.lit("."), domain))

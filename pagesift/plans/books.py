@@ -19,6 +19,7 @@ from pagesift.functions.text import keep_price_chars, normal_form
 from pagesift.functions.urls import url_host
 from pagesift.operators.approx import distinct_count_by_group
 from pagesift.operators.dedup import drop_duplicate_rows
+from pagesift.operators.profile import head_rows
 
 BOOK_CSV_COLUMNS = ["title", "price", "availability", "rating"]
 CLEAN_COLUMNS = ["first_item_seq", "title", "price", "availability", "rating"]
@@ -94,4 +95,4 @@ def distinct_titles_by_host(cards: DataFrame, exact_below: int = 1000) -> DataFr
 
 
 def first_rows(books: DataFrame, n: int = 5) -> DataFrame:
-    return books.orderBy("first_item_seq").limit(n).select(*CLEAN_COLUMNS)
+    return head_rows(books.select(*CLEAN_COLUMNS), ["first_item_seq"], n)

@@ -14,6 +14,7 @@ from pagesift.functions.lookup import yes_no_flag
 from pagesift.functions.numbers import (
     crore_to_billion_usd, parse_percent, to_integer, to_number)
 from pagesift.functions.text import normal_form, strip_text
+from pagesift.operators.columns import select_columns, tag_year
 from pagesift.operators.reshape import pivot_years, yoy_deltas
 
 YEAR_2024 = 2024
@@ -53,8 +54,7 @@ def clean_2024(raw: DataFrame, year: int = YEAR_2024, keep: list[str] = ()) -> D
         to_number("assets").alias("assets"),
         to_number("market_value").alias("market_value"),
         to_integer("forbes_rank").alias("forbes_rank"),
-        F.lit(year).cast("int").alias("year"),
-    )
+    ).transform(lambda df: tag_year(df, year))
 
 
 def clean_2023(raw: DataFrame, year: int = YEAR_2023, rate: float = 83.0) -> DataFrame:
@@ -69,15 +69,14 @@ def clean_2023(raw: DataFrame, year: int = YEAR_2023, rate: float = 83.0) -> Dat
         parse_percent("revenue_growth").alias("revenue_growth"),
         strip_text("headquarters").alias("headquarters"),
         yes_no_flag("state_controlled").alias("state_controlled"),
-        F.lit(year).cast("int").alias("year"),
-    )
+    ).transform(lambda df: tag_year(df, year))
 
 
 def combine_years(clean24: DataFrame, clean23: DataFrame) -> DataFrame:
     """Stack both years on their common columns, 2024 first, each in list order."""
     a = clean24.select(F.lit(0).alias("_batch"), "row_seq", *COMMON_COLUMNS)
     b = clean23.select(F.lit(1).alias("_batch"), "row_seq", *COMMON_COLUMNS)
-    return a.unionByName(b).orderBy("_batch", "row_seq").select(*COMMON_COLUMNS)
+    return select_columns(a.unionByName(b).orderBy("_batch", "row_seq"), COMMON_COLUMNS)
 
 
 def yoy_changes(combined: DataFrame, old: int = YEAR_2023, new: int = YEAR_2024) -> DataFrame:

@@ -101,14 +101,12 @@ def reached_pages(reached: DataFrame) -> DataFrame:
 
 def crawled_cards(parsed: DataFrame, pages: DataFrame) -> DataFrame:
     """Product cards of the crawled pages, normalised as the books file stores them."""
-    cards = (parsed.join(pages.select("page_id"), "page_id", "left_semi")
-             .select("url", F.posexplode("cards").alias("pos", "c")))
-    return cards.select(
-        "url", (F.col("pos") + 1).cast("int").alias("card_pos"),
-        F.col("c.title").alias("title"),
-        keep_price_chars(F.col("c.price")).alias("price"),
-        F.col("c.availability").alias("availability"),
-        map_with_default(F.col("c.rating"), RATING_WORDS, 0).cast("int").alias("rating"))
+    found = pg.cards(parsed.join(pages.select("page_id"), "page_id", "left_semi"), ["url"])
+    return found.select(
+        "url", "card_pos", "title",
+        keep_price_chars(F.col("price")).alias("price"),
+        "availability",
+        map_with_default(F.col("rating"), RATING_WORDS, 0).cast("int").alias("rating"))
 
 
 def crawled_quotes(parsed: DataFrame, pages: DataFrame) -> DataFrame:
@@ -179,12 +177,10 @@ def card_changes(parsed: DataFrame, pairs: DataFrame) -> DataFrame:
     Cards are matched by title (the first card of a title on a page); a title
     found on only one of the two fetches is reported as added or removed.
     """
-    cards = (parsed.select("page_id", F.posexplode("cards").alias("pos", "c"))
-             .where(F.col("c.title").isNotNull())
-             .groupBy("page_id", F.col("c.title").alias("title"))
-             .agg(F.min_by(F.struct(F.col("c.price").alias("price"),
-                                    F.col("c.availability").alias("availability")),
-                           F.col("pos")).alias("v")))
+    cards = (pg.cards(parsed, ["page_id"])
+             .where(F.col("title").isNotNull())
+             .groupBy("page_id", "title")
+             .agg(F.min_by(F.struct("price", "availability"), F.col("card_pos")).alias("v")))
     first = pairs.join(cards.withColumnRenamed("page_id", "first_id"), "first_id")
     last = pairs.join(cards.withColumnRenamed("page_id", "last_id"), "last_id")
     both = (first.select("url", "title", F.col("v").alias("a"))
@@ -204,10 +200,8 @@ def card_changes(parsed: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def catalogue_by_seed(graph: dict[str, DataFrame], reached: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per books seed: pages reached, cards, distinct titles and price figures."""
-    cards = (parsed.select("page_id", F.explode("cards").alias("c"))
-             .select("page_id", F.col("c.title").alias("title"),
-                     F.col("c.error").alias("error"),
-                     keep_price_chars(F.col("c.price")).alias("price_text")))
+    cards = (pg.cards(parsed, ["page_id"])
+             .select("page_id", "title", "error", keep_price_chars(F.col("price")).alias("price_text")))
     per_card = reached.select("seed_id", "page_id").join(cards, "page_id")
     price = F.when(F.col("price_text").rlike(r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"),
                    F.col("price_text").try_cast("double"))

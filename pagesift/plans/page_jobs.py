@@ -62,9 +62,7 @@ def clean_extracted_rankings_2024(spark: SparkSession, data_dir: str) -> DataFra
 def extract_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = hx.extract(pg.ok(web_pages(spark, data_dir)).select("page_id", "url", "html"),
                         ["cards"], ["page_id"])
-    return (parsed.select("page_id", F.posexplode("cards").alias("pos", "c"))
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("card_pos"), "c.title",
-                    "c.price", "c.rating", "c.availability", "c.error"))
+    return pg.cards(parsed, ["page_id"])
 
 
 def extract_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

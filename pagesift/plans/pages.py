@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import empty_to_null
+from pagesift.functions.text import empty_to_null, join_stripped, remove_token, strip_text
 from pagesift.functions.urls import url_host
 from pagesift.plans import companies as co
 from pagesift.sources import html as hx
@@ -39,6 +39,28 @@ def is_ok() -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
 
+# ---- product cards --------------------------------------------------------------
+
+def card_fields(c: Column) -> list[Column]:
+    """title, price, rating and availability text of an extracted card, and its error.
+
+    The rating is the rating element's class list without 'star-rating'
+    (trimmed); the availability joins the element's own text pieces, each
+    trimmed, and trims the result.
+    """
+    return [c["title"].alias("title"), c["price"].alias("price"),
+            remove_token(c["rating_class"], "star-rating").alias("rating"),
+            strip_text(join_stripped(c["availability_parts"])).alias("availability"),
+            c["error"].alias("error")]
+
+
+def cards(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per extracted card with its 1-based position on the page."""
+    exploded = parsed.select(*keep, F.posexplode("cards").alias("pos", "c"))
+    return exploded.select(*keep, (F.col("pos") + 1).cast("int").alias("card_pos"),
+                           *card_fields(F.col("c")))
+
+
 # ---- tables -------------------------------------------------------------------
 
 def parsed_tables(web_pages: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.operators.columns import lookup_surrogate_key
+from pagesift.operators.columns import conform_columns, lookup_surrogate_key, tag_year
 from pagesift.operators.keys import ordered_ids, ordered_positions
-from pagesift.operators.upsert import first_by_key, insert_if_absent, last_by_key
+from pagesift.operators.upsert import first_by_key, insert_if_absent, last_by_key, upsert_replace
 from pagesift.sources.storage import VersionedStore
 
 COMPANIES_SCHEMA = ("company_id bigint, name string, industry string, headquarters string")
@@ -45,15 +45,18 @@ OUTPUT_COLUMNS = ["company_id", "name", "industry", "headquarters", "financial_i
                   "state_controlled", "forbes_rank"]
 
 
+ARRIVAL_SCHEMA = {"batch": "int", "row_seq": "bigint", "name": "string", "industry": "string",
+                  "headquarters": "string", "year": "int",
+                  **{c: FACT_TYPES[c] for c in FACT_COLUMNS}}
+
+
 def conform(df: DataFrame, batch: int, year: int) -> DataFrame:
-    """Rows of one list in warehouse shape; absent fact columns get their default."""
-    present = set(df.columns)
-    cols = [F.lit(batch).alias("batch"), F.col("row_seq"), F.col("name"),
-            F.col("industry"), F.col("headquarters"), F.lit(year).cast("int").alias("year")]
-    for c in FACT_COLUMNS:
-        value = F.col(c) if c in present else F.lit(FACT_DEFAULTS.get(c))
-        cols.append(value.cast(FACT_TYPES[c]).alias(c))
-    return df.select(*cols)
+    """Rows of one list in warehouse shape; absent fact columns get their default.
+
+    The year comes from the load, not from a column of the list.
+    """
+    tagged = tag_year(df.drop("year"), year).withColumn("batch", F.lit(batch))
+    return conform_columns(tagged, ARRIVAL_SCHEMA, FACT_DEFAULTS)
 
 
 def arrivals(batches: Sequence[tuple[DataFrame, int]]) -> DataFrame:
@@ -103,13 +106,14 @@ def load_warehouse(spark: SparkSession, root: str, batches: Sequence[tuple[DataF
                    tag: str | None = None) -> VersionedStore:
     """Load cleaned lists, in order, into the warehouse stored at ``root``.
 
-    The tables are created by the first load (absent tables read as empty). The new state is written as a new
+    The tables are created empty if absent, even when the load is then rejected. The new state is written as a new
     version and published only when complete, so a stopped load leaves the
     previous state and rerunning it finishes the job; rerunning with the same
     input leaves the same rows and ids. A load with a ``tag`` that was already
     committed is skipped, so a replayed stream batch is applied once.
     """
     store = VersionedStore(spark, root, WAREHOUSE_TABLES)
+    store.create_if_absent()
     if tag is not None and tag in store.committed_tags():
         return store
     rows = arrivals(batches)
@@ -161,10 +165,10 @@ def replace_facts(target: DataFrame, incoming: DataFrame, keys: list[str],
 
     ``replaced`` tells which rows came from ``incoming``.
     """
-    lasts = last_by_key(incoming, keys, order).drop(*[c for c in order if c not in keys])
-    kept = target.join(lasts.select(*keys), keys, "left_anti")
-    return (kept.withColumn("replaced", F.lit(False))
-            .unionByName(lasts.select(*target.columns).withColumn("replaced", F.lit(True))))
+    stored = target.withColumn("replaced", F.lit(False))
+    arriving = incoming.withColumn("replaced", F.lit(True))
+    return upsert_replace(stored, arriving.select(*stored.columns, *[c for c in order if c not in keys]),
+                          keys, order)
 
 
 FACT_2024_COLUMNS = ["name", "year", "rank", "revenue", "profit", "assets", "market_value",

@@ -169,10 +169,6 @@ def parse_html(html: str) -> Element:
     return builder.root
 
 
-def py_strip(s: str | None) -> str | None:
-    return None if s is None else s.strip()
-
-
 def rendered(el: Element | None) -> str | None:
     """Browser-like text: white space runs collapsed to one space, trimmed."""
     return None if el is None else " ".join(el.text().split())
@@ -213,17 +209,13 @@ def _cards(doc: Element) -> list[dict]:
         if price_el is not None:
             texts = price_el.direct_texts()
             price = texts[0] if texts else None
-        rating = None
-        if rating_el is not None:
-            rating = (rating_el.attrs.get("class") or "").replace("star-rating", "").strip()
-        availability = None
-        if avail_el is not None:
-            availability = "".join(t.strip() for t in avail_el.direct_texts()).strip()
+        # Raw pieces only; rating words and availability text are derived from
+        # them by column functions on the JVM side.
         out.append({
             "title": None if link is None else link.attrs.get("title"),
             "price": price,
-            "rating": rating,
-            "availability": availability,
+            "rating_class": None if rating_el is None else rating_el.attrs.get("class") or "",
+            "availability_parts": None if avail_el is None else avail_el.direct_texts(),
             "error": "no_rating" if rating_el is None else None,
         })
     return out
@@ -250,14 +242,16 @@ def _next_url(doc: Element, url: str) -> str | None:
 
 TABLE_TYPE = pa.struct([("cls", pa.string()), ("headers", pa.list_(pa.string())),
                         ("rows", pa.list_(pa.list_(pa.string())))])
-CARD_TYPE = pa.struct([("title", pa.string()), ("price", pa.string()), ("rating", pa.string()),
-                       ("availability", pa.string()), ("error", pa.string())])
+CARD_TYPE = pa.struct([("title", pa.string()), ("price", pa.string()),
+                       ("rating_class", pa.string()), ("availability_parts", pa.list_(pa.string())),
+                       ("error", pa.string())])
 QUOTE_TYPE = pa.struct([("quote", pa.string()), ("author", pa.string()),
                         ("tags", pa.list_(pa.string())), ("error", pa.string())])
 
 SPARK_TYPES = {
     "tables": "array<struct<cls:string,headers:array<string>,rows:array<array<string>>>>",
-    "cards": "array<struct<title:string,price:string,rating:string,availability:string,error:string>>",
+    "cards": ("array<struct<title:string,price:string,rating_class:string,"
+              "availability_parts:array<string>,error:string>>"),
     "quotes": "array<struct<quote:string,author:string,tags:array<string>,error:string>>",
     "next": "string",
 }

@@ -36,11 +36,6 @@ class _Fs:
         self.fs.create(self._Path(path), False).close()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-supported file system."""
-    return _Fs(spark, path).exists(path)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     return _Fs(spark, path).list_names(path)

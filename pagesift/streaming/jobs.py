@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.functions.urls import url_host
+from pagesift.operators.dedup import drop_copies
 from pagesift.operators.keys import ordered_ids
 from pagesift.plans import books as bk
 from pagesift.plans import companies as co
@@ -59,9 +60,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def card_rows(fetches: DataFrame) -> DataFrame:
     """Product cards of every OK fetch in the stream."""
     parsed = hx.extract(hx.ok_pages(fetches).select("page_id", "url", "html"), ["cards"], ["page_id"])
-    return (parsed.select("page_id", F.posexplode("cards").alias("pos", "c"))
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("card_pos"), "c.title",
-                    "c.price", "c.rating", "c.availability", "c.error"))
+    return pg.cards(parsed, ["page_id"])
 
 
 def extract_cards_stream(fetches: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -76,7 +75,7 @@ def dedup_items_stream(cards: DataFrame, sink: str, checkpoint: str) -> Streamin
     Seen item_seq values live in the dedup state, so copies are dropped however
     far apart they arrive.
     """
-    items = bk.normalized_items(cards.dropDuplicates(["item_seq"]))
+    items = bk.normalized_items(drop_copies(cards, "item_seq"))
     return (items.writeStream.format("parquet")
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start(sink))

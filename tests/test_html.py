@@ -23,13 +23,22 @@ def test_product_cards():
         '<ul class="pager"><li class="next"><a href="page-3.html">next</a></li></ul></body></html>'
     got = hx.extract_page(page, "http://s.example/catalogue/page-2.html", ["cards", "next"])
     first, second = got["cards"]
-    assert first == {"title": 'A & B, "vol. 2"', "price": "Â£1,012.50", "rating": "Three",
-                     "availability": "In stock", "error": None}
-    assert second["title"] is None and second["rating"] is None and second["error"] == "no_rating"
-    assert second["availability"] == "Out ofstock"
+    assert first["title"] == 'A & B, "vol. 2"' and first["price"] == "Â£1,012.50"
+    assert first["rating_class"] == "star-rating Three" and first["error"] is None
+    assert second["title"] is None and second["rating_class"] is None and second["error"] == "no_rating"
     assert got["next_url"] == "http://s.example/catalogue/page-3.html"
 
 
+def test_card_fields_on_spark(spark):
+    page = CARD.format(rating="Three", title="A", price="£1", availability="In stock") + \
+        '<article class="product_pod"><p class="star-rating"></p>' \
+        '<p class="availability">\n Out of\n<b>x</b> stock </p></article>'
+    pages = _pages(spark, [page])
+    got = pg.cards(hx.extract(pages, ["cards"]), ["page_id"]).orderBy("card_pos").collect()
+    assert (got[0]["rating"], got[0]["availability"]) == ("Three", "In stock")
+    assert (got[1]["rating"], got[1]["availability"], got[1]["title"]) == ("", "Out ofstock", None)
+
+
 def test_quotes_and_tags():
     page = QUOTE.format(text="“A  line,\n more &amp; more.”", author=" Ann  Lee ",
                         tags='<a class="tag">life</a> <a class="tag">size-3</a>') + \

@@ -36,8 +36,11 @@ def test_book_crawl_matches_walk(spark, sf_mid):
     for url, page_id in books[["url", "page_id"]].drop_duplicates().itertuples(index=False):
         for i, c in enumerate(extract_page(pages.loc[page_id, "html"], url, ["cards"])["cards"]):
             price = None if c["price"] is None else "".join(ch for ch in c["price"] if ch.isdecimal() or ch == ".")
-            rating = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}.get(c["rating"], 0)
-            expected.append((url, i + 1, c["title"], price, c["availability"], rating))
+            word = None if c["rating_class"] is None else c["rating_class"].replace("star-rating", "").strip()
+            rating = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}.get(word, 0)
+            parts = c["availability_parts"]
+            availability = None if parts is None else "".join(t.strip() for t in parts).strip()
+            expected.append((url, i + 1, c["title"], price, availability, rating))
     got = [tuple(r) for r in page_jobs.crawl_book_catalogue(spark, sf_mid).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
