@@ -14,7 +14,7 @@ from pagesift.operators.profile import column_info
 from pagesift.plans import companies as co
 from pagesift.plans import company_reports as rep
 from pagesift.plans import warehouse as wh
-from pagesift.session import read_table, work_dir
+from pagesift.session import input_fingerprint, read_table, table_path, work_dir
 from pagesift.sources.csv import write_csv
 
 
@@ -80,10 +80,17 @@ def company_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Load both cleaned years into a fresh warehouse and register its views."""
+    """Load both cleaned years into the warehouse and register its views.
+
+    The warehouse of a given input lives in a folder keyed by the input files;
+    the load is tagged with the same key, so running it again over unchanged
+    input keeps the committed version instead of loading twice.
+    """
     c24, c23 = cleaned(spark, data_dir)
-    store = wh.load_warehouse(spark, work_dir(spark, "company_warehouse"),
-                              [(c24, co.YEAR_2024), (c23, co.YEAR_2023)])
+    key = input_fingerprint(spark, [table_path(data_dir, "company_rankings_2024"),
+                                    table_path(data_dir, "company_rankings_2023")])
+    store = wh.load_warehouse(spark, work_dir(spark, "company_warehouse", key, fresh=False),
+                              [(c24, co.YEAR_2024), (c23, co.YEAR_2023)], tag=f"load-{key}")
     companies, facts = store.read("companies"), store.read("financial_data")
     rep.register_warehouse(spark, companies, facts)
     return companies, facts

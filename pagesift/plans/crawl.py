@@ -3,8 +3,9 @@
 A URL is stored when it has an OK fetch; its stored page is the latest such
 fetch. From each seed the crawl follows the stored page's next link while the
 target is stored, lies on the seed's allowed domain (or a subdomain) and has
-not been reached yet. Pages are parsed once; the parse result is written to
-the shared work folder and reused for links and records.
+not been reached yet. Pages are parsed once; the parse result, the stored
+pages and the link steps are written to the shared work folder and reused for
+links, records and later runs over the same input.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pagesift.functions.urls import url_host
 from pagesift.operators.pagination import reach
 from pagesift.plans import pages as pg
 from pagesift.sources import html as hx
+from pagesift.sources.storage import write_once
 
 
 def parse_pages(web_pages: DataFrame, kinds: list[str], out_dir: str) -> DataFrame:
-    """Parse every OK fetch once for ``kinds`` (plus next links) and write the result."""
-    parsed = hx.extract(pg.ok(web_pages).select("page_id", "url", "html"),
-                        sorted(set(kinds) | {"next"}), ["page_id", "url"])
-    parsed.write.mode("errorifexists").parquet(out_dir)
-    return web_pages.sparkSession.read.parquet(out_dir)
+    """Parse every OK fetch once for ``kinds`` (plus next links), kept in ``out_dir``."""
+    return write_once(web_pages.sparkSession, out_dir, lambda: hx.extract(
+        pg.ok(web_pages).select("page_id", "url", "html"),
+        sorted(set(kinds) | {"next"}), ["page_id", "url"]))
 
 
 def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
@@ -54,20 +55,24 @@ def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
                      "next_url", F.coalesce("next_stored", F.lit(False)).alias("next_stored")))
     if out_dir is not None:
         spark = web_pages.sparkSession
-        stored.write.mode("errorifexists").parquet(f"{out_dir}/stored")
-        steps.write.mode("errorifexists").parquet(f"{out_dir}/steps")
-        stored = spark.read.parquet(f"{out_dir}/stored")
-        steps = spark.read.parquet(f"{out_dir}/steps")
+        stored = write_once(spark, f"{out_dir}/stored", lambda: stored)
+        steps = write_once(spark, f"{out_dir}/steps", lambda: steps)
     return {"stored": stored, "seeds": seed_rows, "steps": steps}
 
 
 def follow(graph: dict[str, DataFrame], state_dir: str, kind: str | None = None) -> DataFrame:
-    """Every (seed, URL) a seed reaches, with depth and stored page id."""
+    """Every (seed, URL) a seed reaches, with depth and stored page id.
+
+    All seeds are walked together (chains of different seeds do not affect
+    each other), so one set of rounds in ``state_dir`` serves every kind;
+    ``kind`` then keeps the seeds of that kind.
+    """
     seeds = graph["seeds"]
-    if kind is not None:
-        seeds = seeds.where(F.col("kind") == kind)
     reached = reach(seeds.select("seed_id", "scope", "start"),
                     graph["steps"].select("scope", "node", "nxt"), state_dir)
+    if kind is not None:
+        reached = reached.join(seeds.where(F.col("kind") == kind).select("seed_id"), "seed_id",
+                               "left_semi")
     return (reached.join(graph["steps"].select("scope", "node", "page_id"), ["scope", "node"])
             .select("seed_id", F.col("node").alias("url"), "depth", "page_id"))
 

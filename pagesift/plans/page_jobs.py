@@ -9,7 +9,7 @@ from pagesift.operators.approx import top_counts
 from pagesift.plans import companies as co
 from pagesift.plans import crawl as cr
 from pagesift.plans import pages as pg
-from pagesift.session import read_table, work_dir
+from pagesift.session import input_fingerprint, read_table, table_path, work_dir
 from pagesift.sources import html as hx
 from pagesift.sources.csv import write_csv
 
@@ -95,48 +95,56 @@ def page_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.refetch_changes(web_pages(spark, data_dir))
 
 
-def _crawl(spark: SparkSession, data_dir: str, kinds: list[str], name: str):
-    out = work_dir(spark, name)
+def _crawl(spark: SparkSession, data_dir: str):
+    """The crawl workspace of the input: parsed pages, link graph and rounds.
+
+    It is keyed by the input files, so every crawl job over the same input
+    parses the pages (all record kinds in one parse) and walks the chains
+    once, and a stopped crawl resumes at its last finished round.
+    """
+    key = input_fingerprint(spark, [table_path(data_dir, "web_pages"),
+                                    table_path(data_dir, "crawl_seeds")])
+    space = work_dir(spark, "crawl", key, fresh=False)
     pages = web_pages(spark, data_dir)
-    parsed = cr.parse_pages(pages, kinds, f"{out}/parsed")
-    graph = cr.link_graph(pages, crawl_seeds(spark, data_dir), parsed, f"{out}/graph")
-    return out, parsed, graph
+    parsed = cr.parse_pages(pages, ["cards", "quotes"], f"{space}/parsed")
+    graph = cr.link_graph(pages, crawl_seeds(spark, data_dir), parsed, f"{space}/graph")
+    return space, parsed, graph
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _, graph = _crawl(spark, data_dir, [], "follow_pagination")
-    return cr.follow(graph, f"{out}/rounds")
+    space, _, graph = _crawl(spark, data_dir)
+    return cr.follow(graph, f"{space}/rounds")
 
 
 def pagination_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _, graph = _crawl(spark, data_dir, [], "pagination_chain_summary")
-    return cr.chain_summary(graph, cr.follow(graph, f"{out}/rounds"))
+    space, _, graph = _crawl(spark, data_dir)
+    return cr.chain_summary(graph, cr.follow(graph, f"{space}/rounds"))
 
 
 def crawl_book_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the books seeds and write the books file (title, price, availability, rating)."""
-    out, parsed, graph = _crawl(spark, data_dir, ["cards"], "crawl_book_catalogue")
-    reached = cr.reached_pages(cr.follow(graph, f"{out}/rounds", kind="books"))
+    space, parsed, graph = _crawl(spark, data_dir)
+    reached = cr.reached_pages(cr.follow(graph, f"{space}/rounds", kind="books"))
     cards = cr.crawled_cards(parsed, reached)
-    write_csv(cards.orderBy("url", "card_pos"), f"{out}/books_csv",
+    write_csv(cards.orderBy("url", "card_pos"), work_dir(spark, "books_file"),
               ["title", "price", "availability", "rating"])
     return cards
 
 
 def crawl_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl the quotes seeds and write the quotes file (Quote, Author, Tags)."""
-    out, parsed, graph = _crawl(spark, data_dir, ["quotes"], "crawl_quotes")
-    reached = cr.reached_pages(cr.follow(graph, f"{out}/rounds", kind="quotes"))
+    space, parsed, graph = _crawl(spark, data_dir)
+    reached = cr.reached_pages(cr.follow(graph, f"{space}/rounds", kind="quotes"))
     quotes = cr.crawled_quotes(parsed, reached)
     csv = quotes.orderBy("url", "quote_pos").select(
         F.col("quote").alias("Quote"), F.col("author").alias("Author"), F.col("tags").alias("Tags"))
-    write_csv(csv, f"{out}/quotes_csv")
+    write_csv(csv, work_dir(spark, "quotes_file"))
     return quotes
 
 
 def crawl_coverage_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, _, graph = _crawl(spark, data_dir, [], "crawl_coverage_by_host")
-    reached = cr.follow(graph, f"{out}/rounds")
+    space, _, graph = _crawl(spark, data_dir)
+    reached = cr.follow(graph, f"{space}/rounds")
     return cr.coverage_by_host(web_pages(spark, data_dir), reached)
 
 
@@ -172,6 +180,6 @@ def refetch_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per books seed: pages its crawl reaches, cards, distinct titles and prices."""
-    out, parsed, graph = _crawl(spark, data_dir, ["cards"], "catalogue_by_seed")
-    reached = cr.follow(graph, f"{out}/rounds", kind="books")
+    space, parsed, graph = _crawl(spark, data_dir)
+    reached = cr.follow(graph, f"{space}/rounds", kind="books")
     return cr.catalogue_by_seed(graph, reached, parsed)

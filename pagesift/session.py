@@ -8,6 +8,9 @@ when the session runs in local mode and nobody set it.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -68,6 +71,37 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return path
 
 
+@functools.lru_cache(maxsize=1)
+def _code_digest() -> str:
+    """Digest of this package's source, so results of older code are never reused."""
+    digest = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as handle:
+                digest.update(name.encode() + handle.read())
+    return digest.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of input files' paths, sizes and modification times.
+
+    Intermediate results keyed by it are reused while the inputs and this
+    package's code stay the same, and recomputed as soon as either changes.
+    """
+    sc = spark.sparkContext
+    Path = sc._jvm.org.apache.hadoop.fs.Path
+    conf = sc._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(_code_digest().encode())
+    for path in sorted(paths):
+        p = Path(path)
+        fs = p.getFileSystem(conf)
+        for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().toString()):
+            digest.update(f"{status.getPath().toString()}|{status.getLen()}|"
+                          f"{status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 

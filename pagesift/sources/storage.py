@@ -36,6 +36,22 @@ class _Fs:
         self.fs.create(self._Path(path), False).close()
 
 
+def write_once(spark: SparkSession, folder: str, build) -> DataFrame:
+    """The table kept in ``folder``, computed by ``build()`` only the first time.
+
+    The table is written under a fresh token and published by an empty
+    ``_READY-<token>`` marker, so a run that stops half-way leaves nothing a
+    later run would read, and nothing is ever overwritten.
+    """
+    ready = sorted(n for n in list_names(spark, folder) if n.startswith("_READY-"))
+    if ready:
+        return spark.read.parquet(f"{folder}/data-{ready[0][len('_READY-'):]}")
+    token = uuid.uuid4().hex[:12]
+    build().write.mode("errorifexists").parquet(f"{folder}/data-{token}")
+    touch(spark, f"{folder}/_READY-{token}")
+    return spark.read.parquet(f"{folder}/data-{token}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     return _Fs(spark, path).list_names(path)
