@@ -54,8 +54,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="pagesift-checkpoints-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
+
+
+# Runtime setting naming a sub-folder for this session's work, so that one run
+# (for example a timing run) neither sees nor reuses the results of another.
+WORK_NAMESPACE = "pagesift.work.namespace"
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
@@ -65,7 +69,8 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     concurrent or repeated runs never overwrite each other; otherwise the path
     is stable, which is what resumable jobs need.
     """
-    path = "/".join([checkpoint_root(spark), "pagesift", *parts])
+    namespace = spark.conf.get(WORK_NAMESPACE, "") or ""
+    path = "/".join([checkpoint_root(spark), "pagesift", *([namespace] if namespace else []), *parts])
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
