@@ -97,8 +97,9 @@ def label_model(patterns: list[tuple[int, int]]) -> dict[int, float]:
 
 def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> PipelineModel | None:
     """Fit the scorer to a corpus; None if no document has words."""
-    shaped = written(docs.select(word_shapes(F.col("text")).alias("shapes"), F.xxhash64("text").alias("draw"))
-                     .filter("shapes is not null").withColumn("pattern", vote_pattern(F.col("shapes"))), "word-shapes")
+    # Shapes are written before the rules read them, so that each text is searched once, not per rule.
+    shaped = written(docs.select(word_shapes(F.col("text")).alias("shapes"), F.xxhash64("text").alias("draw")),
+                     "word-shapes").filter("shapes is not null").withColumn("pattern", vote_pattern(F.col("shapes")))
     # One row per pattern: at most 3 to the number of rules.
     patterns = [tuple(row) for row in shaped.groupBy("pattern").count().collect()]
     if not patterns:
