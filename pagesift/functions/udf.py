@@ -7,11 +7,11 @@ inside a pandas UDF, so values move in Arrow batches, not one row at a time.
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Callable
 from typing import Any
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -34,19 +34,8 @@ def apply_scalar(c, fn: Callable[[Any], Any], return_type: str) -> Column:
     return mapped(_col(c))
 
 
-def crore_text_to_billion_usd(value: str | None, rate: float = 83.0) -> float | None:
-    """Crore rupee text to billions of dollars, as a plain Python function.
-
-    U+2212 minus signs become '-', commas are dropped; text that is then not a
-    number gives None. The result is rounded to cents of a billion.
-    """
+def name_initials(value: str | None) -> str | None:
+    """Upper-case initials of a name's words, such as "HPC" for "Hill & Pond Co."."""
     if value is None:
         return None
-    text = value.replace("−", "-").replace(",", "")
-    try:
-        number = float(text)
-    except ValueError:
-        return None
-    if number != number:
-        return None
-    return round((number / 100) / rate, 2)
+    return "".join(word[0] for word in re.findall(r"\w+", value)).upper()

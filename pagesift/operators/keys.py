@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagesift.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -40,6 +42,10 @@ def ordered_positions(df: DataFrame, order: Sequence[str], pos_col: str = "pos",
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
               .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
+    # Sizes and rows must come from the same partitions, and every range partitioning draws
+    # its own bounds. So the numbered rows are written once.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running total over this small table is cheap.
     offsets = sizes.select(

@@ -9,6 +9,8 @@ and a union.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +34,18 @@ def last_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _pick(df, keys, order, last=True)
 
 
+def without_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key isn't among ``taken``; NULL is a key value like any other."""
+    other = taken.select(*[F.col(k).alias(f"_taken_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_taken_{k}")) for k in keys])
+    return rows.join(other, same, "left_anti")
+
+
 def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
                      order: Sequence[str]) -> DataFrame:
     """Target rows plus the first incoming row of every key the target lacks."""
     firsts = first_by_key(incoming, keys, order)
-    new = firsts.join(target.select(*keys), list(keys), "left_anti")
+    new = without_keys(firsts, target, keys)
     return target.unionByName(new.select(*target.columns), allowMissingColumns=False)
 
 
@@ -44,5 +53,5 @@ def upsert_replace(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
                    order: Sequence[str]) -> DataFrame:
     """Incoming keys take their last incoming row whole; other target rows stay."""
     lasts = last_by_key(incoming, keys, order)
-    kept = target.join(lasts.select(*keys), list(keys), "left_anti")
+    kept = without_keys(target, lasts, keys)
     return kept.unionByName(lasts.select(*target.columns))

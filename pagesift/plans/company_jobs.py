@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.udf import apply_scalar, crore_text_to_billion_usd
+from pagesift.functions.udf import apply_scalar, name_initials
 from pagesift.operators.profile import column_info
 from pagesift.plans import companies as co
 from pagesift.plans import company_reports as rep
 from pagesift.plans import warehouse as wh
-from pagesift.session import input_fingerprint, read_table, table_path, work_dir
+from pagesift.session import input_fingerprint, lasting_dir, read_table, table_path, work_dir
 from pagesift.sources.csv import write_csv
 
 
@@ -82,14 +82,14 @@ def company_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Load both cleaned years into the warehouse and register its views.
 
-    The warehouse of a given input lives in a folder keyed by the input files;
-    the load is tagged with the same key, so running it again over unchanged
-    input keeps the committed version instead of loading twice.
+    Each data folder has one lasting warehouse, so companies keep their ids when
+    the lists change. A load is tagged with a digest of the lists' files; running
+    it again over unchanged lists keeps the committed version.
     """
     c24, c23 = cleaned(spark, data_dir)
     key = input_fingerprint(spark, [table_path(data_dir, "company_rankings_2024"),
                                     table_path(data_dir, "company_rankings_2023")])
-    store = wh.load_warehouse(spark, work_dir(spark, "company_warehouse", key, fresh=False),
+    store = wh.load_warehouse(spark, lasting_dir(spark, "company_warehouse", data_dir),
                               [(c24, co.YEAR_2024), (c23, co.YEAR_2023)], tag=f"load-{key}")
     companies, facts = store.read("companies"), store.read("financial_data")
     rep.register_warehouse(spark, companies, facts)
@@ -129,8 +129,6 @@ industry_revenue_share = _report("industry_revenue_share")
 
 
 def apply_scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plain Python conversion applied to every 2023 revenue cell."""
-    raw = raw_2023(spark, data_dir)
-    return raw.select("row_seq", "name", "revenue_crore",
-                      apply_scalar("revenue_crore", crore_text_to_billion_usd, "double")
-                      .alias("revenue_billion_usd"))
+    """A plain Python function applied to every company name of the 2023 list."""
+    return raw_2023(spark, data_dir).select(
+        "row_seq", "name", apply_scalar("name", name_initials, "string").alias("initials"))

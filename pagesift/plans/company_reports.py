@@ -1,132 +1,124 @@
-"""Reports over the company warehouse, written as Spark SQL views.
+"""Reports over the company warehouse.
 
-The views read the temporary views ``companies`` and ``financial_data``;
-:func:`register_warehouse` points those at a warehouse version and creates
-the named report views if they do not exist yet.
+Facts are first brought to one row per company or per group, with one column for each
+year and measure; then the reports only project, sort and cut. The reports are also
+registered as temporary views beside the warehouse's tables, for use from SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Companies with facts in both years, each year's figures and the growth rates.
-# Revenue growth divides by the signed base, profit growth by its magnitude;
-# a zero or missing base gives NULL.
-YOY_COMPARISON_SQL = """
-SELECT c.name, c.industry, c.headquarters,
-       f24.year AS year_2024, f24.revenue AS revenue_2024, f24.profit AS profit_2024,
-       f23.year AS year_2023, f23.revenue AS revenue_2023, f23.profit AS profit_2023,
-       try_divide(f24.revenue - f23.revenue, nullif(f23.revenue, 0)) * 100 AS revenue_growth,
-       try_divide(f24.profit - f23.profit, nullif(abs(f23.profit), 0)) * 100 AS profit_growth
-FROM companies c
-JOIN financial_data f24 ON c.company_id = f24.company_id AND f24.year = 2024
-JOIN financial_data f23 ON c.company_id = f23.company_id AND f23.year = 2023
-"""
+from collections.abc import Callable
 
-# Per industry and year: fact count, totals and means of the non-null values.
-INDUSTRY_SUMMARY_SQL = """
-SELECT c.industry, f.year,
-       count(*) AS company_count,
-       sum(f.revenue) AS total_revenue, sum(f.profit) AS total_profit,
-       avg(f.revenue) AS avg_revenue, avg(f.profit) AS avg_profit
-FROM companies c JOIN financial_data f ON c.company_id = f.company_id
-GROUP BY c.industry, f.year
-"""
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-# The ten largest companies of 2024 by revenue.
-TOP_BY_REVENUE_SQL = """
-SELECT c.name, f.revenue, f.profit, c.industry
-FROM companies c JOIN financial_data f ON c.company_id = f.company_id
-WHERE f.year = 2024
-ORDER BY f.revenue DESC NULLS LAST, c.name
-LIMIT 10
-"""
+YEARS = (2023, 2024)
+TOP = 10
 
-# Every industry-year by total profit, both years mixed.
-MOST_PROFITABLE_INDUSTRIES_SQL = """
-SELECT industry, year, total_profit, avg_profit
-FROM industry_summary
-ORDER BY total_profit DESC NULLS LAST, industry, year
-"""
 
-# The ten highest computed revenue growth rates.
-TOP_REVENUE_GROWTH_SQL = """
-SELECT name, industry, revenue_growth, revenue_2024, revenue_2023
-FROM yoy_comparison
-ORDER BY revenue_growth DESC NULLS LAST, name
-LIMIT 10
-"""
+def in_year(year: int, value: str) -> Column:
+    """A measure of one year, as an aggregate over rows that are unique per year."""
+    return F.max(F.when(F.col("year") == year, F.col(value)))
 
-# Per industry: each year's totals side by side and their percentage change.
-INDUSTRY_YOY_GROWTH_SQL = """
-SELECT industry, revenue_2023, revenue_2024, profit_2023, profit_2024,
-       try_divide(revenue_2024 - revenue_2023, nullif(revenue_2023, 0)) * 100 AS revenue_growth,
-       try_divide(profit_2024 - profit_2023, nullif(abs(profit_2023), 0)) * 100 AS profit_growth
-FROM (
-  SELECT industry,
-         max(CASE WHEN year = 2023 THEN total_revenue END) AS revenue_2023,
-         max(CASE WHEN year = 2024 THEN total_revenue END) AS revenue_2024,
-         max(CASE WHEN year = 2023 THEN total_profit END) AS profit_2023,
-         max(CASE WHEN year = 2024 THEN total_profit END) AS profit_2024
-  FROM industry_summary
-  GROUP BY industry
-) t
-"""
 
-# Per headquarters city and year: fact count and totals.
-HEADQUARTERS_SUMMARY_SQL = """
-SELECT c.headquarters, f.year,
-       count(*) AS company_count,
-       sum(f.revenue) AS total_revenue, sum(f.profit) AS total_profit
-FROM companies c JOIN financial_data f ON c.company_id = f.company_id
-GROUP BY c.headquarters, f.year
-"""
+def growth(new: str, old: str) -> Column:
+    """Percentage change against the size of the old value; NULL without a base."""
+    base = F.nullif(F.abs(old), F.lit(0))
+    return F.try_divide(F.col(new) - F.col(old), base) * 100
 
-# Each industry's share of a year's total revenue, side by side for both years,
-# and the change of the share in percentage points.
-INDUSTRY_REVENUE_SHARE_SQL = """
-SELECT industry,
-       max(CASE WHEN year = 2023 THEN total_revenue END) AS revenue_2023,
-       max(CASE WHEN year = 2024 THEN total_revenue END) AS revenue_2024,
-       max(CASE WHEN year = 2023 THEN share END) AS share_2023,
-       max(CASE WHEN year = 2024 THEN share END) AS share_2024,
-       max(CASE WHEN year = 2024 THEN share END) - max(CASE WHEN year = 2023 THEN share END)
-         AS share_change
-FROM (
-  SELECT industry, year, total_revenue,
-         try_divide(total_revenue, sum(total_revenue) OVER (PARTITION BY year)) * 100 AS share
-  FROM industry_summary
-) s
-GROUP BY industry
-"""
 
-# Named views, in dependency order.
-VIEWS = {
-    "yoy_comparison": YOY_COMPARISON_SQL,
-    "industry_summary": INDUSTRY_SUMMARY_SQL,
-}
+def side_by_side(rows: DataFrame, key: str, measures: dict[str, str]) -> DataFrame:
+    """One row per key; each measure (output name: column) becomes a column per year."""
+    return rows.groupBy(key).agg(
+        F.collect_set("year").alias("years"),
+        *[in_year(year, value).alias(f"{name}_{year}") for year in YEARS for name, value in measures.items()])
+
+
+def yoy_comparison(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    """Companies with facts in both years, each year's figures and their growth."""
+    paired = side_by_side(facts, "company_id", {"year": "year", "revenue": "revenue", "profit": "profit"})
+    # Revenue growth follows the sign of its base; a base below zero turns it around.
+    signed = growth("revenue_2024", "revenue_2023") * F.signum("revenue_2023")
+    return (paired.filter(F.size("years") == len(YEARS)).join(companies, "company_id")
+            .select("name", "industry", "headquarters", "year_2024", "revenue_2024", "profit_2024", "year_2023",
+                    "revenue_2023", "profit_2023", signed.alias("revenue_growth"),
+                    growth("profit_2024", "profit_2023").alias("profit_growth")))
+
+
+def totals_by(companies: DataFrame, facts: DataFrame, attribute: str) -> DataFrame:
+    """Companies, totals and means per value of a company attribute and year."""
+    owners = companies.select("company_id", attribute)
+    measures = [how(value).alias(f"{prefix}_{value}") for prefix, how in (("total", F.sum), ("avg", F.avg))
+                for value in ("revenue", "profit")]
+    return facts.join(owners, "company_id").groupBy(attribute, "year").agg(
+        F.count("*").alias("company_count"), *measures)
+
+
+def industry_summary(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    return totals_by(companies, facts, "industry")
+
+
+def headquarters_summary(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    return totals_by(companies, facts, "headquarters").drop("avg_revenue", "avg_profit")
+
+
+def top_by_revenue(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    """The largest companies of the latest year."""
+    latest = facts.filter(F.col("year") == max(YEARS)).select("company_id", "revenue", "profit")
+    return (latest.join(companies, "company_id").select("name", "revenue", "profit", "industry")
+            .orderBy(F.desc_nulls_last("revenue"), "name").limit(TOP))
+
+
+def most_profitable_industries(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every industry-year by total profit, both years mixed."""
+    return (industry_summary(companies, facts).select("industry", "year", "total_profit", "avg_profit")
+            .orderBy(F.desc_nulls_last("total_profit"), "industry", "year"))
+
+
+def top_revenue_growth(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    return (yoy_comparison(companies, facts)
+            .select("name", "industry", "revenue_growth", "revenue_2024", "revenue_2023")
+            .orderBy(F.desc_nulls_last("revenue_growth"), "name").limit(TOP))
+
+
+def industry_yoy_growth(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each industry's totals of both years and their percentage change."""
+    totals = side_by_side(industry_summary(companies, facts), "industry",
+                          {"revenue": "total_revenue", "profit": "total_profit"})
+    signed = growth("revenue_2024", "revenue_2023") * F.signum("revenue_2023")
+    return totals.select("industry", "revenue_2023", "revenue_2024", "profit_2023", "profit_2024",
+                         signed.alias("revenue_growth"), growth("profit_2024", "profit_2023").alias("profit_growth"))
+
+
+def industry_revenue_share(companies: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each industry's share of a year's revenue in percent, and its change in points."""
+    of_year = F.sum("total_revenue").over(Window.partitionBy("year"))
+    shares = industry_summary(companies, facts).withColumn("share", F.try_divide("total_revenue", of_year) * 100)
+    return side_by_side(shares, "industry", {"revenue": "total_revenue", "share": "share"}).select(
+        "industry", "revenue_2023", "revenue_2024", "share_2023", "share_2024",
+        (F.col("share_2024") - F.col("share_2023")).alias("share_change"))
+
 
-REPORTS = {
-    "yoy_comparison": YOY_COMPARISON_SQL,
-    "industry_summary": INDUSTRY_SUMMARY_SQL,
-    "top_by_revenue": TOP_BY_REVENUE_SQL,
-    "most_profitable_industries": MOST_PROFITABLE_INDUSTRIES_SQL,
-    "top_revenue_growth": TOP_REVENUE_GROWTH_SQL,
-    "industry_yoy_growth": INDUSTRY_YOY_GROWTH_SQL,
-    "headquarters_summary": HEADQUARTERS_SUMMARY_SQL,
-    "industry_revenue_share": INDUSTRY_REVENUE_SHARE_SQL,
+REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "yoy_comparison": yoy_comparison,
+    "industry_summary": industry_summary,
+    "top_by_revenue": top_by_revenue,
+    "most_profitable_industries": most_profitable_industries,
+    "top_revenue_growth": top_revenue_growth,
+    "industry_yoy_growth": industry_yoy_growth,
+    "headquarters_summary": headquarters_summary,
+    "industry_revenue_share": industry_revenue_share,
 }
 
 
 def register_warehouse(spark: SparkSession, companies: DataFrame, facts: DataFrame) -> None:
-    """Expose a warehouse version as ``companies``/``financial_data`` plus the named views."""
+    """Expose a warehouse version and its shared reports as temporary views."""
     companies.createOrReplaceTempView("companies")
     facts.createOrReplaceTempView("financial_data")
-    for name, sql in VIEWS.items():
-        if not spark.catalog.tableExists(name):
-            spark.sql(f"CREATE TEMPORARY VIEW {name} AS {sql}")
+    for name in ("yoy_comparison", "industry_summary"):
+        REPORTS[name](companies, facts).createOrReplaceTempView(name)
 
 
 def report(spark: SparkSession, name: str) -> DataFrame:
     """Run one company report over the registered warehouse."""
-    return spark.sql(REPORTS[name])
+    return REPORTS[name](spark.table("companies"), spark.table("financial_data"))

@@ -9,7 +9,7 @@ from pagesift.operators.approx import approx_quartiles, distinct_count_by_group,
 from pagesift.operators.profile import describe_numeric
 from pagesift.plans import patients as pt
 from pagesift.plans import risk_model
-from pagesift.session import read_table, work_dir
+from pagesift.session import lasting_dir, read_table, work_dir
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def patient_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every file, then reload the accepted ones into the patient table."""
     return pt.write_loaded(spark, records(spark, data_dir),
-                           work_dir(spark, "patients", "diabetes_data"))
+                           lasting_dir(spark, "patients", data_dir))
 
 
 def patient_total_count(spark: SparkSession, data_dir: str) -> DataFrame:

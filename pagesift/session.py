@@ -101,12 +101,19 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     for path in sorted(paths):
         p = Path(path)
         fs = p.getFileSystem(conf)
-        for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().toString()):
-            digest.update(f"{status.getPath().toString()}|{status.getLen()}|"
-                          f"{status.getModificationTime()}\n".encode())
+        found, files = [], fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}\n")
+        digest.update("".join(sorted(found)).encode())
     return digest.hexdigest()[:16]
 
 
+def lasting_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder where a job over one data folder keeps its tables and progress from run to run."""
+    return work_dir(spark, name, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], fresh=False)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 

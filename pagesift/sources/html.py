@@ -162,10 +162,20 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+_MARKED_SECTION = re.compile(r"<!\[[^>]*>?")
+
+
 def parse_html(html: str) -> Element:
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+    except AssertionError:
+        # The tokenizer gives up on broken marked sections such as <![x[y]]>. Browsers take
+        # them for comments; without them the rest of the page parses.
+        builder = _TreeBuilder()
+        builder.feed(_MARKED_SECTION.sub("", html))
+        builder.close()
     return builder.root
 
 
@@ -236,7 +246,10 @@ def _next_url(doc: Element, url: str) -> str | None:
     for li in doc.find_all("li", "next"):
         for a in li.find_all("a"):
             if "href" in a.attrs:
-                return urljoin(url, a.attrs["href"])
+                try:
+                    return urljoin(url, a.attrs["href"])
+                except ValueError:  # a link that is no URL, such as //[x, leads nowhere
+                    return None
     return None
 
 

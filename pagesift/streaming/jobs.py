@@ -33,12 +33,13 @@ from pagesift.sources.storage import VersionedStore
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<table>.parquet`` or under ``<table>/`` of a folder."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream a table of a data folder, whether it is one Parquet file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A stream must be given a folder or a pattern; this pattern fits both layouts.
+    return reader.parquet(f"{path}*")
 
 
 def read_stream_files(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ def test_ids_grow_with_order(spark):
 
 
 def test_positions_are_dense(spark):
-    df = spark.range(0, 3000).select((F.col("id") * 11 % 3000).alias("seq"))
-    rows = ordered_positions(df, ["seq"], n_partitions=5).orderBy("seq").collect()
-    assert [r["pos"] for r in rows] == list(range(1, 3001))
+    # Enough rows, with a further column, for range bounds to be drawn from a sample.
+    df = spark.range(0, 300_000).select((F.col("id") * 11 % 300_000).alias("seq"), F.concat(F.lit("n"), "id").alias("name"))
+    wrong = ordered_positions(df, ["seq"], n_partitions=5).filter("pos != seq + 1")
+    assert wrong.isEmpty()

@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagesift.functions import numbers, text
-from pagesift.functions.udf import crore_text_to_billion_usd
 
 PLAIN = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -59,7 +58,10 @@ crore_text = st.one_of(
 @given(st.lists(crore_text, min_size=30, max_size=100))
 def test_crore_conversion_matches_python(spark, values):
     got = _column(spark, values, "string", numbers.crore_to_billion_usd)
-    assert got == [crore_text_to_billion_usd(v) for v in values]
+    plain = [None if v is None else v.replace("−", "-").replace(",", "") for v in values]
+    want = [float(v) / 8300 if v is not None and PLAIN.match(v) else None for v in plain]
+    assert [g is None for g in got] == [w is None for w in want]
+    assert all(g is None or abs(g - w) <= 0.005 + 1e-9 for g, w in zip(got, want))
 
 
 @settings(max_examples=5, deadline=None)

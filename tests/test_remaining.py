@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pandas as pd
 
-from pagesift.functions.udf import apply_scalar, crore_text_to_billion_usd
+from pagesift.functions.udf import apply_scalar, name_initials
 from pagesift.plans import books as bk
 from pagesift.plans import company_jobs, company_reports, page_jobs, patient_jobs, report_jobs
 from pagesift.plans import pages as pg
@@ -58,7 +58,7 @@ def test_title_variants_use_nfkc_and_case_folding(spark):
 
 def test_caller_function_applies_to_every_value(spark, sf_mid):
     rows = company_jobs.apply_scalar_function(spark, sf_mid).collect()
-    assert all(r["revenue_billion_usd"] == crore_text_to_billion_usd(r["revenue_crore"]) for r in rows)
+    assert all(r["initials"] == name_initials(r["name"]) for r in rows)
     df = spark.createDataFrame([("a",), (None,), ("bcd",)], "s string")
     got = [r[0] for r in df.select(apply_scalar("s", lambda v: None if v is None else len(v), "int")).collect()]
     assert got == [1, None, 3]
