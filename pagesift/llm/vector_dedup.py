@@ -116,7 +116,7 @@ def quantiser_for(length: int, fitted: dict[int, Quantiser]) -> Quantiser:
     return fitted[length]
 
 
-VISITS = "label string, length int, list int, lists array<int>, class long, n_rows long, vector array<double>"
+VISITS = "label string, length int, list int, lists array<int>, class long, n_rows long, vector "
 
 
 def visits(classes: DataFrame, fitted) -> DataFrame:
@@ -138,7 +138,7 @@ def visits(classes: DataFrame, fitted) -> DataFrame:
                      rows["class"], rows["n_rows"], rows["vector"]],
                     ["label", "length", "list", "lists", "class", "n_rows", "vector"])
 
-    return classes.select("label", "class", "n_rows", "vector").mapInArrow(assign, VISITS)
+    return classes.select("label", "class", "n_rows", "vector").mapInArrow(assign, VISITS + dict(classes.dtypes)["vector"])
 
 
 def in_blocks(visiting: DataFrame) -> DataFrame:
@@ -150,7 +150,9 @@ def in_blocks(visiting: DataFrame) -> DataFrame:
         F.struct(F.col("block").alias("i"), k.alias("j")), F.struct(k.alias("i"), F.col("block").alias("j")))))
     return (visiting.join(blocks, key).withColumn("block", own)
             .withColumn("task", F.explode(F.array_distinct(tasks)))
-            .select("*", "task.i", "task.j").drop("task", "blocks"))
+            .select("*", "task.i", "task.j").drop("task", "blocks")
+            # Without this, all tasks of a list would stay in the partition where its blocks were looked up.
+            .repartition(*key, "i", "j"))
 
 
 def joined_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -208,7 +210,9 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
     that links lead to; ``kept`` tells the vector with that id.
     """
     spark = vectors.sparkSession
-    numbers = F.col("embedding").cast("array<double>")
+    # Single precision is kept while vectors travel; all arithmetic is done in double precision.
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    numbers = F.col("embedding").cast("array<float>" if single else "array<double>")
     usable = (F.col("label").isNotNull() & F.exists(numbers, lambda x: x != 0)
               & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     vector = F.when(usable, numbers)
