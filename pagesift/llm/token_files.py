@@ -95,8 +95,10 @@ def count_tokens(spark: SparkSession, folder: str, separator: int = END_OF_DOCUM
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long")))
     blocks = files.filter("tokens > 0").withColumn("first", first)
     blocks = blocks.withColumn("size", F.least(F.lit(block_tokens), F.col("tokens") - F.col("first")))
-    # Files are few and large; spread their blocks over the cluster.
-    found = separators(blocks.repartition("path", "first"), separator)
+    # A row here is small but stands for a whole block. With a fixed number of partitions the
+    # blocks stay spread over the cluster; otherwise their few bytes would end in one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = separators(blocks.repartition(tasks, "path", "first"), separator)
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     scanned = found.select(
         "path", "tokens", "ends", (F.col("first") + F.col("size") == F.col("tokens")).alias("is_last"),
@@ -117,7 +119,8 @@ def document_token_counts(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document, by way of token files in the work folder."""
     folder = work_dir(docs.sparkSession, "llm", "token-files")
     places = write_token_files(docs, folder, ranks)
-    return (places.join(count_tokens(docs.sparkSession, folder), ["file", "place"])
+    # Both sides have a row per document, which the planner can't tell from the files' size.
+    return (places.join(count_tokens(docs.sparkSession, folder).hint("merge"), ["file", "place"])
             .select("doc_id", "n_tokens", "file", "place"))
 
 
