@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.operators import profile
 from pagesift.plans import books as bk
+from pagesift.plans import offers
 from pagesift.session import read_table, work_dir
 from pagesift.sources.csv import read_csv_by_header, write_csv
 
@@ -76,3 +77,11 @@ def csv_roundtrip_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_titles_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.distinct_titles_by_host(cards(spark, data_dir))
+
+
+def book_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.offer_history(cards(spark, data_dir))
+
+
+def compare_book_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.price_comparison(cards(spark, data_dir))

@@ -71,7 +71,30 @@ SELECT nullif(title, '') AS title, nullif(price, '') AS price,
 FROM ({NORMALIZE_BOOK_ITEMS}) n
 """
 
+# Periods without a change of price or availability, per site and title.
+BOOK_OFFER_HISTORY = f"""
+WITH records AS (
+  SELECT DISTINCT ON (c.item_seq) c.item_seq, c.scraped_at, c.title,
+         lower(regexp_extract(c.page_url, '^[a-z]+://([^/:?#]+)', 1)) AS host,
+         CASE WHEN regexp_full_match(n.price, '{_DECIMAL}') THEN TRY_CAST(n.price AS DOUBLE) END AS price,
+         CASE c.availability WHEN 'In stock' THEN 1 WHEN 'Out of stock' THEN 0 END AS availability
+  FROM book_cards c JOIN ({NORMALIZE_BOOK_ITEMS}) n USING (item_seq)
+  WHERE c.title <> ''),
+numbered AS (
+  SELECT *, row_number() OVER o AS pos, lag(price) OVER o AS price_before,
+         lag(availability) OVER o AS availability_before, count(*) OVER (PARTITION BY host, title) AS n
+  FROM records WINDOW o AS (PARTITION BY host, title ORDER BY scraped_at, item_seq)),
+starts AS (
+  SELECT * FROM numbered WHERE pos = 1 OR price IS DISTINCT FROM price_before
+                            OR availability IS DISTINCT FROM availability_before)
+SELECT host, title, item_seq AS first_item_seq, scraped_at AS valid_from,
+       lead(scraped_at) OVER o AS valid_to, price, availability,
+       coalesce(lead(pos) OVER o, n + 1) - pos AS n_records
+FROM starts WINDOW o AS (PARTITION BY host, title ORDER BY pos)
+"""
+
 STATEMENTS = {
+    "book_offer_history": BOOK_OFFER_HISTORY,
     "normalize_book_items": NORMALIZE_BOOK_ITEMS,
     "clean_books": CLEAN_BOOKS,
     "drop_duplicate_book_records": DROP_DUPLICATE_BOOK_RECORDS,

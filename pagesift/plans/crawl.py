@@ -10,7 +10,7 @@ links, records and later runs over the same input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.lookup import RATING_WORDS, map_with_default
@@ -226,3 +226,45 @@ def catalogue_by_seed(graph: dict[str, DataFrame], reached: DataFrame, parsed: D
                     F.coalesce("cards_without_rating", F.lit(0)).alias("cards_without_rating"),
                     F.coalesce("priced_cards", F.lit(0)).alias("priced_cards"),
                     "min_price", "max_price", "avg_price"))
+
+
+def depth_profile(reached: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per seed and depth: the page's cards, its titles new to the seed's chain, and all titles so far."""
+    pages = parsed.select("page_id", F.size("cards").cast("bigint").alias("n_cards"))
+    titles = (parsed.select("page_id", F.explode(F.array_distinct("cards.title")).alias("title"))
+              .where(F.col("title").isNotNull()))
+    new_titles = (reached.select("seed_id", "depth", "page_id").join(titles, "page_id")
+                  .groupBy("seed_id", "title").agg(F.min("depth").alias("depth"))
+                  .groupBy("seed_id", "depth").agg(F.count(F.lit(1)).alias("n_new_titles")))
+    so_far = Window.partitionBy("seed_id").orderBy("depth")
+    return (reached.join(pages, "page_id").join(new_titles, ["seed_id", "depth"], "left")
+            .select("seed_id", "depth", "url", "n_cards",
+                    F.coalesce("n_new_titles", F.lit(0)).cast("bigint").alias("n_new_titles"))
+            .withColumn("n_titles", F.sum("n_new_titles").over(so_far)))
+
+
+def frontier(graph: dict[str, DataFrame], reached: DataFrame, web_pages: DataFrame) -> DataFrame:
+    """URLs that a resumed crawl must fetch: allowed start or next links that are not stored.
+
+    Only the last page of a seed's chain can link to such a URL, so each seed
+    adds one at most.
+    """
+    seeds = graph["seeds"]
+    stored = graph["stored"].select(F.col("url").alias("start"))
+    starts = (seeds.join(stored, "start", "left_anti")
+              .select("scope", F.col("start").alias("url"), F.lit(0).alias("depth")))
+    last = reached.groupBy("seed_id").agg(F.max(F.struct("depth", "url")).alias("last"))
+    open_links = (graph["steps"].where(F.col("next_url").isNotNull() & ~F.col("next_stored"))
+                  .select("scope", F.col("node").alias("last_url"), F.col("next_url").alias("url")))
+    linked = (seeds.select("seed_id", "scope").join(last, "seed_id")
+              .select("scope", F.col("last.url").alias("last_url"), (F.col("last.depth") + 1).alias("depth"))
+              .join(open_links, ["scope", "last_url"]))
+    host = url_host(F.col("url"))
+    allowed = (host == F.col("scope")) | host.endswith(F.concat(F.lit("."), F.col("scope")))
+    needed = (starts.unionByName(linked.select("scope", "url", "depth")).where(allowed)
+              .groupBy("url").agg(F.count(F.lit(1)).alias("n_seeds"), F.min("depth").cast("int").alias("min_depth")))
+    failed = (web_pages.where(~pg.is_ok()).groupBy("url")
+              .agg(F.count(F.lit(1)).alias("n_failed"), F.max("fetched_at").alias("last_tried_at")))
+    return (needed.join(failed, "url", "left")
+            .select("url", "n_seeds", "min_depth", F.coalesce("n_failed", F.lit(0)).alias("n_failed"),
+                    "last_tried_at"))

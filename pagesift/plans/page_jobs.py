@@ -183,3 +183,15 @@ def catalogue_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     space, parsed, graph = _crawl(spark, data_dir)
     reached = cr.follow(graph, f"{space}/rounds", kind="books")
     return cr.catalogue_by_seed(graph, reached, parsed)
+
+
+def crawl_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards and new titles at each depth of every books seed's chain."""
+    space, parsed, graph = _crawl(spark, data_dir)
+    return cr.depth_profile(cr.follow(graph, f"{space}/rounds", kind="books"), parsed)
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs a resumed crawl must fetch next, with past failures."""
+    space, _, graph = _crawl(spark, data_dir)
+    return cr.frontier(graph, cr.follow(graph, f"{space}/rounds"), web_pages(spark, data_dir))

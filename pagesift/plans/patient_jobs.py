@@ -9,7 +9,8 @@ from pagesift.operators.approx import approx_quartiles, distinct_count_by_group,
 from pagesift.operators.profile import describe_numeric
 from pagesift.plans import patients as pt
 from pagesift.plans import risk_model
-from pagesift.session import lasting_dir, read_table, work_dir
+from pagesift.session import input_fingerprint, lasting_dir, read_table, table_path, work_dir
+from pagesift.sources.storage import write_once
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +20,14 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a load keeps: typed lines of files whose every line passes."""
-    return pt.loaded_lines(records(spark, data_dir))
+    """The rows a load keeps: typed lines of files whose every line passes.
+
+    Lines are validated once per state of the input; every report then reads
+    the typed table written here.
+    """
+    key = input_fingerprint(spark, [table_path(data_dir, "patient_records")])
+    return write_once(spark, work_dir(spark, "loaded_patients", key, fresh=False),
+                      lambda: pt.loaded_lines(records(spark, data_dir)))
 
 
 def cast_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +115,7 @@ def diabetes_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure shares per export file, worst first, to pick files for re-export."""
     return pt.file_quality(records(spark, data_dir))
+
+
+def age_adjusted_diabetes_by_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pt.age_adjusted_by_smoking(loaded(spark, data_dir))

@@ -217,7 +217,26 @@ JOIN (SELECT source_file, count(*) AS n_lines FROM patient_records GROUP BY sour
 ORDER BY share DESC, f.source_file, f."column", f.reason
 """
 
+# Each group's share of cases per age band, weighted by the size of the band.
+AGE_ADJUSTED_DIABETES_BY_SMOKING = f"""
+WITH lines AS (
+  SELECT *, strip_accents(lower(smoking_history)) AS grp,
+         CASE WHEN age < 20 THEN 1 WHEN age < 40 THEN 2 WHEN age < 60 THEN 3 ELSE 4 END AS band
+  FROM ({LOADED}) l),
+cells AS (
+  SELECT grp, band, 100.0 * sum(diabetes) / count(*) AS pct FROM lines GROUP BY grp, band),
+bands AS (SELECT band, count(*) AS weight FROM lines GROUP BY band),
+adjusted AS (
+  SELECT grp, sum(pct * weight) / sum(weight) AS pct FROM cells JOIN bands USING (band) GROUP BY grp),
+labels AS ({SMOKING_HISTORY_COUNTS})
+SELECT s.smoking_history, count(*) AS n_patients, CAST(sum(l.diabetes) AS BIGINT) AS n_cases,
+       100.0 * sum(l.diabetes) / count(*) AS crude_percentage, any_value(a.pct) AS adjusted_percentage
+FROM labels s JOIN lines l ON l.grp = strip_accents(lower(s.smoking_history)) JOIN adjusted a ON a.grp = l.grp
+GROUP BY s.smoking_history
+"""
+
 STATEMENTS = {
+    "age_adjusted_diabetes_by_smoking": AGE_ADJUSTED_DIABETES_BY_SMOKING,
     "patient_file_quality": PATIENT_FILE_QUALITY,
     "validate_patient_rows": VALIDATE_PATIENT_ROWS,
     "patient_validation_summary": PATIENT_VALIDATION_SUMMARY,

@@ -192,6 +192,28 @@ def smoking_counts(loaded: DataFrame) -> DataFrame:
     return _collated_counts(loaded, "smoking_history").orderBy(F.desc("count"), "smoking_history")
 
 
+def age_adjusted_by_smoking(loaded: DataFrame) -> DataFrame:
+    """Diabetes percentage per smoking history, as counted and adjusted for age.
+
+    The adjusted figure weighs a group's percentage in each age band by that
+    band's share of all patients, so groups of different age can be compared.
+    Bands without patients of the group are left out.
+    """
+    cells = (loaded.groupBy(F.collate(F.col("smoking_history"), COLLATION).alias("_group"),
+                            bucketize("age", *AGE_BANDS_4).alias("_band"))
+             .agg(F.min(F.struct(*KEYS, "smoking_history")).alias("_first"),
+                  F.count(F.lit(1)).alias("_n"), F.sum(F.col("diabetes").cast("bigint")).alias("_cases")))
+    weights = cells.groupBy("_band").agg(F.sum("_n").alias("_weight"))
+    # One row per age band.
+    cells = cells.join(F.broadcast(weights), "_band")
+    share = F.col("_cases") / F.col("_n") * 100
+    return cells.groupBy("_group").agg(
+        F.min("_first")["smoking_history"].alias("smoking_history"),
+        F.sum("_n").alias("n_patients"), F.sum("_cases").alias("n_cases"),
+        (F.sum("_cases") / F.sum("_n") * 100).alias("crude_percentage"),
+        (F.sum(share * F.col("_weight")) / F.sum("_weight")).alias("adjusted_percentage")).drop("_group")
+
+
 def mean_age_bmi(loaded: DataFrame) -> DataFrame:
     agg = loaded.agg(F.count("age").alias("na"), F.sum(_units("age", 0)).alias("sa"),
                      F.count("bmi").alias("nb"), F.sum(_units("bmi", 2)).alias("sb"))

@@ -90,3 +90,30 @@ def test_coverage_matches(spark, sf_mid, corpus):
         expected.add((host, len(g), g.url.nunique(), len(ok_urls), n_reached, len(ok_urls) - n_reached))
     got = {tuple(r) for r in page_jobs.crawl_coverage_by_host(spark, sf_mid).collect()}
     assert got == expected
+
+
+def test_depth_profile_matches_walk(spark, sf_mid, corpus):
+    _, seeds, stored = corpus
+    books = set(seeds[seeds.kind == "books"].seed_id)
+    seen, expected = collections.defaultdict(set), set()
+    for seed, url, depth, _ in _walk(stored, seeds)[0]:
+        if seed in books:
+            cards = extract_page(stored.loc[url, "html"], url, ["cards"])["cards"]
+            new = {c["title"] for c in cards if c["title"] is not None} - seen[seed]
+            seen[seed] |= new
+            expected.add((seed, depth, url, len(cards), len(new), len(seen[seed])))
+    assert {tuple(r) for r in page_jobs.crawl_depth_profile(spark, sf_mid).collect()} == expected
+
+
+def test_frontier_matches_walk(spark, sf_mid, corpus):
+    pages, seeds, stored = corpus
+    last = {seed: (url, depth) for seed, url, depth, _ in _walk(stored, seeds)[0]}
+    needed = collections.defaultdict(list)
+    for s in seeds.itertuples():
+        url, depth = last.get(s.seed_id, (None, -1))
+        target = s.start_url if url is None else extract_page(stored.loc[url, "html"], url, ["next"])["next_url"]
+        if target and target not in stored.index and _allowed(target, s.allowed_domain):
+            needed[target].append(depth + 1)
+    failed = pages.groupby("url").size()
+    expected = {(u, len(d), min(d), int(failed.get(u, 0))) for u, d in needed.items()}
+    assert {tuple(r)[:4] for r in page_jobs.crawl_frontier(spark, sf_mid).collect()} == expected
