@@ -1,17 +1,19 @@
-"""Column profiles computed in one aggregation each.
+"""Column profiles.
 
-All statistics of all profiled columns come out of a single ``agg`` (one scan,
+The statistics of all profiled columns come out of a single ``agg`` (one scan,
 partial aggregation before one small shuffle) and are then unpivoted into one
-row per column.
+row per column. Quartiles need the values in order and take a second pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagesift.session import checkpoint_root
+
 STATS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
@@ -26,26 +28,54 @@ def _unpivot(agg: DataFrame, columns: Sequence[str], fields: dict[str, str]) ->
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation) and max per column.
-
-    Quartiles use Spark's exact ``percentile``, which interpolates at position
-    p * (count - 1) and keeps one counter per distinct value, so it stays small
-    for measures with few distinct values.
-    """
+    """count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        q = F.percentile(x, [0.25, 0.5, 0.75])
         aggs += [F.count(x).alias(f"count::{i}"), F.avg(x).alias(f"mean::{i}"),
-                 F.stddev_samp(x).alias(f"std::{i}"), F.min(x).alias(f"min::{i}"),
-                 q.alias(f"q::{i}"), F.max(x).alias(f"max::{i}")]
-    agg = df.agg(*aggs)
-    agg = agg.select("*", *[F.col(f"`q::{i}`")[k].alias(f"q{p}::{i}")
-                            for i in range(len(columns))
-                            for k, p in enumerate((25, 50, 75))])
-    fields = {"count": "bigint", "mean": "double", "std": "double", "min": "double",
-              "q25": "double", "q50": "double", "q75": "double", "max": "double"}
-    return _unpivot(agg, columns, fields)
+                 F.stddev_samp(x).alias(f"std::{i}"), F.min(x).alias(f"min::{i}"), F.max(x).alias(f"max::{i}")]
+    fields = {"count": "bigint", "mean": "double", "std": "double", "min": "double", "max": "double"}
+    # Both sides have one row per column.
+    described = _unpivot(df.agg(*aggs), columns, fields).join(
+        F.broadcast(exact_quartiles(df, columns)), "column", "left")
+    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column"))
+    return described.orderBy(place).select("column", *STATS)
+
+
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """q25, q50 and q75 of each column that has values, interpolated between neighbouring values.
+
+    Values are counted first, then ranked over sorted ranges, so neither a
+    frequent value nor many distinct values gather in one task.
+    """
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns]))
+        .alias("v")).select("v.*").where(F.col("x").isNotNull())
+    checkpoint_root(df.sparkSession)
+    # Written once: every range partitioning draws its own bounds.
+    counts = (values.groupBy("column", "x").agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("column", "x").withColumn("part", F.spark_partition_id()).checkpoint())
+    # One row per column and range.
+    by_range = Window.partitionBy("column")
+    ranges = (counts.groupBy("column", "part").agg(F.sum("n").alias("size"))
+              .select("column", "part", F.sum("size").over(by_range).alias("total"),
+                      (F.sum("size").over(by_range.orderBy("part")) - F.col("size")).alias("before")))
+    ranked = (counts.join(F.broadcast(ranges), ["column", "part"])
+              .withColumn("end", F.col("before") + F.sum("n").over(
+                  Window.partitionBy("column", "part").orderBy("x"))))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("end")) & (position >= F.col("end") - F.col("n")), F.col("x")))
+
+    parts = []
+    for p in (25, 50, 75):
+        position = F.lit(p) * (F.col("total") - 1)
+        parts += [value_at(F.floor(position / 100)).alias(f"low{p}"),
+                  value_at(F.ceil(position / 100)).alias(f"high{p}"),
+                  F.max(position % 100 / 100).alias(f"share{p}")]
+    return ranked.groupBy("column").agg(*parts).select("column", *[
+        (F.col(f"low{p}") * (1 - F.col(f"share{p}")) + F.col(f"high{p}") * F.col(f"share{p}")).alias(f"q{p}")
+        for p in (25, 50, 75)])
 
 
 def column_info(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def normalize_book_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_books(spark: SparkSession, data_dir: str) -> DataFrame:
     books = clean_books_table(spark, data_dir)
     out = work_dir(spark, "clean_books")
-    write_csv(books.orderBy("first_item_seq"), f"{out}/cleaned")
+    write_csv(books, f"{out}/cleaned")
     nulls = profile.null_counts(books, bk.BOOK_CSV_COLUMNS)
     nulls.write.parquet(f"{out}/missing_per_column")
     profile.null_summary(nulls).write.parquet(f"{out}/missing_summary")
@@ -71,7 +71,7 @@ def csv_roundtrip_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised records as CSV and read them back by header."""
     path = work_dir(spark, "books_roundtrip")
     items = bk.normalized_items(cards(spark, data_dir))
-    write_csv(items.orderBy("item_seq"), path, bk.BOOK_CSV_COLUMNS)
+    write_csv(items, path, bk.BOOK_CSV_COLUMNS)
     return read_csv_by_header(spark, path, bk.BOOK_CSV_COLUMNS, {"rating": "int"})
 
 

@@ -16,13 +16,14 @@ SELECT item_seq, title,
 FROM book_cards
 """
 
-# Rows equal in all four values collapse to the first; then recode.
+# Rows equal in all four values collapse to the first (empty text is missing); then recode.
 CLEAN_BOOKS = f"""
 SELECT min(item_seq) AS first_item_seq, title,
        CASE WHEN regexp_full_match(price, '{_DECIMAL}') THEN TRY_CAST(price AS DOUBLE) END AS price,
        CASE availability WHEN 'In stock' THEN 1 WHEN 'Out of stock' THEN 0 END AS availability,
        rating
-FROM ({NORMALIZE_BOOK_ITEMS}) n
+FROM (SELECT item_seq, nullif(title, '') AS title, nullif(price, '') AS price,
+             nullif(availability, '') AS availability, rating FROM ({NORMALIZE_BOOK_ITEMS}) i) n
 GROUP BY title, price, availability, rating
 """
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.lookup import AVAILABILITY_FLAGS, RATING_WORDS, map_or_null, map_with_default
 from pagesift.functions.numbers import to_number
-from pagesift.functions.text import keep_price_chars, normal_form
+from pagesift.functions.text import empty_to_null, keep_price_chars, normal_form
 from pagesift.functions.urls import url_host
 from pagesift.operators.approx import distinct_count_by_group
 from pagesift.operators.dedup import drop_duplicate_rows
@@ -54,8 +54,12 @@ def normalized_items(cards: DataFrame) -> DataFrame:
 
 
 def clean(items: DataFrame) -> DataFrame:
-    """Drop rows equal to an earlier one (NULL equals NULL), then recode."""
-    firsts = drop_duplicate_rows(items, BOOK_CSV_COLUMNS, "item_seq", first_col="first_item_seq")
+    """Drop rows equal to an earlier one, then recode.
+
+    As in the books file, empty text is a missing value, and missing equals missing.
+    """
+    stored = items.withColumns({c: empty_to_null(c) for c in ("title", "price", "availability")})
+    firsts = drop_duplicate_rows(stored, BOOK_CSV_COLUMNS, "item_seq", first_col="first_item_seq")
     return firsts.select(
         "first_item_seq", "title",
         to_number("price").alias("price"),

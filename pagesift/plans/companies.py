@@ -57,9 +57,10 @@ def clean_2024(raw: DataFrame, year: int = YEAR_2024, keep: list[str] = ()) -> D
     ).transform(lambda df: tag_year(df, year))
 
 
-def clean_2023(raw: DataFrame, year: int = YEAR_2023, rate: float = 83.0) -> DataFrame:
+def clean_2023(raw: DataFrame, year: int = YEAR_2023, rate: float = 83.0, keep: list[str] = ()) -> DataFrame:
     """Type the 2023 list: crore to billions of dollars, percentages, flag, year."""
     return raw.select(
+        *keep,
         F.col("row_seq").cast("bigint").alias("row_seq"),
         to_integer("list_rank").alias("rank"),
         F.col("name"),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.operators.approx import top_counts
-from pagesift.plans import companies as co
 from pagesift.plans import crawl as cr
 from pagesift.plans import pages as pg
-from pagesift.session import input_fingerprint, read_table, table_path, work_dir
+from pagesift.plans.ranking_loads import load_pages
+from pagesift.session import input_fingerprint, lasting_dir, read_table, table_path, work_dir
 from pagesift.sources import html as hx
-from pagesift.sources.csv import write_csv
+from pagesift.sources.csv import write_csv, write_csv_by_header
 
 
 def web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,16 @@ def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_company_ranking_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of both ranking tables as stripped text cells; each list also written as CSV."""
+    """Rows of both ranking tables as stripped text cells.
+
+    Each list is also written as CSV, apart per header row; rows whose cells do
+    not fit their header go to a side table.
+    """
     out = work_dir(spark, "ranking_tables")
-    parsed = _tables(spark, data_dir)
-    parsed.write.parquet(f"{out}/parsed")
-    rows = pg.ranking_table_rows(spark.read.parquet(f"{out}/parsed"))
-    for label, headers in (("2024", co.HEADERS_2024), ("2023", pg.HEADERS_2023)):
-        listed = rows.where((F.col("list") == label) & F.col("error").isNull())
-        cells = pg.cells_by_label(listed, {h: h for h in headers})
-        write_csv(cells.orderBy("page_id", "row_pos"), f"{out}/list_{label}", list(headers))
+    pg.ranking_table_rows(_tables(spark, data_dir)).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    write_csv_by_header(rows.where(F.col("error").isNull()), f"{out}/lists")
+    rows.where(F.col("error").isNotNull()).write.parquet(f"{out}/width_errors")
     return rows
 
 
@@ -126,7 +127,7 @@ def crawl_book_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     space, parsed, graph = _crawl(spark, data_dir)
     reached = cr.reached_pages(cr.follow(graph, f"{space}/rounds", kind="books"))
     cards = cr.crawled_cards(parsed, reached)
-    write_csv(cards.orderBy("url", "card_pos"), work_dir(spark, "books_file"),
+    write_csv(cards, work_dir(spark, "books_file"),
               ["title", "price", "availability", "rating"])
     return cards
 
@@ -136,7 +137,7 @@ def crawl_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     space, parsed, graph = _crawl(spark, data_dir)
     reached = cr.reached_pages(cr.follow(graph, f"{space}/rounds", kind="quotes"))
     quotes = cr.crawled_quotes(parsed, reached)
-    csv = quotes.orderBy("url", "quote_pos").select(
+    csv = quotes.select(
         F.col("quote").alias("Quote"), F.col("author").alias("Author"), F.col("tags").alias("Tags"))
     write_csv(csv, work_dir(spark, "quotes_file"))
     return quotes
@@ -195,3 +196,9 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs a resumed crawl must fetch next, with past failures."""
     space, _, graph = _crawl(spark, data_dir)
     return cr.frontier(graph, cr.follow(graph, f"{space}/rounds"), web_pages(spark, data_dir))
+
+
+def load_ranking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the ranking tables of new fetches to the folder's lasting company warehouse."""
+    return load_pages(spark, lasting_dir(spark, "ranking_pages", data_dir), web_pages(spark, data_dir),
+                      work_dir(spark, "parsed_rankings"))

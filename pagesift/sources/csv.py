@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagesift.functions.numbers import to_integer, to_number
+
 WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -36,7 +38,11 @@ READ_OPTIONS = {
 }
 
 # Text a CSV reader treats as a missing value when inferring types.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A", "-NaN"]
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "NaN", "nan", "-NaN", "-nan",
+                  "NULL", "null", "None"]
+
+# Pages whose table rows share one CSV file per header, which keeps files small enough to read in one task.
+PAGES_PER_FILE = 100_000
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
@@ -84,30 +90,71 @@ def read_csv_by_header(spark: SparkSession, path: str, required: Sequence[str],
                        else F.col(f"`{c}`") for c in required])
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read with inferred types, treating the usual missing-value tokens as NULL.
+def _typed_values(field: Column) -> dict[str, Column]:
+    """A field as text (NULL if it holds a missing-value token), whole number and finite decimal number."""
+    text = F.when(~field.isin(MISSING_TOKENS), field)
+    double = to_number(F.trim(text))
+    return {"string": text, "bigint": to_integer(F.trim(text)),
+            "double": F.when(F.abs(double) < float("inf"), double)}
+
 
-    Spark infers one type per column and a single 'N/A' would make a numeric
-    column text, so tokens are nulled first and each column is recast to the
-    narrowest type its remaining values allow.
+def column_types(text: DataFrame) -> DataFrame:
+    """The type each text column can take, with its missing values and range.
+
+    A column is bigint or double only if every value in it is; a column without
+    values is string. Everything comes from one aggregation over all rows.
     """
+    stats = []
+    for i, c in enumerate(text.columns):
+        values = _typed_values(F.col(f"`{c}`"))
+        stats.append(F.struct(
+            F.lit(c).alias("column"), F.lit(i + 1).alias("position"), F.count(F.lit(1)).alias("n_rows"),
+            *[F.count(v).alias(f"n_{t}") for t, v in values.items()],
+            *[f(values[t]).cast("double").alias(f"{name}_{t}")
+              for t in ("bigint", "double") for name, f in (("min", F.min), ("max", F.max))]))
+    rows = text.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
+    whole = (F.col("n_string") > 0) & (F.col("n_bigint") == F.col("n_string"))
+    decimal = (F.col("n_string") > 0) & (F.col("n_double") == F.col("n_string"))
+    return rows.select(
+        "column", "position",
+        F.when(whole, "bigint").when(decimal, "double").otherwise("string").alias("data_type"),
+        "n_rows", (F.col("n_rows") - F.col("n_string")).alias("n_missing"),
+        *[F.when(whole, F.col(f"{m}_bigint")).when(decimal, F.col(f"{m}_double")).alias(f"{m}_value")
+          for m in ("min", "max")])
+
+
+def with_types(text: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Text columns converted to the types that :func:`column_types` found."""
+    return text.select(*[_typed_values(F.col(f"`{c}`"))[types[c]].alias(c) for c in text.columns])
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read with types inferred from all rows, treating the usual missing-value tokens as NULL."""
     text = read_csv_text(spark, path)
-    nulled = text.select(*[F.when(~F.col(f"`{c}`").isin(MISSING_TOKENS), F.col(f"`{c}`")).alias(c)
-                           for c in text.columns])
-    probes = []
-    for c in nulled.columns:
-        v = F.col(f"`{c}`")
-        probes += [F.count(v).alias(f"n::{c}"),
-                   F.count(v.try_cast("bigint")).alias(f"i::{c}"),
-                   F.count(v.try_cast("double")).alias(f"d::{c}")]
-    counts = nulled.agg(*probes).first().asDict()
-    cols = []
-    for c in nulled.columns:
-        n = counts[f"n::{c}"]
-        if n and counts[f"i::{c}"] == n:
-            cols.append(F.col(f"`{c}`").try_cast("bigint").alias(c))
-        elif n and counts[f"d::{c}"] == n:
-            cols.append(F.col(f"`{c}`").try_cast("double").alias(c))
-        else:
-            cols.append(F.col(f"`{c}`"))
-    return nulled.select(*cols)
+    return with_types(text, {r["column"]: r["data_type"] for r in column_types(text).collect()})
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of text as one CSV record."""
+    def quoted(x: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))
+    # A record of one empty field is quoted, because readers skip blank lines.
+    return F.when((F.size(fields) == 1) & (fields[0] == ""), '""').otherwise(F.array_join(
+        F.transform(fields, lambda x: F.when(x.rlike('[",\\r\\n]'), quoted(x)).otherwise(x)), ","))
+
+
+def write_csv_by_header(rows: DataFrame, path: str) -> None:
+    """Write table rows of many pages as CSV, one folder per list and distinct header row.
+
+    ``rows`` has list, page_id, row_pos, headers and cells. Each file holds the
+    rows of a range of pages under their own header row, however many different
+    headers there are.
+    """
+    keys = ["list", "layout", "part"]
+    place = Window.partitionBy(*keys).orderBy("page_id", "row_pos")
+    keyed = rows.select(F.col("list").cast("int").alias("list"), F.xxhash64("headers").alias("layout"),
+                        F.floor(F.col("page_id") / PAGES_PER_FILE).alias("part"),
+                        "page_id", "row_pos", "headers", "cells")
+    header = F.when(F.row_number().over(place) == 1, F.concat(csv_line(F.col("headers")), F.lit("\n")))
+    lines = keyed.withColumn("line", F.concat(F.coalesce(header, F.lit("")), csv_line(F.col("cells"))))
+    lines.select(*keys, "line").write.mode("errorifexists").partitionBy(*keys).text(path)

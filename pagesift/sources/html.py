@@ -261,6 +261,9 @@ CARD_TYPE = pa.struct([("title", pa.string()), ("price", pa.string()),
 QUOTE_TYPE = pa.struct([("quote", pa.string()), ("author", pa.string()),
                         ("tags", pa.list_(pa.string())), ("error", pa.string())])
 
+# Session setting: number of tasks that parse pages.
+PARSE_PARTITIONS = "pagesift.parse.partitions"
+
 SPARK_TYPES = {
     "tables": "array<struct<cls:string,headers:array<string>,rows:array<array<string>>>>",
     "cards": ("array<struct<title:string,price:string,rating_class:string,"
@@ -345,18 +348,13 @@ def extract(pages: DataFrame, kinds: Iterable[str], keep: Iterable[str] = ("page
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one partition per core.
+    """Parse in as many tasks as the session setting :data:`PARSE_PARTITIONS` says.
 
-    Large inputs already arrive in many splits and pass through unchanged; a
-    small input read as a handful of splits is spread round-robin, so parsing
-    does not run in one task while the other cores wait.
+    Without the setting, pages are parsed where they are read. Set it when few
+    splits hold all pages: parsing costs far more than moving them once.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    n = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(n)) if n else df
 
 
 def ok_pages(web_pages: DataFrame) -> DataFrame:
