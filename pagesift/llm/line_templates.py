@@ -34,59 +34,86 @@ def masked_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"^\s++|(?<!\s)\s++$", ""), r"\d++", "#")
 
 
-def templates(words: Column) -> Column:
-    """Hashes of the templates that a masked line, split into words, belongs to."""
+def line_words(line: Column) -> Column:
+    return F.split(line, r"\s++")
+
+
+def line_hash(words: Column) -> Column:
+    """The template without open fields, which also names the line."""
+    return F.xxhash64(F.lit(-1), words)
+
+
+def open_templates(words: Column) -> Column:
+    """Hashes of the templates with open fields that a masked line, split into words, belongs to."""
     n = F.size(words)
     third = F.ceil((n - LEADING_WORDS) / 3).cast("int")
-    whole = F.xxhash64(F.lit(-1), words)
 
     def open_third(k: int) -> Column:
         first = F.lit(LEADING_WORDS + 1) + third * k
         return F.xxhash64(F.lit(k), n, F.slice(words, 1, first - 1),
                           F.slice(words, first + third, F.greatest(n - first - third + 1, F.lit(0))))
 
-    return F.when(n >= MIN_OPEN_WORDS, F.array(whole, open_third(0), open_third(1), open_third(2))).otherwise(
-        F.array(whole))
+    return F.when(n >= MIN_OPEN_WORDS, F.array(*map(open_third, range(3)))).otherwise(F.array().cast("array<bigint>"))
+
+
+def masked_lines(text: Column) -> Column:
+    """The distinct masked lines of a text that aren't empty."""
+    return F.filter(F.array_distinct(F.transform(F.split(text, "\n"), masked_line)), lambda line: line != "")
+
+
+def document_key(doc_id: Column, text: Column) -> Column:
+    """Finds a document's recurring lines again.
+
+    Whether a line recurs doesn't depend on the document, so documents that share a key do no harm.
+    """
+    return F.xxhash64(doc_id, text)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Distinct masked lines of each document: who has it, its hash, length and templates."""
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), masked_line))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("line")).filter("line != ''")
-    return (rows.withColumn("words", F.split("line", r"\s++"))
-            .select("doc_id", "text_hash", F.xxhash64("line").alias("line"), F.size("words").alias("n_words"),
-                    templates(F.col("words")).alias("templates")))
+    """Distinct masked lines of each document, as hashes: the document's key, the line and its open templates."""
+    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"),
+                       F.explode(masked_lines(F.col("text"))).alias("line"))
+    return (rows.withColumn("words", line_words(F.col("line")))
+            .select("key", line_hash(F.col("words")).alias("line"), open_templates(F.col("words")).alias("open")))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Per document with recurring lines: hashes of those lines, their words and the words of all lines."""
+    """Per key of documents with recurring lines: the hashes of those lines."""
     lines = written(document_lines(docs), "lines")
-    members = lines.select("doc_id", "text_hash", "line", "n_words", F.explode("templates").alias("template"))
+    members = lines.select("key", "line", F.explode(F.concat(F.array("line"), "open")).alias("template"))
     counted = members.groupBy("template").agg(F.count("*").alias("n"))
     common = written(counted.filter(F.col("n") >= min_docs), "recurring-templates")
-    total = lines.agg(F.sum(F.size("templates"))).first()[0] or 0
-    same = ["doc_id", "text_hash"]
-    found = (join_counted(members, common, "template", "n", total)
-             .groupBy(*same).agg(F.collect_set(F.struct("line", "n_words")).alias("lines")))
-    sizes = lines.groupBy(*same).agg(F.sum("n_words").alias("all_words"))
-    return (found.alias("f").join(sizes.alias("s"), F.col("f.doc_id").eqNullSafe(F.col("s.doc_id"))
-                                  & (F.col("f.text_hash") == F.col("s.text_hash")))
-            .select("f.doc_id", "f.text_hash", F.col("lines.line").alias("lines"),
-                    F.aggregate("lines.n_words", F.lit(0).cast("long"), lambda n, x: n + x).alias("recurring_words"),
-                    "all_words"))
+    total = lines.agg(F.sum(F.size("open") + 1)).first()[0] or 0
+    return (join_counted(members, common, "template", "n", total)
+            .groupBy("key").agg(F.collect_set("line").alias("lines")))
 
 
 def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
     """Each document's row in ``doc``, its new ``text`` and how many lines were dropped (``n_dropped``)."""
-    found = recurring_lines(docs, min_docs).filter(F.col("recurring_words") < F.lit(copy_share) * F.col("all_words"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(found, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
-                       & (F.xxhash64("doc.text") == F.col("text_hash")), "left")
-    all_lines = F.split("doc.text", "\n")
-    kept = F.filter(all_lines, lambda line: ~F.array_contains("lines", F.xxhash64(masked_line(line))))
-    return (joined.withColumn("kept", F.when(F.col("lines").isNotNull(), kept))
+    rows = docs.select(F.struct("*").alias("doc"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
+    joined = rows.join(recurring_lines(docs, min_docs), "key", "left")
+
+    # Every line of a text that has recurring lines, with the line's hash and number of words.
+    split = F.transform(F.split("doc.text", "\n"), lambda line: F.struct(
+        line.alias("line"), line_words(masked_line(line)).alias("words")))
+    hashed = F.transform(split, lambda x: F.struct(
+        x["line"], line_hash(x["words"]).alias("hash"),
+        F.when(x["words"] == F.array(F.lit("")), 0).otherwise(F.size(x["words"])).alias("n_words")))
+    distinct = F.array_distinct(F.transform("split", lambda x: F.struct(x["hash"], x["n_words"])))
+
+    def recurs(x: Column) -> Column:
+        return F.array_contains("lines", x["hash"])
+
+    def all_words(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["n_words"])
+
+    is_copy = all_words(F.filter("distinct", recurs)) >= F.lit(copy_share) * all_words(F.col("distinct"))
+    kept = F.transform(F.filter("split", lambda x: ~recurs(x)), lambda x: x["line"])
+    return (joined.withColumn("split", F.when(F.col("lines").isNotNull(), hashed))
+            .withColumn("distinct", distinct)
+            .withColumn("kept", F.when(~is_copy, kept))
             .select("doc", F.coalesce(F.array_join("kept", "\n"), "doc.text").alias("text"),
-                    F.coalesce(F.size(all_lines) - F.size("kept"), F.lit(0)).alias("n_dropped")))
+                    F.coalesce(F.size("split") - F.size("kept"), F.lit(0)).alias("n_dropped")))
 
 
 def deduplicated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
