@@ -69,47 +69,49 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """Distinct masked lines of each document, as hashes: the document's key, the line and its open templates."""
+def document_templates(docs: DataFrame) -> DataFrame:
+    """Per distinct masked line of a document: the document's key and the hashes of the line's templates."""
     rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"),
                        F.explode(masked_lines(F.col("text"))).alias("line"))
     return (rows.withColumn("words", line_words(F.col("line")))
-            .select("key", line_hash(F.col("words")).alias("line"), open_templates(F.col("words")).alias("open")))
+            .select("key", F.concat(F.array(line_hash(F.col("words"))), open_templates(F.col("words")))
+                    .alias("templates")))
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Per key of documents with recurring lines: the hashes of those lines."""
-    lines = written(document_lines(docs), "lines")
-    members = lines.select("key", "line", F.explode(F.concat(F.array("line"), "open")).alias("template"))
+def recurring_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """Per key of documents with recurring lines: the hashes of the recurring templates of those lines."""
+    lines = written(document_templates(docs), "line-templates")
+    members = lines.select("key", F.explode("templates").alias("template"))
     counted = members.groupBy("template").agg(F.count("*").alias("n"))
     common = written(counted.filter(F.col("n") >= min_docs), "recurring-templates")
-    total = lines.agg(F.sum(F.size("open") + 1)).first()[0] or 0
+    total = lines.agg(F.sum(F.size("templates"))).first()[0] or 0
     return (join_counted(members, common, "template", "n", total)
-            .groupBy("key").agg(F.collect_set("line").alias("lines")))
+            .groupBy("key").agg(F.collect_set("template").alias("recurring")))
 
 
 def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
     """Each document's row in ``doc``, its new ``text`` and how many lines were dropped (``n_dropped``)."""
     rows = docs.select(F.struct("*").alias("doc"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
-    joined = rows.join(recurring_lines(docs, min_docs), "key", "left")
+    joined = rows.join(recurring_templates(docs, min_docs), "key", "left")
+
+    def recurs(words: Column) -> Column:
+        return (F.array_contains("recurring", line_hash(words))
+                | F.exists(open_templates(words), lambda template: F.array_contains("recurring", template)))
 
     # Every line of a text that has recurring lines, with the line's hash and number of words.
     split = F.transform(F.split("doc.text", "\n"), lambda line: F.struct(
         line.alias("line"), line_words(masked_line(line)).alias("words")))
-    hashed = F.transform(split, lambda x: F.struct(
-        x["line"], line_hash(x["words"]).alias("hash"),
+    judged = F.transform(split, lambda x: F.struct(
+        x["line"], line_hash(x["words"]).alias("hash"), recurs(x["words"]).alias("recurs"),
         F.when(x["words"] == F.array(F.lit("")), 0).otherwise(F.size(x["words"])).alias("n_words")))
-    distinct = F.array_distinct(F.transform("split", lambda x: F.struct(x["hash"], x["n_words"])))
-
-    def recurs(x: Column) -> Column:
-        return F.array_contains("lines", x["hash"])
+    distinct = F.array_distinct(F.transform("split", lambda x: F.struct(x["hash"], x["recurs"], x["n_words"])))
 
     def all_words(lines: Column) -> Column:
         return F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["n_words"])
 
-    is_copy = all_words(F.filter("distinct", recurs)) >= F.lit(copy_share) * all_words(F.col("distinct"))
-    kept = F.transform(F.filter("split", lambda x: ~recurs(x)), lambda x: x["line"])
-    return (joined.withColumn("split", F.when(F.col("lines").isNotNull(), hashed))
+    is_copy = all_words(F.filter("distinct", lambda x: x["recurs"])) >= F.lit(copy_share) * all_words(F.col("distinct"))
+    kept = F.transform(F.filter("split", lambda x: ~x["recurs"]), lambda x: x["line"])
+    return (joined.withColumn("split", F.when(F.col("recurring").isNotNull(), judged))
             .withColumn("distinct", distinct)
             .withColumn("kept", F.when(~is_copy, kept))
             .select("doc", F.coalesce(F.array_join("kept", "\n"), "doc.text").alias("text"),
