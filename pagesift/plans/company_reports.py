@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagesift.operators.columns import filter_equals
+
 YEARS = (2023, 2024)
 TOP = 10
 
@@ -64,7 +66,7 @@ def headquarters_summary(companies: DataFrame, facts: DataFrame) -> DataFrame:
 
 def top_by_revenue(companies: DataFrame, facts: DataFrame) -> DataFrame:
     """The largest companies of the latest year."""
-    latest = facts.filter(F.col("year") == max(YEARS)).select("company_id", "revenue", "profit")
+    latest = filter_equals(facts, "year", max(YEARS)).select("company_id", "revenue", "profit")
     return (latest.join(companies, "company_id").select("name", "revenue", "profit", "industry")
             .orderBy(F.desc_nulls_last("revenue"), "name").limit(TOP))
 

@@ -139,15 +139,16 @@ def tag_counts(quotes: DataFrame) -> DataFrame:
 
 
 def by_author(quotes: DataFrame) -> DataFrame:
-    with_tags = quotes.where(F.col("author").isNotNull()).select(
-        "author", "quote", "url", "page_id", "quote_pos",
-        F.explode_outer(F.array_distinct("tags")).alias("tag"))
-    per_block = with_tags.groupBy("author").agg(
+    """Quotes, tags and pages of every author. Blocks are counted before their tags multiply the rows."""
+    blocks = quotes.where(F.col("author").isNotNull())
+    counts = blocks.groupBy("author").agg(
         F.count_distinct("page_id", "quote_pos").alias("n_quotes"),
         F.count_distinct("quote").alias("n_distinct_quotes"),
-        F.count_distinct("tag").alias("n_tags"),
         F.count_distinct("url").alias("n_pages"))
-    return per_block
+    tags = (blocks.select("author", F.explode("tags").alias("tag"))
+            .groupBy("author").agg(F.count_distinct("tag").alias("n_tags")))
+    return counts.join(tags, "author", "left").select(
+        "author", "n_quotes", "n_distinct_quotes", F.coalesce("n_tags", F.lit(0)).alias("n_tags"), "n_pages")
 
 
 def coverage_by_host(web_pages: DataFrame, reached: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import empty_to_null, join_stripped, remove_token, strip_text
 from pagesift.functions.urls import url_host
+from pagesift.operators.columns import rename_columns
 from pagesift.plans import companies as co
 from pagesift.sources import html as hx
 
@@ -136,7 +137,7 @@ def cells_by_label(ranking_rows: DataFrame, labels: dict[str, str]) -> DataFrame
 def clean_extracted_2024(tables: DataFrame) -> DataFrame:
     """2024 table rows straight from pages to cleaned, typed rows (no CSV between)."""
     records = table_rows(table_by_class(tables, RANKING_CLASS_2024)).where(F.col("error").isNull())
-    raw = cells_by_label(records.withColumnRenamed("seq", "row_pos"), co.HEADERS_2024)
+    raw = cells_by_label(rename_columns(records, {"seq": "row_pos"}), co.HEADERS_2024)
     cleaned = co.clean_2024(raw.withColumn("row_seq", F.col("row_pos")), keep=["page_id"])
     return cleaned.select("page_id", F.col("row_seq").cast("int").alias("seq"),
                           *[c for c in co.CLEAN_2024_COLUMNS if c != "row_seq"])

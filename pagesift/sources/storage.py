@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class _Fs:
@@ -139,7 +140,7 @@ class VersionedStore:
         return not any(n.startswith(("chunk-", "base-"))
                        for n in self._fs.list_names(f"{self.root}/{table}"))
 
-    def _live_chunks(self, table: str) -> list[tuple[int, str]]:
+    def _live_chunks(self, table: str) -> list[str]:
         """Committed chunk folders from the newest committed base on, oldest first."""
         committed = {f"{v:08d}-{t}" for v, t in self._commits()}
         found = []
@@ -150,7 +151,7 @@ class VersionedStore:
         found.sort()
         bases = [i for i, (_, kind, _) in enumerate(found) if kind == "base"]
         start = bases[-1] if bases else 0
-        return [(version, name) for version, _, name in found[start:]]
+        return [name for _, _, name in found[start:]]
 
     def read_chunks(self, table: str) -> DataFrame:
         """The live chunks of an append-only log, with their version as ``_v``.
@@ -158,19 +159,13 @@ class VersionedStore:
         Live chunks are the newest base written by :meth:`compact` and every
         chunk committed after it.
         """
-        from pyspark.sql import functions as F
-
-        frames = []
-        for version, name in self._live_chunks(table):
-            frames.append(self.spark.read.schema(self.schemas[table])
-                          .parquet(f"{self.root}/{table}/{name}")
-                          .withColumn("_v", F.lit(version)))
-        if not frames:
+        names = self._live_chunks(table)
+        if not names:
             return self.spark.createDataFrame([], f"{self.schemas[table]}, _v int")
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        version = F.regexp_extract("_metadata.file_path", r".*/(?:chunk|base)-v=(\d+)-", 1)
+        return (self.spark.read.schema(self.schemas[table])
+                .parquet(*[f"{self.root}/{table}/{name}" for name in names])
+                .withColumn("_v", version.cast("int")))
 
     def compact(self, table: str, rows: DataFrame) -> int:
         """Fold an append-only log into one base chunk holding ``rows``.
@@ -193,8 +188,6 @@ class VersionedStore:
 
     def read_latest(self, table: str, keys: list[str]) -> DataFrame:
         """The newest row per key of an append-only log of updates."""
-        from pyspark.sql import functions as F
-
         log = self.read_chunks(table)
         values = [c for c in log.columns if c not in keys and c != "_v"]
         return (log.groupBy(*keys)

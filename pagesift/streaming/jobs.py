@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.functions.urls import url_host
 from pagesift.operators.dedup import drop_copies
-from pagesift.operators.keys import ordered_ids
+from pagesift.operators.keys import ordered_positions
 from pagesift.plans import books as bk
 from pagesift.plans import companies as co
 from pagesift.plans import pages as pg
@@ -166,9 +166,11 @@ def patient_load_stream(lines: DataFrame, store_dir: str, checkpoint: str) -> St
                             F.least("first_bad_line", "bad").alias("first_bad_line")))
         verdicts = verdicts.checkpoint(eager=True)
         rejected = verdicts.where(F.col("first_bad_line").isNotNull()).select("source_file")
-        start = store.read_chunks("diabetes_data").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        # Ids are dense within a batch, so no earlier id exceeds the number of earlier lines.
+        start = old.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
         new_rows = pt.cast_lines(batch.join(rejected, "source_file", "left_anti"))
-        new_rows = ordered_ids(new_rows, pt.KEYS, start=start, id_col="id").select(*columns)
+        new_rows = (ordered_positions(new_rows, pt.KEYS)
+                    .withColumn("id", F.col("pos") + F.lit(start)).select(*columns))
         store.commit({"verdicts": verdicts}, tag=tag, appends={"diabetes_data": new_rows})
 
     return (lines.writeStream.foreachBatch(merge)

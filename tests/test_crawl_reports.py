@@ -76,6 +76,22 @@ def test_quote_reports_match(spark, sf_mid, corpus):
     assert got == {(t, n, len(authors[t])) for t, n in counts.items()}
     top = [tuple(r) for r in page_jobs.approx_top_quote_tags(spark, sf_mid).collect()]
     assert top == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    by_author = collections.defaultdict(list)
+    for url, q in blocks:
+        if q["author"] is not None:
+            by_author[q["author"]].append((url, q["quote"], q["tags"]))
+    expected = {(a, len(b), len({q for _, q, _ in b if q is not None}), len({t for *_, tags in b for t in tags}),
+                 len({u for u, *_ in b})) for a, b in by_author.items()}
+    assert {tuple(r) for r in page_jobs.quotes_by_author(spark, sf_mid).collect()} == expected
+
+
+def test_crawled_quotes_match_walk(spark, sf_mid, corpus):
+    _, seeds, stored = corpus
+    reached, _ = _walk(stored, seeds[seeds.kind == "quotes"])
+    expected = sorted((u, k, str(q["quote"]), str(q["author"]), ", ".join(q["tags"])) for u in {r[1] for r in reached}
+                      for k, q in enumerate(extract_page(stored.loc[u, "html"], u, ["quotes"])["quotes"], 1))
+    got = page_jobs.crawl_quotes(spark, sf_mid).select("url", "quote_pos", "quote", "author", "tags").collect()
+    assert sorted((r[0], r[1], str(r[2]), str(r[3]), r[4]) for r in got) == expected
 
 
 def test_coverage_matches(spark, sf_mid, corpus):

@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from pagesift.plans import company_jobs
 from pagesift.plans import pages as pg
 from pagesift.session import read_table, work_dir
 from pagesift.streaming import jobs as st
+from pagesift.streaming import stream_jobs
 
 
 def _arrive(df, folder, name):
@@ -71,6 +73,14 @@ def test_patient_stream_rejects_file_on_late_bad_line(spark):
     assert verdicts["a.csv"]["rows_loaded"] == 2 and verdicts["b.csv"]["first_bad_line"] == 3
     table = st.loaded_patients(spark, f"{out}/store").collect()
     assert sorted(r["source_file"] for r in table) == ["a.csv", "a.csv"]
+    assert len({r["id"] for r in table}) == 2 and max(r["id"] for r in table) <= 4
+
+
+def test_ranking_stream_equals_batch_load(spark, sf_small):
+    streamed = stream_jobs.stream_ranking_upserts(spark, sf_small).drop("company_id", "financial_id")
+    loaded = company_jobs.load_company_warehouse(spark, sf_small).select(*streamed.columns)
+    assert streamed.count() == loaded.count() > 0
+    assert streamed.exceptAll(loaded).isEmpty()
 
 
 def test_compaction_keeps_content(spark, sf_small):
