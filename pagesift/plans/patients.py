@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.lookup import bucketize
 from pagesift.operators import validate as v
-from pagesift.operators.keys import ordered_ids
 from pagesift.sources.storage import VersionedStore
 
 KEYS = ["source_file", "line_no"]
@@ -110,10 +109,10 @@ def write_loaded(spark: SparkSession, records: DataFrame, table_dir: str) -> Dat
     Verdicts for every file are computed in full before anything is written.
     The next table version holds the current rows of files not accepted now
     plus the typed lines of the accepted files (so an accepted file replaces
-    its earlier rows and a rejected file changes nothing), partitioned by
-    source file; it becomes current only once completely written. Each newly
-    loaded row gets an id above every id in use. Returns the per-file
-    verdicts; fails when the table would be empty.
+    its earlier rows and a rejected file changes nothing); it becomes current
+    only once completely written. Each newly loaded row gets an id above every
+    id in use; ids don't follow the lines' order, so no line is sorted. Returns
+    the per-file verdicts; fails when the table would be empty.
     """
     require_columns(records)
     verdicts = file_verdicts(records).checkpoint(eager=True)
@@ -121,8 +120,8 @@ def write_loaded(spark: SparkSession, records: DataFrame, table_dir: str) -> Dat
     store = VersionedStore(spark, table_dir, {"diabetes_data": TABLE_SCHEMA})
     current = store.read("diabetes_data")
     start = current.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    typed = ordered_ids(cast_lines(records.join(accepted, "source_file", "left_semi")),
-                        KEYS, start=start, id_col="id")
+    typed = (cast_lines(records.join(accepted, "source_file", "left_semi"))
+             .withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()))
     kept = current.join(accepted, "source_file", "left_anti")
     # Accepted files have at least one line, so the new table is empty exactly
     # when no file is accepted now and no earlier row is kept.
