@@ -6,6 +6,12 @@ maximisation over the counts of all vote patterns in the corpus. The patterns' p
 probabilities then serve as labels for a linear scorer on hashed word shapes, which also
 judges documents on which the rules are silent or at odds.
 
+Abuse can stand in well-formed prose, so it is judged apart, by the words themselves: lists of
+abusive terms label the documents in which such terms are frequent as toxic and those without any
+as clean, and a second scorer, on hashed words, learns from that which words make a text toxic. It
+judges all documents that the lists don't call toxic. A document's score is the probability that it
+is well formed and not toxic.
+
 A word's shape is its letters in runs of upper and lower case, its digits and its other
 signs ("Don't" is "Aa'a"); a word that repeats the one before becomes "=". Null and empty
 texts have no shapes, get no votes and are poor: their score is 0. Rows that repeat are
@@ -23,12 +29,16 @@ from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from pagesift.llm.abusive_terms import INSULTS, SLIGHTS, all_terms
 from pagesift.llm.tables import written
 from pagesift.session import read_table
 
 #: Documents, chosen by hash over the whole corpus, on which the scorer is fitted at most.
 TRAINING_DOCS = 20_000
 HASHED_FEATURES = 1 << 12
+HASHED_WORDS = 1 << 18
+#: Share of abusive terms among a document's words from which it is toxic.
+TOXIC_SHARE = 0.005
 EM_ROUNDS = 50
 GOOD_SCORE = 0.5
 
@@ -95,6 +105,39 @@ def label_model(patterns: list[tuple[int, int]]) -> dict[int, float]:
     return good
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without digits and signs."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}]++"), lambda word: word != "")
+
+
+def toxic_vote(words: Column) -> Column:
+    """1 for toxic, 0 for clean, null for no opinion.
+
+    A slight alone may be meant literally; it takes an insult or two different slights.
+    """
+    insults, slights = all_terms(INSULTS), all_terms(SLIGHTS)
+    found = F.filter(words, lambda word: word.isin(insults + slights))
+    aimed = F.exists(found, lambda word: word.isin(insults)) | (F.size(F.array_distinct(found)) > 1)
+    return F.when(F.size(found) == 0, 0.0).when(aimed & (F.size(found) >= TOXIC_SHARE * F.size(words)), 1.0)
+
+
+def train_toxic(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> PipelineModel | None:
+    """Fit the scorer of toxic words; None unless the lists of terms find toxic and clean documents."""
+    share_drawn = min(1.0, training_docs / max(1, docs.count()))
+    drawn = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share_drawn * (1 << 30))
+    rows = drawn.select(plain_words(F.col("text")).alias("words")).withColumn("label", toxic_vote(F.col("words")))
+    hashed = PipelineModel([
+        HashingTF(inputCol="words", outputCol="toxic_counts", numFeatures=HASHED_WORDS),
+        Normalizer(p=1.0, inputCol="toxic_counts", outputCol="toxic_features")])
+    known = written(hashed.transform(rows.filter("label is not null")).select("toxic_features", "label"), "toxic-labels")
+    if known.select("label").distinct().count() < 2:
+        return None
+    scorer = LogisticRegression(featuresCol="toxic_features", regParam=1e-2, maxIter=30,
+                                probabilityCol="toxic_probability", rawPredictionCol="toxic_raw",
+                                predictionCol="toxic_prediction")
+    return PipelineModel([*hashed.stages, scorer.fit(known)])
+
+
 def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> PipelineModel | None:
     """Fit the scorer to a corpus; None if no document has words."""
     # Shapes are written before the rules read them, so that each text is searched once, not per rule.
@@ -128,9 +171,15 @@ def scored(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"))
     if model is None:
         return rows.withColumn("score", F.lit(0.0))
-    judged = model.transform(rows.withColumn("shapes", word_shapes(F.col("doc.text"))))
-    return judged.select("doc", F.when(F.col("shapes").isNull(), 0.0).otherwise(
-        vector_to_array("quality_probability")[1]).alias("score"))
+    judged = model.transform(rows.withColumn("shapes", word_shapes(F.col("doc.text")))).select(
+        "doc", F.when(F.col("shapes").isNull(), 0.0).otherwise(vector_to_array("quality_probability")[1]).alias("formed"))
+    judged = judged.withColumn("words", F.coalesce(plain_words(F.col("doc.text")), F.array().cast("array<string>")))
+    toxic_model = train_toxic(docs, training_docs)
+    learned = F.lit(0.0)
+    if toxic_model is not None:
+        judged, learned = toxic_model.transform(judged), vector_to_array("toxic_probability")[1]
+    toxic = F.when(toxic_vote(F.col("words")) == 1, 1.0).otherwise(learned)
+    return judged.select("doc", (F.col("formed") * (1 - toxic)).alias("score"))
 
 
 def quality_scores(docs: DataFrame) -> DataFrame:

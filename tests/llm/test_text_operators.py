@@ -115,6 +115,17 @@ def test_quality_classifier_needs_no_labels(spark, docs):
     assert kept == {k for k, _, _ in good}
 
 
+def test_toxic_prose_is_not_good(spark, docs):
+    # The insults are made up for the test.
+    clean = [(k, f"{prose(k, 30).capitalize()}. {prose(k + 900, 30).capitalize()}.", "a") for k in range(80)]
+    clean += [(100, f"The clown came to the circus. {prose(100, 40).capitalize()}.", "a")]
+    toxic = [(1000 + k, t.replace(" ", f" {a} ", 1) + f" You {b}.", "a") for k, ((_, t, _), (a, b)) in enumerate(zip(
+        clean, [("idiot", "moron"), ("Vollidiot", "Trottel"), ("connard", "salaud"), ("gilipollas", "pendejo")] * 5))]
+    poor = [(2000 + k, " ".join(w.upper() + "!!" for w in prose(k, 50).split()), "a") for k in range(20)]
+    kept = {r["doc_id"] for r in quality.good_documents(docs(clean + toxic + poor)).collect()}
+    assert kept == {k for k, _, _ in clean}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs([])
     items = none.select(F.col("doc_id").alias("item_id"), "text")
