@@ -3,12 +3,13 @@
 A line's path in the tree is its number of words, its leading words, and the rest of
 its words with some of them left open. Digits count as a field that varies anywhere.
 Longer lines also belong to three templates that each leave a third of the words after
-the leading ones open, so "Posted by <name> on <day>" is one template for all names.
-A template recurs if lines of ``min_docs`` documents or more belong to it.
+the leading ones open. A template recurs if lines of ``min_docs`` documents or more belong
+to it.
 
-A document that consists almost wholly of recurring lines is a copy of other documents,
-not a page with boilerplate. It keeps its lines; whether it stays is up to document
-deduplication. All other documents lose their recurring lines.
+Copies of a document share its lines too, but aren't pages with boilerplate. A document is
+a copy if one other document shares most of both texts, by how their lines begin, so that
+edits further on do no harm. It keeps its lines; whether it stays is up to document
+deduplication. All other documents lose their recurring lines, however short they are.
 
 A line counts once per document, empty lines are kept and count for nothing, and null
 or empty texts stay as they are. Rows that repeat are documents of their own.
@@ -22,11 +23,14 @@ from pagesift.llm.tables import join_counted, written
 from pagesift.session import read_table
 
 MIN_DOCS = 3
-#: Share of a document's words in recurring lines from which the document is a copy.
-COPY_SHARE = 0.8
+#: Share of the words of both documents in lines that begin alike, from which one is a copy of the other.
+COPY_SHARE = 0.5
+START_WORDS = 5
 LEADING_WORDS = 2
-#: From this length on, a line can match templates with open fields.
-MIN_OPEN_WORDS = 9
+#: From this length on, a line is a passage, and its templates leave a third of it open.
+PASSAGE_WORDS = 9
+#: Kinds of templates, kept in the last two bits of their hashes.
+LINE, TEXT, START = range(3)
 
 
 def masked_line(line: Column) -> Column:
@@ -38,22 +42,22 @@ def line_words(line: Column) -> Column:
     return F.split(line, r"\s++")
 
 
-def line_hash(words: Column) -> Column:
-    """The template without open fields, which also names the line."""
-    return F.xxhash64(F.lit(-1), words)
+def template_hash(kind: int, *parts: Column) -> Column:
+    return F.xxhash64(F.lit(kind), *parts).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(kind))
 
 
-def open_templates(words: Column) -> Column:
-    """Hashes of the templates with open fields that a masked line, split into words, belongs to."""
+def line_templates(words: Column) -> Column:
+    """Hashes of the templates that a masked line, split into words, belongs to."""
     n = F.size(words)
     third = F.ceil((n - LEADING_WORDS) / 3).cast("int")
 
-    def open_third(k: int) -> Column:
-        first = F.lit(LEADING_WORDS + 1) + third * k
-        return F.xxhash64(F.lit(k), n, F.slice(words, 1, first - 1),
-                          F.slice(words, first + third, F.greatest(n - first - third + 1, F.lit(0))))
+    def without(kind: int, first: Column, length: Column) -> Column:
+        return template_hash(kind, first, n, F.slice(words, 1, first - 1),
+                             F.slice(words, first + length, F.greatest(n - first - length + 1, F.lit(0))))
 
-    return F.when(n >= MIN_OPEN_WORDS, F.array(*map(open_third, range(3)))).otherwise(F.array().cast("array<bigint>"))
+    thirds = [without(LINE, F.lit(LEADING_WORDS + 1) + third * k, third) for k in range(3)]
+    return (F.when(n >= PASSAGE_WORDS, F.array(template_hash(LINE, words), *thirds))
+            .otherwise(F.array(template_hash(LINE, words))))
 
 
 def masked_lines(text: Column) -> Column:
@@ -70,52 +74,58 @@ def document_key(doc_id: Column, text: Column) -> Column:
 
 
 def document_templates(docs: DataFrame) -> DataFrame:
-    """Per distinct masked line of a document: the document's key and the hashes of the line's templates."""
-    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"),
-                       F.explode(masked_lines(F.col("text"))).alias("line"))
-    return (rows.withColumn("words", line_words(F.col("line")))
-            .select("key", F.concat(F.array(line_hash(F.col("words"))), open_templates(F.col("words")))
-                    .alias("templates")))
+    """What each document can share with others, once per document.
 
-
-def recurring_templates(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Per key of documents with recurring lines: the hashes of the recurring templates of those lines."""
-    lines = written(document_templates(docs), "line-templates")
-    members = lines.select("key", F.explode("templates").alias("template"))
-    counted = members.groupBy("template").agg(F.count("*").alias("n"))
-    common = written(counted.filter(F.col("n") >= min_docs), "recurring-templates")
-    total = lines.agg(F.sum(F.size("templates"))).first()[0] or 0
-    return (join_counted(members, common, "template", "n", total)
-            .groupBy("key").agg(F.collect_set("template").alias("recurring")))
+    Rows have the document's ``key`` and number of words (``total``), a ``template``, and in ``words``
+    how many words speak for a copy if another document has it too: those of a line for the line's
+    start, all for the whole text, and none for templates of lines.
+    """
+    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), F.xxhash64("text").alias("text_hash"),
+                       F.transform(masked_lines(F.col("text")), line_words).alias("lines"))
+    rows = rows.filter(F.size("lines") > 0).withColumn(
+        "total", F.aggregate("lines", F.lit(0), lambda n, words: n + F.size(words)))
+
+    def member(template: Column, words: Column) -> Column:
+        return F.struct(template.alias("template"), words.cast("int").alias("words"))
+
+    templates = F.flatten(F.transform("lines", line_templates))
+    members = F.concat(
+        F.transform(templates, lambda template: member(template, F.lit(0))),
+        F.transform("lines", lambda words: member(template_hash(START, F.slice(words, 1, START_WORDS)), F.size(words))),
+        F.array(member(template_hash(TEXT, F.col("text_hash")), F.col("total"))))
+    return rows.select("key", "total", F.explode(members).alias("member")).select("key", "total", "member.*")
+
+
+def shared_templates(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
+    """Per key of documents with recurring lines that aren't copies: the hashes of the recurring templates."""
+    members = written(document_templates(docs), "line-templates")
+    # If two lines of a document have the same first or last document, that document has both lines.
+    document = F.struct("key", "total")
+    counted = members.groupBy("template").agg(F.count("*").alias("n"), F.min(document).alias("first"),
+                                              F.max(document).alias("last"))
+    kind = F.col("template").bitwiseAND(F.lit(3))
+    recurs = (F.when(kind == START, F.col("first.key") != F.col("last.key"))
+              .otherwise(F.col("n") >= F.when(kind == TEXT, 2).otherwise(min_docs)))
+    common = written(counted.filter(recurs), "recurring-templates")
+    found = written(join_counted(members, common, "template", "n", members.count()), "shared-templates")
+    others = F.when(kind == START, F.filter(F.array("first", "last"), lambda other: other["key"] != F.col("key"))
+                    ).otherwise(F.array(document))
+    copies = (found.filter("words > 0").select("key", "total", "words", F.explode(others).alias("other"))
+              .groupBy("key", "total", "other").agg(F.sum("words").alias("shared"))
+              .filter(F.col("shared") >= copy_share * F.greatest("total", "other.total")).select("key").distinct())
+    return (found.filter("words = 0").groupBy("key").agg(F.collect_set("template").alias("recurring"))
+            .join(copies, "key", "left_anti"))
 
 
 def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
     """Each document's row in ``doc``, its new ``text`` and how many lines were dropped (``n_dropped``)."""
     rows = docs.select(F.struct("*").alias("doc"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
-    joined = rows.join(recurring_templates(docs, min_docs), "key", "left")
-
-    def recurs(words: Column) -> Column:
-        return (F.array_contains("recurring", line_hash(words))
-                | F.exists(open_templates(words), lambda template: F.array_contains("recurring", template)))
-
-    # Every line of a text that has recurring lines, with the line's hash and number of words.
-    split = F.transform(F.split("doc.text", "\n"), lambda line: F.struct(
-        line.alias("line"), line_words(masked_line(line)).alias("words")))
-    judged = F.transform(split, lambda x: F.struct(
-        x["line"], line_hash(x["words"]).alias("hash"), recurs(x["words"]).alias("recurs"),
-        F.when(x["words"] == F.array(F.lit("")), 0).otherwise(F.size(x["words"])).alias("n_words")))
-    distinct = F.array_distinct(F.transform("split", lambda x: F.struct(x["hash"], x["recurs"], x["n_words"])))
-
-    def all_words(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0).cast("long"), lambda n, x: n + x["n_words"])
-
-    is_copy = all_words(F.filter("distinct", lambda x: x["recurs"])) >= F.lit(copy_share) * all_words(F.col("distinct"))
-    kept = F.transform(F.filter("split", lambda x: ~x["recurs"]), lambda x: x["line"])
-    return (joined.withColumn("split", F.when(F.col("recurring").isNotNull(), judged))
-            .withColumn("distinct", distinct)
-            .withColumn("kept", F.when(~is_copy, kept))
+    joined = rows.join(shared_templates(docs, min_docs, copy_share), "key", "left")
+    lines = F.split("doc.text", "\n")
+    kept = F.filter(lines, lambda line: ~F.arrays_overlap("recurring", line_templates(line_words(masked_line(line)))))
+    return (joined.withColumn("kept", F.when(F.col("recurring").isNotNull(), kept))
             .select("doc", F.coalesce(F.array_join("kept", "\n"), "doc.text").alias("text"),
-                    F.coalesce(F.size("split") - F.size("kept"), F.lit(0)).alias("n_dropped")))
+                    F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("n_dropped")))
 
 
 def deduplicated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:

@@ -84,6 +84,17 @@ def test_recurring_lines_go_and_copies_stay(spark, docs):
     assert len(got) == len(rows + copies + ODD_ROWS)
 
 
+def test_edited_copies_stay_and_short_pages_lose_shared_passages(spark, docs):
+    passages = [prose(300 + k, 12) for k in range(3)]
+    pages = [(k, f"{passages[k]}\n{passages[(k + 1) % 3]}\nown {prose(k, 2)}", "a") for k in range(3)]
+    text = [prose(400 + k, 30) for k in range(10)]
+    edited = [(100 + k, "\n".join(f"{line} {prose(k, 1)}" if n % 3 == k else line for n, line in enumerate(text)), "b")
+              for k in range(3)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.deduplicated_lines(docs(pages + edited + edited[:1])).collect()}
+    assert all(got[k] == t for k, t, _ in edited)
+    assert all(got[k] == t.split("\n")[-1] for k, t, _ in pages)
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(k, prose(k, 20 + k % 7), source) for k, source in enumerate(["a"] * 300 + ["b"] * 40 + ["c"] * 200 + [None] * 60)]
     table = docs(rows + ODD_ROWS)
