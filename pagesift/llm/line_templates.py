@@ -88,7 +88,7 @@ def document_templates(docs: DataFrame) -> DataFrame:
     def member(template: Column, words: Column) -> Column:
         return F.struct(template.alias("template"), words.cast("int").alias("words"))
 
-    templates = F.flatten(F.transform("lines", line_templates))
+    templates = F.array_distinct(F.flatten(F.transform("lines", line_templates)))
     members = F.concat(
         F.transform(templates, lambda template: member(template, F.lit(0))),
         F.transform("lines", lambda words: member(template_hash(START, F.slice(words, 1, START_WORDS)), F.size(words))),

@@ -95,6 +95,14 @@ def test_edited_copies_stay_and_short_pages_lose_shared_passages(spark, docs):
     assert all(got[k] == t.split("\n")[-1] for k, t, _ in pages)
 
 
+def test_similar_lines_of_one_document_stay(spark, docs):
+    topics = "sport politics weather".split()
+    text = "\n".join(f"Write to the editor of the paper about {topic}" for topic in topics)
+    assert line_templates.deduplicated_lines(docs([(1, text, "a"), (2, prose(1, 20), "a")])).filter("n_dropped > 0").isEmpty()
+    # The same row three times is three documents, each a copy.
+    assert line_templates.deduplicated_lines(docs([(1, text, "a")] * 3)).filter("n_dropped = 0").count() == 3
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(k, prose(k, 20 + k % 7), source) for k, source in enumerate(["a"] * 300 + ["b"] * 40 + ["c"] * 200 + [None] * 60)]
     table = docs(rows + ODD_ROWS)
