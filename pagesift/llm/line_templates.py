@@ -3,8 +3,10 @@
 A line's path in the tree is its number of words, its leading words, and the rest of
 its words with some of them left open. Digits count as a field that varies anywhere.
 Longer lines also belong to three templates that each leave a third of the words after
-the leading ones open. A template recurs if lines of ``min_docs`` documents or more belong
-to it.
+the leading ones open, and shorter ones to templates that leave a single word open, so
+"Posted by <name> on Monday" is one template for all names. A template recurs if enough
+documents have a line of it: two for a long passage without open fields, more for short
+lines, and most for short lines with an open word, which differ by chance more often.
 
 Copies of a document share its lines too, but aren't pages with boilerplate. A document is
 a copy if one other document shares most of both texts, by how their lines begin, so that
@@ -23,14 +25,19 @@ from pagesift.llm.tables import join_counted, written
 from pagesift.session import read_table
 
 MIN_DOCS = 3
+#: Documents that make a long line recur, and a short line with an open word.
+PASSAGE_DOCS = 2
+OPEN_WORD_DOCS = 10
 #: Share of the words of both documents in lines that begin alike, from which one is a copy of the other.
 COPY_SHARE = 0.5
 START_WORDS = 5
 LEADING_WORDS = 2
 #: From this length on, a line is a passage, and its templates leave a third of it open.
 PASSAGE_WORDS = 9
+#: From this length on, a shorter line has templates with an open word.
+MIN_OPEN_WORDS = 5
 #: Kinds of templates, kept in the last two bits of their hashes.
-LINE, TEXT, START = range(3)
+PASSAGE, LINE, OPEN_WORD, START = range(4)
 
 
 def masked_line(line: Column) -> Column:
@@ -56,7 +63,10 @@ def line_templates(words: Column) -> Column:
                              F.slice(words, first + length, F.greatest(n - first - length + 1, F.lit(0))))
 
     thirds = [without(LINE, F.lit(LEADING_WORDS + 1) + third * k, third) for k in range(3)]
-    return (F.when(n >= PASSAGE_WORDS, F.array(template_hash(LINE, words), *thirds))
+    single = F.transform(F.sequence(F.lit(LEADING_WORDS + 1), F.greatest(n, F.lit(LEADING_WORDS + 1))),
+                         lambda k: without(OPEN_WORD, k, F.lit(1)))
+    return (F.when(n >= PASSAGE_WORDS, F.array(template_hash(PASSAGE, words), *thirds))
+            .when(n >= MIN_OPEN_WORDS, F.concat(F.array(template_hash(LINE, words)), single))
             .otherwise(F.array(template_hash(LINE, words))))
 
 
@@ -92,7 +102,7 @@ def document_templates(docs: DataFrame) -> DataFrame:
     members = F.concat(
         F.transform(templates, lambda template: member(template, F.lit(0))),
         F.transform("lines", lambda words: member(template_hash(START, F.slice(words, 1, START_WORDS)), F.size(words))),
-        F.array(member(template_hash(TEXT, F.col("text_hash")), F.col("total"))))
+        F.array(member(template_hash(PASSAGE, F.col("text_hash")), F.col("total"))))
     return rows.select("key", "total", F.explode(members).alias("member")).select("key", "total", "member.*")
 
 
@@ -105,7 +115,8 @@ def shared_templates(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: floa
                                               F.max(document).alias("last"))
     kind = F.col("template").bitwiseAND(F.lit(3))
     recurs = (F.when(kind == START, F.col("first.key") != F.col("last.key"))
-              .otherwise(F.col("n") >= F.when(kind == TEXT, 2).otherwise(min_docs)))
+              .otherwise(F.col("n") >= F.when(kind == PASSAGE, PASSAGE_DOCS).when(kind == LINE, min_docs)
+                         .otherwise(OPEN_WORD_DOCS)))
     common = written(counted.filter(recurs), "recurring-templates")
     found = written(join_counted(members, common, "template", "n", members.count()), "shared-templates")
     others = F.when(kind == START, F.filter(F.array("first", "last"), lambda other: other["key"] != F.col("key"))

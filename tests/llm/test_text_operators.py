@@ -103,6 +103,14 @@ def test_similar_lines_of_one_document_stay(spark, docs):
     assert line_templates.deduplicated_lines(docs([(1, text, "a")] * 3)).filter("n_dropped = 0").count() == 3
 
 
+def test_short_lines_with_a_name_and_passages_of_two_documents_go(spark, docs):
+    passage = prose(600, 15)
+    rows = [(k, f"{prose(k, 40)}\nPosted by {prose(k + 700, 1)} on Monday", "a") for k in range(12)]
+    rows += [(100 + k, f"{prose(100 + k, 40)}\n{passage}", "a") for k in range(2)]
+    got = line_templates.deduplicated_lines(docs(rows)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {k: t.split("\n")[0] for k, t, _ in rows}
+
+
 def test_mix_reaches_its_targets(spark, docs):
     rows = [(k, prose(k, 20 + k % 7), source) for k, source in enumerate(["a"] * 300 + ["b"] * 40 + ["c"] * 200 + [None] * 60)]
     table = docs(rows + ODD_ROWS)
