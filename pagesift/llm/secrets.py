@@ -1,6 +1,6 @@
 """Find secrets in text and tell them from look-alikes with a random forest.
 
-Patterns propose candidates: values assigned to names, and long strings without spaces. A
+Patterns propose candidates: credentials in URLs, values assigned to names, and long strings without spaces. A
 random forest then decides by a candidate's length, how its characters follow each other, how
 much of it dictionary words cover, and what the path and the words around it say. It learns from
 labelled findings, so checksums, identifiers and placeholders that a pattern can't exclude are
@@ -22,8 +22,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-#: A value after a name and "=" or ":", or any long run of characters that keys are made of.
-CANDIDATE = re.compile(r"""(?<![\w/+.-])(?:[A-Za-z_][\w-]{0,60}["']?\s{0,3}[:=]\s{0,3}["']?([\w/+.~!@$%^&*-]{8,}={0,2})|([\w/+-]{20,}={0,2}))""")
+#: What stands before "@" in a URL, without the user if there's a password; a value after a name, which may have dots,
+#: and "=" or ":"; or any long run of characters that keys are made of.
+CANDIDATE = re.compile(r"""://(?:[^\s/:@"']*+:)?+([^\s/@"']++)@|(?<![\w/+.-])(?:
+    \.*+[A-Za-z_][\w.-]{0,80}+["']?\s*+(?:=|:(?!//))\s*+["']?([\w/+.~!@$%^&*-]{8,}={0,2})|([\w/+-]{20,}={0,2}))""", re.X)
 WORD = re.compile(r"[A-Za-z]+")
 #: Words that names, placeholders and code are made of.
 DICTIONARY = frozenset("""access account admin api app auth base build cache change changeme client code config count current
@@ -67,7 +69,7 @@ def candidates(text: str | None, path: str | None) -> list[dict]:
     """Place and features of every candidate in a text."""
     out = []
     for found in CANDIDATE.finditer(text or ""):
-        start, end = found.span(1 if found[1] else 2)
+        start, end = found.span(found.lastindex)
         out.append({"start": start, "end": end, "features": features(
             text[start:end], text[max(0, start - NEAR_CHARS):start], text[end:end + NEAR_CHARS], path or "")})
     return out

@@ -64,6 +64,14 @@ def test_documents_keep_their_token_counts(spark):
     assert got == {1: 3, 2: 0, 3: 0, 4: 1}
 
 
+def test_secrets_after_dotted_names_and_in_urls_are_candidates():
+    # None of these is a real credential.
+    for text, value in (('db.password = "Winter2024!"', "Winter2024!"), ("spring.datasource.password=Winter2024", "Winter2024"),
+                        ("password        = Winter2024", "Winter2024"), ("see postgres://admin:S3cretPw99@host", "S3cretPw99"),
+                        ("DATABASE_URL=postgres://administrator:S3cretPw99@host/db", "S3cretPw99")):
+        assert value in [text[x["start"]:x["end"]] for x in secrets.candidates(text, None)]
+
+
 def test_forest_tells_secrets_from_checksums(spark):
     # Neither value is a real credential.
     value = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 40)
