@@ -2,7 +2,8 @@
 
 Elements that announce themselves as something else (menus, site headers, footers,
 sidebars, notices, adverts, forms, scripts, reader comments) are left out by tag, role,
-class or id. For every other element the density is computed: characters per tag, lowered
+class or id, unless they hold most of the text outside links in the page's articles, or in the
+whole page if it marks none. For every other element the density is computed: characters per tag, lowered
 by the share of text and tags in links. The element whose children have the largest sum of
 densities holds the bulk of the article. From there the choice widens to each enclosing
 element that is at least as dense as the page's body, so headings and short paragraphs next
@@ -42,25 +43,42 @@ CLOSED_BY = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)
              "option": (("option",), ("select",))}
 
 #: What is never part of an article.
-OTHER_TAGS = frozenset("""head script style noscript template title nav footer aside form textarea select button iframe
-    noframes xmp object svg dialog menu""".split())
+NO_TEXT_TAGS = frozenset("""head script style noscript template title textarea select button iframe noframes xmp object
+    svg""".split())
+#: What isn't part of an article unless it holds the article.
+OTHER_TAGS = frozenset("nav footer aside form dialog menu".split())
 OTHER_MARKS = frozenset("""ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent contentinfo complementary cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation
     newsletter notice notices popup promo replies respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
 #: A site's header is not part of an article, but an article may have a header of its own.
 HEADER_MARKS = frozenset(("header", "masthead"))
+#: What may stand before and after such marks in a class or id, joined by "-" or "_".
+MARK_PREFIXES = "site page main global top bottom left right primary secondary mobile sticky blog post entry".split()
+MARK_SUFFIXES = """area banner bar block body box button buttons container content form group inner item items links list section
+    text thread title wrap wrapper""".split()
 #: Elements that hold the article and are judged by density, whatever their class says.
 CONTAINERS = frozenset(("html", "body", "main", "article"))
 #: Share of characters in links from which a block with several links is a menu.
 MENU_LINKS = 0.8
 
 
+def compound(marks: frozenset[str]) -> re.Pattern:
+    """Whole classes or ids that consist of marks and their usual companions."""
+    mark = "|".join(sorted(marks))
+    return re.compile(f"(?:(?:{'|'.join(MARK_PREFIXES)})[-_])*(?:{mark})(?:[-_](?:{mark}|{'|'.join(MARK_SUFFIXES)}|[0-9]+))*")
+
+
+OTHER_NAME, HEADER_NAME = compound(OTHER_MARKS), compound(HEADER_MARKS)
+
+
 class Page:
     """The elements of a page in order, each with its parent and own text."""
 
     def __init__(self, source: str):
         self.tag, self.parent, self.other = ["body"], [-1], [False]
+        #: Elements marked as something else, and those that are or lie in an article or main element.
+        self.marked, self.in_main = [False], [False]
         #: Text pieces (element, text) in page order; None as text marks the border of a block.
         self.pieces: list[tuple[int, str | None]] = []
         self.in_article = [False]
@@ -79,6 +97,7 @@ class Page:
                         end = re.compile(f"</{name}", re.I).search(source, at)
                         at = end.start() if end else len(source)
         self.add_text(CUT_OFF_TAG.sub("", source[at:]))
+        self.leave_out_marked()
 
     def add_text(self, text: str) -> None:
         if text:
@@ -100,7 +119,10 @@ class Page:
         self.border(name)
         self.tag.append(name)
         self.parent.append(self.open[-1])
-        self.other.append(self.other[self.open[-1]] or self.is_other(name, attributes))
+        self.other.append(self.other[self.open[-1]] or name in NO_TEXT_TAGS)
+        marked = self.is_marked(name, attributes)
+        self.marked.append(marked and name not in CONTAINERS)
+        self.in_main.append(self.in_main[self.open[-1]] or name in ("article", "main") and not marked)
         self.in_article.append(self.in_article[self.open[-1]] or name == "article")
         if name not in VOID:
             self.open.append(len(self.tag) - 1)
@@ -130,14 +152,33 @@ class Page:
                 self.cut(depth)
                 return
 
-    def is_other(self, name: str, attributes: str) -> bool:
-        if name in OTHER_TAGS:
-            return True
-        marks = {name} if name == "header" else set()
-        if attributes and name not in CONTAINERS:
-            for _, value in MARKS.findall(attributes):
-                marks.update(re.findall(r"[a-z]+", value.lower()))
-        return bool(marks & OTHER_MARKS) or (not self.in_article[self.open[-1]] and bool(marks & HEADER_MARKS))
+    def is_marked(self, name: str, attributes: str) -> bool:
+        """Whether tag, role, class or id say that an element is something else than the article."""
+        names = [name] if name == "header" else []
+        for _, value in MARKS.findall(attributes):
+            names += value.strip("\"'").lower().split()
+        return (name in OTHER_TAGS or any(map(OTHER_NAME.fullmatch, names))
+                or not self.in_article[self.open[-1]] and any(map(HEADER_NAME.fullmatch, names)))
+
+    def leave_out_marked(self) -> None:
+        """Leave out marked elements, but none that holds most of the text outside links."""
+        n = len(self.tag)
+        in_link = [False] * n
+        for node in range(1, n):
+            in_link[node] = in_link[self.parent[node]] or self.tag[node] == "a"
+        plain, main = [0] * n, [0] * n
+        for node, text in self.pieces:
+            if text and not self.other[node] and not in_link[node]:
+                size = len("".join(text.split()))
+                plain[node] += size
+                main[node] += size * self.in_main[node]
+        for of in (plain, main):
+            for node in range(n - 1, 0, -1):
+                of[self.parent[node]] += of[node]
+        held = main if main[0] else plain
+        for node in range(1, n):
+            self.other[node] = (self.other[node] or self.other[self.parent[node]]
+                                or self.marked[node] and 2 * held[node] <= held[0])
 
 
 def density(chars: int, tags: int, link_chars: int, link_tags: int, body_links: float) -> float:

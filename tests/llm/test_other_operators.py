@@ -30,6 +30,16 @@ def test_article_without_its_surroundings():
     assert [article_text(x) for x in (None, "", "<p>", "a < b <3", '<![x[y]]>hi<a href="')] == ["", "", "", "a < b <3", "hi"]
 
 
+def test_wrappers_do_not_hide_the_article():
+    story = "<p>The river rose for three days.<p>Then the rain stopped."
+    text = "The river rose for three days.\nThen the rain stopped."
+    for wrapper in ("site no-sidebar", "has-sidebar", "elementor-widget-text-editor", "widget"):
+        assert article_text(f'<div class="{wrapper}"><article>{story}</article></div><div class="site-footer">(c)</div>') == text
+        assert article_text(f'<div class="{wrapper}">{story}</div><div id="cookie-notice">We use cookies.</div>') == text
+    comments = '<div id="comments"><article class="comment-body"><p>' + "So true, every word of it! " * 9 + "</article></div>"
+    assert article_text(f"<form><main>{story}</main></form>{comments}") == text
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
