@@ -13,12 +13,19 @@ a copy if one other document shares most of both texts, by how their lines begin
 edits further on do no harm. It keeps its lines; whether it stays is up to document
 deduplication. All other documents lose their recurring lines, however short they are.
 
+Copies find each other by pairs of line starts that a hash picks from each text. Documents
+that merely quote some lines of a text rarely have both starts of a pair, so however many
+there are, they don't come between its copies. Two texts that share 80 % of their words
+miss each other once in 10,000 times, and those that barely share half once in 7 times.
+
 A line counts once per document, empty lines are kept and count for nothing, and null
 or empty texts stay as they are. Rows that repeat are documents of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pagesift.llm.tables import join_counted, written
@@ -31,22 +38,28 @@ OPEN_WORD_DOCS = 10
 #: Share of the words of both documents in lines that begin alike, from which one is a copy of the other.
 COPY_SHARE = 0.5
 START_WORDS = 5
+#: Words of a line for which its start counts once more.
+MARK_WORDS = 10
+#: Pairs of line starts by which copies find each other.
+START_PAIRS = 16
 LEADING_WORDS = 2
 #: From this length on, a line is a passage, and its templates leave a third of it open.
 PASSAGE_WORDS = 9
 #: From this length on, a shorter line has templates with an open word.
 MIN_OPEN_WORDS = 5
 #: Kinds of templates, kept in the last two bits of their hashes.
-PASSAGE, LINE, OPEN_WORD, START = range(4)
+PASSAGE, LINE, OPEN_WORD = range(3)
 
 
-def masked_line(line: Column) -> Column:
-    """A line without outer white space and with every run of digits as one sign."""
-    return F.regexp_replace(F.regexp_replace(line, r"^\s++|(?<!\s)\s++$", ""), r"\d++", "#")
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def line_words(line: Column) -> Column:
-    return F.split(line, r"\s++")
+def masked_lines(text: Column) -> Column:
+    """The words of each line of a text, with every run of digits as one sign."""
+    masked = F.regexp_replace(F.regexp_replace(text, r"[\t\x0B\f\r]++", " "), r"\d++", "#")
+    return F.transform(F.split(masked, "\n"), lambda line: F.filter(F.split(line, " "), lambda word: word != ""))
 
 
 def template_hash(kind: int, *parts: Column) -> Column:
@@ -54,7 +67,7 @@ def template_hash(kind: int, *parts: Column) -> Column:
 
 
 def line_templates(words: Column) -> Column:
-    """Hashes of the templates that a masked line, split into words, belongs to."""
+    """Hashes of the templates that the words of a masked line belong to."""
     n = F.size(words)
     third = F.ceil((n - LEADING_WORDS) / 3).cast("int")
 
@@ -70,62 +83,69 @@ def line_templates(words: Column) -> Column:
             .otherwise(F.array(template_hash(LINE, words))))
 
 
-def masked_lines(text: Column) -> Column:
-    """The distinct masked lines of a text that aren't empty."""
-    return F.filter(F.array_distinct(F.transform(F.split(text, "\n"), masked_line)), lambda line: line != "")
+def start_marks(words: Column) -> Column:
+    """Marks of how a line begins: the longer the line, the more."""
+    return F.transform(F.sequence(F.lit(0), (F.size(words) / MARK_WORDS).cast("int")),
+                       lambda k: F.xxhash64(k, F.slice(words, 1, START_WORDS)))
 
 
-def document_key(doc_id: Column, text: Column) -> Column:
-    """Finds a document's recurring lines again.
+def picked_pairs(marks: Column) -> Column:
+    """Hashes of pairs of marks. The more two texts share, the more of the same pairs are picked from both."""
+    def pick(k: int) -> Column:
+        # Flipping bits by a fixed pattern puts the marks in another order.
+        return F.array_min(F.transform(marks, lambda mark: mark.bitwiseXOR(F.lit(0x5DEECE66D1234567 * (2 * k + 1) % (1 << 63)))))
 
-    Whether a line recurs doesn't depend on the document, so documents that share a key do no harm.
-    """
-    return F.xxhash64(doc_id, text)
+    return F.array(*[F.xxhash64(F.lit(k), pick(2 * k), pick(2 * k + 1)) for k in range(START_PAIRS)])
 
 
-def document_templates(docs: DataFrame) -> DataFrame:
-    """What each document can share with others, once per document.
-
-    Rows have the document's ``key`` and number of words (``total``), a ``template``, and in ``words``
-    how many words speak for a copy if another document has it too: those of a line for the line's
-    start, all for the whole text, and none for templates of lines.
-    """
-    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), F.xxhash64("text").alias("text_hash"),
-                       F.transform(masked_lines(F.col("text")), line_words).alias("lines"))
-    rows = rows.filter(F.size("lines") > 0).withColumn(
-        "total", F.aggregate("lines", F.lit(0), lambda n, words: n + F.size(words)))
+def document_key(doc_id: Column, text: Column) -> Column:
+    """Finds a document's recurring lines again."""
+    return F.xxhash64(doc_id, text)
 
-    def member(template: Column, words: Column) -> Column:
-        return F.struct(template.alias("template"), words.cast("int").alias("words"))
 
-    templates = F.array_distinct(F.flatten(F.transform("lines", line_templates)))
-    members = F.concat(
-        F.transform(templates, lambda template: member(template, F.lit(0))),
-        F.transform("lines", lambda words: member(template_hash(START, F.slice(words, 1, START_WORDS)), F.size(words))),
-        F.array(member(template_hash(PASSAGE, F.col("text_hash")), F.col("total"))))
-    return rows.select("key", "total", F.explode(members).alias("member")).select("key", "total", "member.*")
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row per text with words: its hash ``text_hash``, how many documents have it (``n``), the ``key`` of
+    one of them, the ``templates`` of its lines and the ``marks`` of their starts."""
+    def outline(lines: Column) -> Column:
+        return F.struct(F.array_distinct(F.flatten(F.transform(lines, line_templates))).alias("templates"),
+                        F.array_distinct(F.flatten(F.transform(lines, start_marks))).alias("marks"))
+
+    lines = F.filter(F.array_distinct(masked_lines(F.col("text"))), lambda words: F.size(words) > 0)
+    rows = docs.select(F.xxhash64("text").alias("text_hash"), F.struct(
+        document_key(F.col("doc_id"), F.col("text")).alias("key"), bound(lines, outline).alias("outline")).alias("doc"))
+    texts = rows.groupBy("text_hash").agg(F.count("*").alias("n"), F.first("doc").alias("doc"))
+    return texts.select("text_hash", "n", "doc.key", "doc.outline.*").filter(F.size("marks") > 0)
+
+
+def near_copies(texts: DataFrame, copy_share: float) -> DataFrame:
+    """Hashes of the texts that share most of their words with another text."""
+    picked = written(texts.select("text_hash", F.explode(picked_pairs(F.col("marks"))).alias("pair")), "start-pairs")
+    met = picked.groupBy("pair").agg(F.count("*").alias("n"), F.min("text_hash").alias("first"),
+                                     F.max("text_hash").alias("last")).filter("first != last")
+    pairs = (join_counted(picked, met, "pair", "n", picked.count())
+             .select("text_hash", F.explode(F.array("first", "last")).alias("other"))
+             .filter("text_hash != other").distinct())
+    pairs = written(pairs.join(texts.select("text_hash", "marks"), "text_hash"), "likely-copies")
+    others = pairs.groupBy("other").count().join(
+        texts.select(F.col("text_hash").alias("other"), F.col("marks").alias("other_marks")), "other")
+    shared = F.size(F.array_intersect("marks", "other_marks"))
+    return (join_counted(pairs, others, "other", "count", pairs.count())
+            .filter(shared >= copy_share * F.greatest(F.size("marks"), F.size("other_marks")))
+            .select("text_hash").distinct())
 
 
 def shared_templates(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
     """Per key of documents with recurring lines that aren't copies: the hashes of the recurring templates."""
-    members = written(document_templates(docs), "line-templates")
-    # If two lines of a document have the same first or last document, that document has both lines.
-    document = F.struct("key", "total")
-    counted = members.groupBy("template").agg(F.count("*").alias("n"), F.min(document).alias("first"),
-                                              F.max(document).alias("last"))
+    texts = written(distinct_texts(docs), "line-templates")
+    members = texts.select("text_hash", "key", "n", F.explode("templates").alias("template"))
+    counted = members.groupBy("template").agg(F.count("*").alias("n_texts"), F.sum("n").alias("n_docs"))
     kind = F.col("template").bitwiseAND(F.lit(3))
-    recurs = (F.when(kind == START, F.col("first.key") != F.col("last.key"))
-              .otherwise(F.col("n") >= F.when(kind == PASSAGE, PASSAGE_DOCS).when(kind == LINE, min_docs)
-                         .otherwise(OPEN_WORD_DOCS)))
-    common = written(counted.filter(recurs), "recurring-templates")
-    found = written(join_counted(members, common, "template", "n", members.count()), "shared-templates")
-    others = F.when(kind == START, F.filter(F.array("first", "last"), lambda other: other["key"] != F.col("key"))
-                    ).otherwise(F.array(document))
-    copies = (found.filter("words > 0").select("key", "total", "words", F.explode(others).alias("other"))
-              .groupBy("key", "total", "other").agg(F.sum("words").alias("shared"))
-              .filter(F.col("shared") >= copy_share * F.greatest("total", "other.total")).select("key").distinct())
-    return (found.filter("words = 0").groupBy("key").agg(F.collect_set("template").alias("recurring"))
-            .join(copies, "key", "left_anti"))
+    needed = F.when(kind == PASSAGE, PASSAGE_DOCS).when(kind == LINE, min_docs).otherwise(OPEN_WORD_DOCS)
+    common = written(counted.filter(F.col("n_docs") >= needed).drop("n_docs"), "recurring-templates")
+    # Texts of several documents are copies.
+    found = join_counted(members.filter("n = 1"), common, "template", "n_texts", members.count())
+    return (found.groupBy("text_hash", "key").agg(F.collect_set("template").alias("recurring"))
+            .join(near_copies(texts, copy_share), "text_hash", "left_anti").drop("text_hash"))
 
 
 def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_share: float = COPY_SHARE) -> DataFrame:
@@ -133,8 +153,12 @@ def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, copy_shar
     rows = docs.select(F.struct("*").alias("doc"), document_key(F.col("doc_id"), F.col("text")).alias("key"))
     joined = rows.join(shared_templates(docs, min_docs, copy_share), "key", "left")
     lines = F.split("doc.text", "\n")
-    kept = F.filter(lines, lambda line: ~F.arrays_overlap("recurring", line_templates(line_words(masked_line(line)))))
-    return (joined.withColumn("kept", F.when(F.col("recurring").isNotNull(), kept))
+
+    def kept(masked: Column) -> Column:
+        return F.filter(lines, lambda _, k: bound(
+            masked[k], lambda words: (F.size(words) == 0) | ~F.arrays_overlap("recurring", line_templates(words))))
+
+    return (joined.withColumn("kept", F.when(F.col("recurring").isNotNull(), bound(masked_lines(F.col("doc.text")), kept)))
             .select("doc", F.coalesce(F.array_join("kept", "\n"), "doc.text").alias("text"),
                     F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("n_dropped")))
 

@@ -160,3 +160,14 @@ def test_empty_tables_give_empty_results(docs):
                    line_templates.deduplicated_lines(none), mixing.words_taken(none), mixing.mixed(none),
                    quality.quality_scores(none)):
         assert result.count() == 0
+
+
+def test_copies_stay_whole_though_others_quote_their_lines(docs):
+    def copy(k, edit):
+        return "\n".join(prose(1000 * k + j, 14) + (" edited" if j == edit else "") for j in range(12))
+    pairs = [(100 * k + edit, copy(k, edit), "s") for k in range(10) for edit in (1, 7)]
+    quotes = [(10_000 + 100 * k + 10 * j + n, f"{prose(1000 * k + j, 14)}\n{prose(77_000 + 1000 * k + 10 * j + n, 30)}", "s")
+              for k in range(10) for j in range(10) for n in range(3)]
+    got = {r["doc_id"]: r["n_dropped"] for r in line_templates.deduplicated_lines(docs(pairs + quotes)).collect()}
+    assert all(got[doc_id] == 0 for doc_id, *_ in pairs)
+    assert all(got[doc_id] == 1 for doc_id, *_ in quotes)
