@@ -24,11 +24,9 @@ or empty texts stay as they are. Rows that repeat are documents of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pagesift.llm.tables import join_counted, written
+from pagesift.llm.tables import bound, join_counted, written
 from pagesift.session import read_table
 
 MIN_DOCS = 3
@@ -51,11 +49,6 @@ MIN_OPEN_WORDS = 5
 PASSAGE, LINE, OPEN_WORD = range(3)
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def masked_lines(text: Column) -> Column:
     """The words of each line of a text, with every run of digits as one sign."""
     masked = F.regexp_replace(F.regexp_replace(text, r"[\t\x0B\f\r]++", " "), r"\d++", "#")

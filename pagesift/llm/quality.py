@@ -30,13 +30,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pagesift.llm.abusive_terms import INSULTS, SLIGHTS, all_terms
-from pagesift.llm.tables import written
+from pagesift.llm.tables import bound, written
 from pagesift.session import read_table
 
 #: Documents, chosen by hash over the whole corpus, on which the scorer is fitted at most.
 TRAINING_DOCS = 20_000
 HASHED_FEATURES = 1 << 12
-HASHED_WORDS = 1 << 18
+HASHED_WORDS = 1 << 16
+#: Training documents per task. The sample is small, however many tasks it was drawn by.
+DOCS_PER_TASK = 2500
 #: Share of abusive terms among a document's words from which it is toxic.
 TOXIC_SHARE = 0.005
 EM_ROUNDS = 50
@@ -52,6 +54,11 @@ def word_shapes(text: Column) -> Column:
     return F.nullif(F.trim(shapes), F.lit(""))
 
 
+def sample_table(rows: DataFrame, training_docs: int, name: str) -> DataFrame:
+    """Write a training sample for repeated reading, in few parts."""
+    return written(rows.repartition(math.ceil(training_docs / DOCS_PER_TASK)), name)
+
+
 def share(shapes: Column, pattern: str) -> Column:
     """Words of which the pattern holds, as a share of all words."""
     return F.regexp_count(shapes, F.lit(pattern)) / (F.length(shapes) - F.length(F.replace(shapes, F.lit(" "))) + 1)
@@ -116,20 +123,24 @@ def toxic_vote(words: Column) -> Column:
     A slight alone may be meant literally; it takes an insult or two different slights.
     """
     insults, slights = all_terms(INSULTS), all_terms(SLIGHTS)
-    found = F.filter(words, lambda word: word.isin(insults + slights))
-    aimed = F.exists(found, lambda word: word.isin(insults)) | (F.size(F.array_distinct(found)) > 1)
-    return F.when(F.size(found) == 0, 0.0).when(aimed & (F.size(found) >= TOXIC_SHARE * F.size(words)), 1.0)
+
+    def judge(found: Column) -> Column:
+        aimed = F.exists(found, lambda word: word.isin(insults)) | (F.size(F.array_distinct(found)) > 1)
+        return F.when(F.size(found) == 0, 0.0).when(aimed & (F.size(found) >= TOXIC_SHARE * F.size(words)), 1.0)
+
+    return bound(F.filter(words, lambda word: word.isin(insults + slights)), judge)
 
 
 def train_toxic(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> PipelineModel | None:
     """Fit the scorer of toxic words; None unless the lists of terms find toxic and clean documents."""
     share_drawn = min(1.0, training_docs / max(1, docs.count()))
-    drawn = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share_drawn * (1 << 30))
+    drawn = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share_drawn * (1 << 30))
     rows = drawn.select(plain_words(F.col("text")).alias("words")).withColumn("label", toxic_vote(F.col("words")))
     hashed = PipelineModel([
         HashingTF(inputCol="words", outputCol="toxic_counts", numFeatures=HASHED_WORDS),
         Normalizer(p=1.0, inputCol="toxic_counts", outputCol="toxic_features")])
-    known = written(hashed.transform(rows.filter("label is not null")).select("toxic_features", "label"), "toxic-labels")
+    known = sample_table(hashed.transform(rows.filter("label is not null")).select("toxic_features", "label"),
+                         training_docs, "toxic-labels")
     if known.select("label").distinct().count() < 2:
         return None
     scorer = LogisticRegression(featuresCol="toxic_features", regParam=1e-2, maxIter=30,
@@ -141,7 +152,7 @@ def train_toxic(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> Pipeline
 def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> PipelineModel | None:
     """Fit the scorer to a corpus; None if no document has words."""
     # Shapes are written before the rules read them, so that each text is searched once, not per rule.
-    shaped = written(docs.select(word_shapes(F.col("text")).alias("shapes"), F.xxhash64("text").alias("draw")),
+    shaped = written(docs.select(word_shapes(F.col("text")).alias("shapes"), F.xxhash64("doc_id", "text").alias("draw")),
                      "word-shapes").filter("shapes is not null").withColumn("pattern", vote_pattern(F.col("shapes")))
     # One row per pattern: at most 3 to the number of rules.
     patterns = [tuple(row) for row in shaped.groupBy("pattern").count().collect()]
@@ -162,7 +173,7 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> PipelineModel
              LogisticRegression(featuresCol="quality_features", weightCol="weight", regParam=1e-4, maxIter=30,
                                 probabilityCol="quality_probability", rawPredictionCol="quality_raw",
                                 predictionCol="quality_prediction")]
-    return Pipeline(stages=steps).fit(written(rows.filter("weight > 0.001"), "weak-labels"))
+    return Pipeline(stages=steps).fit(sample_table(rows.filter("weight > 0.001"), training_docs, "weak-labels"))
 
 
 def scored(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
@@ -179,7 +190,8 @@ def scored(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
     if toxic_model is not None:
         judged, learned = toxic_model.transform(judged), vector_to_array("toxic_probability")[1]
     toxic = F.when(toxic_vote(F.col("words")) == 1, 1.0).otherwise(learned)
-    return judged.select("doc", (F.col("formed") * (1 - toxic)).alias("score"))
+    # A filter on a plain column would be moved below it and judge every text again; one on a generated column stays.
+    return judged.select("doc", F.explode(F.array(F.col("formed") * (1 - toxic))).alias("score"))
 
 
 def quality_scores(docs: DataFrame) -> DataFrame:
