@@ -3,9 +3,9 @@
 A URL is stored when it has an OK fetch; its stored page is the latest such
 fetch. From each seed the crawl follows the stored page's next link while the
 target is stored, lies on the seed's allowed domain (or a subdomain) and has
-not been reached yet. Pages are parsed once; the parse result, the stored
-pages and the link steps are written to the shared work folder and reused for
-links, records and later runs over the same input.
+not been reached yet. Each fetch is parsed once, also across runs; the stored
+pages and the link steps are written to the shared work folder and reused by
+later runs over the same input.
 """
 
 from __future__ import annotations
@@ -18,17 +18,9 @@ from pagesift.functions.text import join_tags, keep_price_chars
 from pagesift.functions.urls import url_host
 from pagesift.operators.pagination import reach
 from pagesift.plans import pages as pg
-from pagesift.sources import html as hx
 from pagesift.sources.storage import write_once
 
 
-def parse_pages(web_pages: DataFrame, kinds: list[str], out_dir: str) -> DataFrame:
-    """Parse every OK fetch once for ``kinds`` (plus next links), kept in ``out_dir``."""
-    return write_once(web_pages.sparkSession, out_dir, lambda: hx.extract(
-        pg.ok(web_pages).select("page_id", "url", "html"),
-        sorted(set(kinds) | {"next"}), ["page_id", "url"]))
-
-
 def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
                out_dir: str | None = None) -> dict[str, DataFrame]:
     """Stored pages, per-domain nodes and their next steps.
@@ -45,11 +37,14 @@ def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
     domains = seed_rows.select(F.col("scope").alias("domain"))
     nodes = (pg.on_domains(stored, url_host(F.col("url")), domains, longest=False)
              .select(F.col("domain").alias("scope"), F.col("url").alias("node"), "page_id"))
-    stored_urls = stored.select(F.col("url").alias("next_url"), F.lit(True).alias("next_stored"))
-    valid_targets = nodes.select("scope", F.col("node").alias("next_url"), F.lit(True).alias("_valid"))
+    stored_urls = stored.select(F.col("url").alias("_target"), F.lit(True).alias("next_stored"))
+    valid_targets = nodes.select("scope", F.col("node").alias("_target"), F.lit(True).alias("_valid"))
+    # Most pages have no next link. A NULL target would send them all to one task; text that is no URL spreads them.
+    target = F.coalesce("next_url", F.concat(F.lit("none after "), "node"))
     steps = (nodes.join(links.select(F.col("url").alias("node"), "next_url"), "node", "left")
-             .join(stored_urls, "next_url", "left")
-             .join(valid_targets, ["scope", "next_url"], "left")
+             .withColumn("_target", target)
+             .join(stored_urls, "_target", "left")
+             .join(valid_targets, ["scope", "_target"], "left")
              .select("scope", "node", "page_id",
                      F.when(F.col("_valid"), F.col("next_url")).alias("nxt"),
                      "next_url", F.coalesce("next_stored", F.lit(False)).alias("next_stored")))

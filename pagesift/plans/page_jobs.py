@@ -12,6 +12,7 @@ from pagesift.plans.ranking_loads import load_pages
 from pagesift.session import input_fingerprint, lasting_dir, read_table, table_path, work_dir
 from pagesift.sources import html as hx
 from pagesift.sources.csv import write_csv, write_csv_by_header
+from pagesift.sources.parse_log import parse_chosen, parsed_pages
 
 
 def web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,15 +100,18 @@ def page_refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _crawl(spark: SparkSession, data_dir: str):
     """The crawl workspace of the input: parsed pages, link graph and rounds.
 
-    It is keyed by the input files, so every crawl job over the same input
-    parses the pages (all record kinds in one parse) and walks the chains
-    once, and a stopped crawl resumes at its last finished round.
+    Pages are parsed into a log that lasts, all record kinds in one parse, so
+    after new fetches only these are parsed. Graph and rounds are keyed by the
+    input files: every crawl job over the same input walks the chains once,
+    and a stopped crawl resumes at its last finished round.
     """
     key = input_fingerprint(spark, [table_path(data_dir, "web_pages"),
                                     table_path(data_dir, "crawl_seeds")])
     space = work_dir(spark, "crawl", key, fresh=False)
     pages = web_pages(spark, data_dir)
-    parsed = cr.parse_pages(pages, ["cards", "quotes"], f"{space}/parsed")
+    # Another version of the extractor starts a log of its own.
+    log = f"{lasting_dir(spark, 'parsed_pages', data_dir)}/{input_fingerprint(spark, [])}"
+    parsed = parsed_pages(pages, ["cards", "quotes", "next"], log)
     graph = cr.link_graph(pages, crawl_seeds(spark, data_dir), parsed, f"{space}/graph")
     return space, parsed, graph
 
@@ -173,10 +177,11 @@ def refetch_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue cards whose price or availability changed between a URL's first and last fetch."""
     pages = web_pages(spark, data_dir)
     pairs = cr.first_last_fetches(pages)
-    wanted = pairs.select(F.explode(F.array("first_id", "last_id")).alias("page_id"))
-    fetched = pg.ok(pages).join(wanted, "page_id", "left_semi")
-    parsed = hx.extract(fetched.select("page_id", "url", "html"), ["cards"], ["page_id"])
-    return cr.card_changes(parsed, pairs)
+    out = work_dir(spark, "refetches")
+    pairs.select(F.explode(F.array("first_id", "last_id")).alias("page_id")).write.parquet(f"{out}/wanted")
+    # Both sides of the comparison read the cards, so pages are parsed before it.
+    parse_chosen(pages, spark.read.parquet(f"{out}/wanted"), ["cards"], ["page_id"]).write.parquet(f"{out}/cards")
+    return cr.card_changes(spark.read.parquet(f"{out}/cards"), pairs)
 
 
 def catalogue_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pagesift.operators.upsert import last_by_key
 from pagesift.plans import companies as co
 from pagesift.plans import pages as pg
 from pagesift.plans import warehouse as wh
+from pagesift.sources.parse_log import parse_chosen
 from pagesift.sources.storage import VersionedStore
 
 FACT_COLUMNS = {c: wh.FACT_TYPES[c] for c in wh.FACT_COLUMNS}
@@ -75,8 +76,8 @@ def load_pages(spark: SparkSession, root: str, web_pages: DataFrame, work: str)
     """
     store = VersionedStore(spark, root, TABLES)
     store.create_if_absent()
-    new = web_pages.join(store.read("loaded_pages"), "page_id", "left_anti")
-    pg.parsed_tables(new).write.parquet(f"{work}/tables")
+    pg.ok(web_pages).select("page_id").join(store.read("loaded_pages"), "page_id", "left_anti").write.parquet(f"{work}/new")
+    parse_chosen(web_pages, spark.read.parquet(f"{work}/new"), ["tables"], ["page_id"]).write.parquet(f"{work}/tables")
     tables = spark.read.parquet(f"{work}/tables")
     if not tables.isEmpty():
         rows = ranking_rows(tables)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pagesift.operators.pagination import reach
 from pagesift.plans import crawl as cr
 from pagesift.session import work_dir
+from pagesift.sources.parse_log import parsed_pages
 
 SCHEMA = "page_id bigint, url string, fetched_at timestamp, status int, html string"
 
@@ -18,7 +19,7 @@ def _crawl(spark, pages, seeds):
     web = spark.createDataFrame(pages, SCHEMA)
     seed_df = spark.createDataFrame(seeds, "seed_id bigint, kind string, start_url string, allowed_domain string")
     out = work_dir(spark, "test_crawl")
-    parsed = cr.parse_pages(web, [], f"{out}/parsed")
+    parsed = parsed_pages(web, ["next"], f"{out}/parsed")
     graph = cr.link_graph(web, seed_df, parsed)
     reached = cr.follow(graph, f"{out}/rounds")
     return reached, cr.chain_summary(graph, reached), graph, out
@@ -106,7 +107,7 @@ def test_catalogue_by_seed(spark):
              (2, "http://s.example/p2", t, 200, _catalogue([("A", "£2.50", "In stock"), ("B", "£", "x")]))]
     reached, _, graph, out = _crawl(spark, pages, [(1, "books", "http://s.example/p1", "s.example")])
     web = spark.createDataFrame(pages, SCHEMA)
-    parsed = cr.parse_pages(web, ["cards"], f"{out}/parsed_cards")
+    parsed = parsed_pages(web, ["cards", "next"], f"{out}/parsed_cards")
     row = cr.catalogue_by_seed(graph, reached, parsed).first()
     assert (row["pages"], row["cards"], row["distinct_titles"], row["priced_cards"]) == (2, 3, 2, 2)
     assert (row["min_price"], row["max_price"]) == (1.5, 2.5)
