@@ -23,11 +23,14 @@ def loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a load keeps: typed lines of files whose every line passes.
 
     Lines are validated once per state of the input; every report then reads
-    the typed table written here.
+    the typed lines written here, less those of the rejected files.
     """
     key = input_fingerprint(spark, [table_path(data_dir, "patient_records")])
-    return write_once(spark, work_dir(spark, "loaded_patients", key, fresh=False),
-                      lambda: pt.loaded_lines(records(spark, data_dir)))
+    folder = work_dir(spark, "loaded_patients", key, fresh=False)
+    staged = write_once(spark, f"{folder}/lines", lambda: pt.staged_lines(records(spark, data_dir)))
+    accepted = write_once(spark, f"{folder}/accepted",
+                          lambda: pt.file_verdicts(staged).where("accepted").select("source_file"))
+    return staged.join(accepted, "source_file", "left_semi").drop("passes")
 
 
 def cast_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ decimal SQL engine: exact means, rounded half away from zero.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ TABLE_SCHEMA = ("id bigint, line_no bigint, gender string, age int, hypertension
                 "HbA1c_level decimal(4,2), blood_glucose_level int, diabetes tinyint, "
                 "source_file string")
 
+# The load that each file's rows come from, and the highest id among them.
+FILES_SCHEMA = "source_file string, load string, last_id bigint"
+
 COLLATION = "UNICODE_CI_AI"
 
 
@@ -80,16 +85,20 @@ def file_quality(records: DataFrame) -> DataFrame:
             .orderBy(F.desc("share"), "source_file", "column", "reason"))
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
+def staged_lines(records: DataFrame) -> DataFrame:
+    """Every line in the typed schema and whether it ``passes``, in one reading of the raw lines."""
+    return v.cast_rows(records.withColumn("passes", line_passes()), SPEC, [*KEYS, "passes"])
+
+
+def file_verdicts(staged: DataFrame) -> DataFrame:
     """Per file: line count, whether every line passes and the first bad line.
 
     Partial aggregation happens before the shuffle, so a file holding a large
     share of the lines costs one small record per task.
     """
-    ok = line_passes()
-    per_file = records.groupBy("source_file").agg(
+    per_file = staged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.min(F.when(~ok, F.col("line_no"))).alias("first_bad_line"))
+        F.min(F.when(~F.col("passes"), F.col("line_no"))).alias("first_bad_line"))
     accepted = F.col("first_bad_line").isNull()
     return per_file.select(
         "source_file", "n_lines", accepted.alias("accepted"),
@@ -97,45 +106,52 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         "first_bad_line")
 
 
-def loaded_lines(records: DataFrame) -> DataFrame:
-    """Typed lines of the files a load accepts (what the patient table holds)."""
-    accepted = file_verdicts(records).where("accepted").select("source_file")
-    return cast_lines(records.join(accepted, "source_file", "left_semi"))
+def _file_store(spark: SparkSession, table_dir: str) -> VersionedStore:
+    return VersionedStore(spark, f"{table_dir}/files", {"files": FILES_SCHEMA})
 
 
 def write_loaded(spark: SparkSession, records: DataFrame, table_dir: str) -> DataFrame:
     """Reload accepted files into the patient table stored at ``table_dir``.
 
-    Verdicts for every file are computed in full before anything is written.
-    The next table version holds the current rows of files not accepted now
-    plus the typed lines of the accepted files (so an accepted file replaces
-    its earlier rows and a rejected file changes nothing); it becomes current
-    only once completely written. Each newly loaded row gets an id above every
+    The raw lines are read once and written, typed and checked, into a folder
+    of this load. The table itself is a list that names for each file the load
+    its rows come from. A load puts the files it accepts under its own name and
+    leaves all others alone, so no row of another file is read or written, and a
+    load that stops half-way changes nothing. Each new row gets an id above every
     id in use; ids don't follow the lines' order, so no line is sorted. Returns
     the per-file verdicts; fails when the table would be empty.
     """
     require_columns(records)
-    verdicts = file_verdicts(records).checkpoint(eager=True)
-    accepted = verdicts.where("accepted").select("source_file")
-    store = VersionedStore(spark, table_dir, {"diabetes_data": TABLE_SCHEMA})
-    current = store.read("diabetes_data")
-    start = current.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    typed = (cast_lines(records.join(accepted, "source_file", "left_semi"))
-             .withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()))
-    kept = current.join(accepted, "source_file", "left_anti")
-    # Accepted files have at least one line, so the new table is empty exactly
-    # when no file is accepted now and no earlier row is kept.
-    if accepted.limit(1).count() == 0 and kept.limit(1).count() == 0:
+    store = _file_store(spark, table_dir)
+    files = store.read("files")
+    start = files.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
+    load = uuid.uuid4().hex[:12]
+    lines_dir, verdicts_dir = f"{table_dir}/lines/load={load}", f"{table_dir}/verdicts/load={load}"
+    staged_lines(records).withColumn("id", F.lit(start + 1) + F.monotonically_increasing_id()).write.parquet(lines_dir)
+    staged = spark.read.parquet(lines_dir)
+    file_verdicts(staged).write.parquet(verdicts_dir)
+    verdicts = spark.read.parquet(verdicts_dir)
+    # One id above all of this load serves every file of it.
+    last_id = staged.agg(F.max("id")).first()[0]
+    accepted = verdicts.where("accepted").select("source_file", F.lit(load).alias("load"),
+                                                 F.lit(last_id).cast("bigint").alias("last_id"))
+    current = files.join(accepted, "source_file", "left_anti").unionByName(accepted)
+    if current.isEmpty():
         raise ValueError("patient table would be empty after the load")
-    columns = [c.split(" ")[0] for c in TABLE_SCHEMA.split(", ")]
-    table = kept.select(*columns).unionByName(typed.select(*columns))
-    store.commit({"diabetes_data": table})
+    store.commit({"files": current})
     return verdicts
 
 
 def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current version of the patient table."""
-    return VersionedStore(spark, table_dir, {"diabetes_data": TABLE_SCHEMA}).read("diabetes_data")
+    """The current rows of the patient table."""
+    files = _file_store(spark, table_dir).read("files")
+    loads = [row["load"] for row in files.select("load").distinct().collect()]
+    columns = [c.split(" ")[0] for c in TABLE_SCHEMA.split(", ")]
+    if not loads:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    lines = (spark.read.option("basePath", f"{table_dir}/lines").schema(f"{TABLE_SCHEMA}, load string")
+             .parquet(*[f"{table_dir}/lines/load={load}" for load in loads]))
+    return lines.join(files, ["source_file", "load"], "left_semi").select(*columns)
 
 
 # ---- reports over loaded rows -------------------------------------------------

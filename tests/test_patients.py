@@ -57,6 +57,19 @@ def test_reload_replaces_accepted_files_only(spark):
     assert after.id.max() > max(ids)
 
 
+def test_reload_writes_only_the_files_it_brings(spark):
+    table = work_dir(spark, "test_patients")
+    many = _lines(spark, [(f"{name}.csv", k, *GOOD) for name in "abc" for k in range(2, 40)])
+    pt.write_loaded(spark, many, table)
+    before = set(spark.read.parquet(f"{table}/lines").inputFiles())
+    pt.write_loaded(spark, _lines(spark, [("b.csv", 2, *GOOD)]), table)
+    added = set(spark.read.parquet(f"{table}/lines").inputFiles()) - before
+    assert before <= set(spark.read.parquet(f"{table}/lines").inputFiles())
+    assert [r["source_file"] for r in spark.read.parquet(*added).collect()] == ["b.csv"]
+    counts = {r["source_file"]: r["count"] for r in pt.read_loaded(spark, table).groupBy("source_file").count().collect()}
+    assert counts == {"a.csv": 38, "b.csv": 1, "c.csv": 38}
+
+
 def test_empty_result_fails(spark):
     bad = list(GOOD)
     bad[0] = None
