@@ -111,8 +111,7 @@ def insert_new_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        warehouse(spark, data_dir)
-        return rep.report(spark, name)
+        return rep.REPORTS[name](*warehouse(spark, data_dir))
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} report over a freshly loaded warehouse."
     return job

@@ -114,13 +114,12 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 
 def register_warehouse(spark: SparkSession, companies: DataFrame, facts: DataFrame) -> None:
-    """Expose a warehouse version and its shared reports as temporary views."""
-    companies.createOrReplaceTempView("companies")
-    facts.createOrReplaceTempView("financial_data")
-    for name in ("yoy_comparison", "industry_summary"):
-        REPORTS[name](companies, facts).createOrReplaceTempView(name)
-
-
-def report(spark: SparkSession, name: str) -> DataFrame:
-    """Run one company report over the registered warehouse."""
-    return REPORTS[name](spark.table("companies"), spark.table("financial_data"))
+    """Offer the warehouse and its shared reports as temporary views, under names that are free.
+
+    A view or table that is there stays, whoever made it. Drop a view to see the state of a later load.
+    """
+    views = {"companies": companies, "financial_data": facts,
+             **{name: REPORTS[name](companies, facts) for name in ("yoy_comparison", "industry_summary")}}
+    for name, rows in views.items():
+        if not spark.catalog.tableExists(name):
+            rows.createTempView(name)

@@ -109,6 +109,12 @@ def crawled_cards(parsed: DataFrame, pages: DataFrame) -> DataFrame:
         map_with_default(F.col("rating"), RATING_WORDS, 0).cast("int").alias("rating"))
 
 
+def flagged_cards(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Crawled cards that lack an element, with what is missing."""
+    found = pg.cards(parsed.join(pages.select("page_id"), "page_id", "left_semi"), ["url"])
+    return found.where(F.col("error").isNotNull()).select("url", "card_pos", "title", "error")
+
+
 def crawled_quotes(parsed: DataFrame, pages: DataFrame) -> DataFrame:
     quotes = (parsed.join(pages.select("page_id"), "page_id", "left_semi")
               .select("url", F.posexplode("quotes").alias("pos", "q")))

@@ -127,12 +127,16 @@ def pagination_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_book_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl the books seeds and write the books file (title, price, availability, rating)."""
+    """Crawl the books seeds and write the books file (title, price, availability, rating).
+
+    Cards that lack an element, such as the rating, are listed beside it.
+    """
     space, parsed, graph = _crawl(spark, data_dir)
     reached = cr.reached_pages(cr.follow(graph, f"{space}/rounds", kind="books"))
     cards = cr.crawled_cards(parsed, reached)
-    write_csv(cards, work_dir(spark, "books_file"),
-              ["title", "price", "availability", "rating"])
+    out = work_dir(spark, "books_file")
+    write_csv(cards, f"{out}/books", ["title", "price", "availability", "rating"])
+    cr.flagged_cards(parsed, reached).write.parquet(f"{out}/flagged")
     return cards
 
 

@@ -16,13 +16,15 @@ from pagesift.plans import companies as co
 from pagesift.plans import pages as pg
 from pagesift.plans import warehouse as wh
 from pagesift.sources.parse_log import parse_chosen
+from pagesift.sources.parts import LIST_SCHEMA, PartedTable, last_id
 from pagesift.sources.storage import VersionedStore
 
 FACT_COLUMNS = {c: wh.FACT_TYPES[c] for c in wh.FACT_COLUMNS}
+FACTS_SCHEMA = ("company_id bigint, year int, batch bigint, row_seq bigint, "
+                + ", ".join(f"{c} {t}" for c, t in FACT_COLUMNS.items()))
 TABLES = {
-    "companies": wh.COMPANIES_SCHEMA,
-    "facts": "company_id bigint, year int, batch bigint, row_seq bigint, "
-             + ", ".join(f"{c} {t}" for c, t in FACT_COLUMNS.items()),
+    "companies": LIST_SCHEMA,
+    "facts": LIST_SCHEMA,
     "loaded_pages": "page_id bigint",
     "set_aside": "page_id bigint, list string, row_pos int, reason string",
 }
@@ -79,17 +81,21 @@ def load_pages(spark: SparkSession, root: str, web_pages: DataFrame, work: str)
     pg.ok(web_pages).select("page_id").join(store.read("loaded_pages"), "page_id", "left_anti").write.parquet(f"{work}/new")
     parse_chosen(web_pages, spark.read.parquet(f"{work}/new"), ["tables"], ["page_id"]).write.parquet(f"{work}/tables")
     tables = spark.read.parquet(f"{work}/tables")
+    companies = PartedTable(f"{root}/company_parts", wh.COMPANIES_SCHEMA, ("name",), "company_id")
+    facts = PartedTable(f"{root}/fact_parts", FACTS_SCHEMA, ("company_id", "year"))
     if not tables.isEmpty():
         rows = ranking_rows(tables)
         incoming = arrivals(rows)
-        companies = wh.merge_companies(store.read("companies"), incoming).checkpoint()
-        facts = incoming.join(companies.select("name", "company_id"), "name")
-        stored = store.read("facts")
-        facts = last_by_key(stored.unionByName(facts.select(*stored.columns)),
-                            ["company_id", "year"], ["batch", "row_seq"])
+        listed = store.read("companies")
+        known = companies.read(spark, listed, companies.touched(incoming))
+        merged = wh.merge_companies(known, incoming, last_id(listed)).checkpoint()
+        new_facts = incoming.join(merged.select("name", "company_id"), "name")
+        stored = facts.read(spark, store.read("facts"), facts.touched(new_facts))
+        latest = last_by_key(stored.unionByName(new_facts.select(*stored.columns)),
+                             ["company_id", "year"], ["batch", "row_seq"]).select(*stored.columns)
         aside = rows.where(F.col("reason").isNotNull()).select("page_id", "list", "row_pos", "reason")
-        store.commit({"companies": companies, "facts": facts.select(*stored.columns),
+        store.commit({"companies": companies.rewrite(listed, merged), "facts": facts.rewrite(store.read("facts"), latest),
                       "loaded_pages": store.read("loaded_pages").unionByName(tables.select("page_id")),
                       "set_aside": store.read("set_aside").unionByName(aside)})
-    return (store.read("facts").withColumnRenamed("batch", "page_id")
-            .join(store.read("companies"), "company_id").select(*OUTPUT_COLUMNS))
+    return (facts.read(spark, store.read("facts")).withColumnRenamed("batch", "page_id")
+            .join(companies.read(spark, store.read("companies")), "company_id").select(*OUTPUT_COLUMNS))

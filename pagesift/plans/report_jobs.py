@@ -30,8 +30,7 @@ def report_names() -> list[str]:
 def run_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load what the report reads, then run it."""
     if name in company_reports.REPORTS:
-        company_jobs.warehouse(spark, data_dir)
-        return company_reports.report(spark, name)
+        return company_reports.REPORTS[name](*company_jobs.warehouse(spark, data_dir))
     if name in PATIENT_REPORTS:
         return PATIENT_REPORTS[name](loaded(spark, data_dir))
     raise KeyError(f"no report named {name!r}; known: {', '.join(report_names())}")

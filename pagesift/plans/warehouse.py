@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagesift.operators.columns import conform_columns, lookup_surrogate_key, tag_year
 from pagesift.operators.keys import ordered_ids, ordered_positions
 from pagesift.operators.upsert import first_by_key, insert_if_absent, last_by_key, upsert_replace
+from pagesift.sources.parts import LIST_SCHEMA, PartedTable, last_id
 from pagesift.sources.storage import VersionedStore
 
 COMPANIES_SCHEMA = ("company_id bigint, name string, industry string, headquarters string")
@@ -34,6 +35,10 @@ WAREHOUSE_TABLES = {
     "cities": CITIES_SCHEMA,
 }
 
+# Tables that loads change, by the key that decides where a row lies, and their ids.
+KEYED_TABLES = {"companies": (("name",), "company_id"),
+                "financial_data": (("company_id", "year"), "financial_id")}
+
 FACT_COLUMNS = ["rank", "revenue", "profit", "assets", "market_value", "revenue_growth",
                 "state_controlled", "forbes_rank"]
 # Values a fact gets when its list has no such column.
@@ -73,29 +78,53 @@ def reject_null_names(rows: DataFrame) -> None:
         raise ValueError("company load rejected: a row has no name")
 
 
-def merge_companies(companies: DataFrame, rows: DataFrame) -> DataFrame:
-    """Dimension after the load: existing names keep their row and id."""
+class Warehouse:
+    """The warehouse tables below one folder. All of them switch to a new state together."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.parted = {table: PartedTable(f"{root}/{table}", WAREHOUSE_TABLES[table], *KEYED_TABLES[table])
+                       for table in KEYED_TABLES}
+        self.store = VersionedStore(spark, f"{root}/state", {
+            table: LIST_SCHEMA if table in KEYED_TABLES else schema for table, schema in WAREHOUSE_TABLES.items()})
+        self.store.create_if_absent()
+
+    def read(self, table: str, parts: list[int] | None = None) -> DataFrame:
+        listed = self.store.read(table)
+        return self.parted[table].read(self.spark, listed, parts) if table in self.parted else listed
+
+    def last_id(self, table: str) -> int:
+        return last_id(self.store.read(table))
+
+    def commit(self, changed: dict[str, DataFrame], tag: str | None) -> None:
+        """Publish the rows of all touched parts."""
+        self.store.commit({table: self.parted[table].rewrite(self.store.read(table), rows)
+                           for table, rows in changed.items()}, tag=tag)
+
+
+def merge_companies(companies: DataFrame, rows: DataFrame, start: int) -> DataFrame:
+    """Dimension after the load: existing names keep their row and id, new ids lie above ``start``.
+
+    ``companies`` must hold every row that has one of the incoming names.
+    """
     firsts = first_by_key(rows.select("name", "industry", "headquarters", "batch", "row_seq"),
                           ["name"], ["batch", "row_seq"])
     new = firsts.join(companies.select("name"), "name", "left_anti")
-    start = companies.agg(F.coalesce(F.max("company_id"), F.lit(0))).first()[0]
     new = ordered_ids(new, ["batch", "row_seq"], start=start, id_col="company_id")
     return companies.unionByName(new.select(*companies.columns))
 
 
-def merge_facts(facts: DataFrame, companies: DataFrame, rows: DataFrame) -> DataFrame:
+def merge_facts(facts: DataFrame, keyed: DataFrame, start: int) -> DataFrame:
     """Facts after the load: the last incoming row per (company, year) replaces the old one.
 
-    A key that already had a fact keeps its financial id; new keys get ids
-    above every id in use.
+    ``keyed`` are the incoming rows with their company ids. A key that already
+    had a fact keeps its financial id; new keys get ids above ``start``.
     """
-    keyed = lookup_surrogate_key(rows, companies, "name", "company_id")
     lasts = last_by_key(keyed.select("company_id", "year", "batch", "row_seq", *FACT_COLUMNS),
                         ["company_id", "year"], ["batch", "row_seq"])
     old_ids = facts.select("company_id", "year", "financial_id")
     kept = facts.join(lasts.select("company_id", "year"), ["company_id", "year"], "left_anti")
     replaced = lasts.join(old_ids, ["company_id", "year"], "left")
-    start = facts.agg(F.coalesce(F.max("financial_id"), F.lit(0))).first()[0]
     fresh = ordered_ids(replaced.where(F.col("financial_id").isNull()).drop("financial_id"),
                         ["batch", "row_seq"], start=start, id_col="financial_id")
     updated = replaced.where(F.col("financial_id").isNotNull()).unionByName(fresh)
@@ -103,26 +132,29 @@ def merge_facts(facts: DataFrame, companies: DataFrame, rows: DataFrame) -> Data
 
 
 def load_warehouse(spark: SparkSession, root: str, batches: Sequence[tuple[DataFrame, int]],
-                   tag: str | None = None) -> VersionedStore:
+                   tag: str | None = None) -> Warehouse:
     """Load cleaned lists, in order, into the warehouse stored at ``root``.
 
-    The tables are created empty if absent, even when the load is then rejected. The new state is written as a new
-    version and published only when complete, so a stopped load leaves the
-    previous state and rerunning it finishes the job; rerunning with the same
-    input leaves the same rows and ids. A load with a ``tag`` that was already
-    committed is skipped, so a replayed stream batch is applied once.
+    The tables are created empty if absent, even when the load is then rejected.
+    Only the parts that hold incoming keys are read and written anew. They are
+    published once complete, so a stopped load leaves the previous state and
+    rerunning it finishes the job; rerunning with the same input leaves the same
+    rows and ids. A load is skipped if its ``tag`` is that of the newest one, so a
+    replayed stream batch is applied once, while older lists can return.
     """
-    store = VersionedStore(spark, root, WAREHOUSE_TABLES)
-    store.create_if_absent()
-    if tag is not None and tag in store.committed_tags():
-        return store
+    warehouse = Warehouse(spark, root)
+    if tag is not None and tag == warehouse.store.newest_tag():
+        return warehouse
     rows = arrivals(batches)
     reject_null_names(rows)
-    companies = merge_companies(store.read("companies"), rows)
+    parts = warehouse.parted["companies"].touched(rows)
+    companies = merge_companies(warehouse.read("companies", parts), rows, warehouse.last_id("companies"))
     companies = companies.checkpoint(eager=True)
-    facts = merge_facts(store.read("financial_data"), companies, rows)
-    store.commit({"companies": companies, "financial_data": facts}, tag=tag)
-    return store
+    keyed = lookup_surrogate_key(rows, companies, "name", "company_id")
+    parts = warehouse.parted["financial_data"].touched(keyed)
+    facts = merge_facts(warehouse.read("financial_data", parts), keyed, warehouse.last_id("financial_data"))
+    warehouse.commit({"companies": companies, "financial_data": facts}, tag)
+    return warehouse
 
 
 def facts_with_companies(companies: DataFrame, facts: DataFrame) -> DataFrame:

@@ -45,14 +45,21 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "NaN", "nan", "
 PAGES_PER_FILE = 100_000
 
 
-def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
+# Quoted fields may hold line breaks, so a reader can't split a file: one task reads it whole.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
+              rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as CSV part files under a new folder ``path``, columns in order.
 
+    No file has more than ``rows_per_file`` rows, so a large table is read back by many tasks.
+
     The folder must not exist yet: a rerun writes a new folder rather than
     deleting an older one, so readers of the previous output are never broken.
     """
     out = df.select(*columns) if columns else df
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 # A null marker no text field contains: with it only an unquoted empty field

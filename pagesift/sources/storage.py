@@ -101,95 +101,22 @@ class VersionedStore:
         return (self.spark.read.schema(self.schemas[table])
                 .parquet(self._table_path(table, version, token)))
 
-    def committed_tags(self) -> set[str]:
-        """Tags of committed versions (see ``commit``)."""
-        return {token.split("~", 1)[1] for _, token in self._commits() if "~" in token}
+    def newest_tag(self) -> str | None:
+        """The tag of the current version (see ``commit``)."""
+        commits = self._commits()
+        return commits[-1][1].partition("~")[2] or None if commits else None
 
-    def commit(self, tables: dict[str, DataFrame], tag: str | None = None,
-               appends: dict[str, DataFrame] | None = None) -> int:
+    def commit(self, tables: dict[str, DataFrame], tag: str | None = None) -> int:
         """Write all tables as the next version, then publish it atomically.
 
-        Tables not given are carried over from the current version. Tables in
-        ``appends`` are append-only logs: only the given rows are written, as
-        a new chunk (see :meth:`read_chunks`). A ``tag`` names the change (for
-        example a stream's batch id); committing a tag that is already
-        committed does nothing, which makes retried batches idempotent.
+        Tables not given are carried over from the current version. A ``tag``
+        names the change, for example by a stream's batch id.
         """
-        if tag is not None and tag in self.committed_tags():
-            return self.current_version()
-        appends = appends or {}
         current = self.current_version()
         version = 0 if current is None else current + 1
         token = uuid.uuid4().hex[:12] + (f"~{tag}" if tag else "")
         for table in self.schemas:
-            if table in appends:
-                appends[table].write.mode("errorifexists").parquet(
-                    f"{self.root}/{table}/chunk-v={version:08d}-{token}")
-                continue
-            df = tables.get(table)
-            if df is None:
-                if not self._is_table(table):
-                    continue
-                df = self.read(table)
-            df.write.mode("errorifexists").parquet(self._table_path(table, version, token))
-        self._fs.touch(f"{self.root}/_commits/{version:08d}-{token}")
-        return version
-
-    def _is_table(self, table: str) -> bool:
-        """False for append-only logs, which are never rewritten."""
-        return not any(n.startswith(("chunk-", "base-"))
-                       for n in self._fs.list_names(f"{self.root}/{table}"))
-
-    def _live_chunks(self, table: str) -> list[str]:
-        """Committed chunk folders from the newest committed base on, oldest first."""
-        committed = {f"{v:08d}-{t}" for v, t in self._commits()}
-        found = []
-        for name in self._fs.list_names(f"{self.root}/{table}"):
-            kind, _, rest = name.partition("-v=")
-            if kind in ("chunk", "base") and rest in committed:
-                found.append((int(rest.split("-")[0]), kind, name))
-        found.sort()
-        bases = [i for i, (_, kind, _) in enumerate(found) if kind == "base"]
-        start = bases[-1] if bases else 0
-        return [name for _, _, name in found[start:]]
-
-    def read_chunks(self, table: str) -> DataFrame:
-        """The live chunks of an append-only log, with their version as ``_v``.
-
-        Live chunks are the newest base written by :meth:`compact` and every
-        chunk committed after it.
-        """
-        names = self._live_chunks(table)
-        if not names:
-            return self.spark.createDataFrame([], f"{self.schemas[table]}, _v int")
-        version = F.regexp_extract("_metadata.file_path", r".*/(?:chunk|base)-v=(\d+)-", 1)
-        return (self.spark.read.schema(self.schemas[table])
-                .parquet(*[f"{self.root}/{table}/{name}" for name in names])
-                .withColumn("_v", version.cast("int")))
-
-    def compact(self, table: str, rows: DataFrame) -> int:
-        """Fold an append-only log into one base chunk holding ``rows``.
-
-        ``rows`` is the log's current content (for example
-        :meth:`read_latest`), computed before the call. Older chunks stay on
-        disk but are no longer read once the new version is committed.
-        """
-        current = self.current_version()
-        version = 0 if current is None else current + 1
-        token = uuid.uuid4().hex[:12] + "~compact"
-        data = rows.drop("_v") if "_v" in rows.columns else rows
-        data.write.mode("errorifexists").parquet(f"{self.root}/{table}/base-v={version:08d}-{token}")
-        for other in self.schemas:
-            if other != table and self._is_table(other):
-                self.read(other).write.mode("errorifexists").parquet(
-                    self._table_path(other, version, token))
+            rows = tables[table] if table in tables else self.read(table)
+            rows.write.mode("errorifexists").parquet(self._table_path(table, version, token))
         self._fs.touch(f"{self.root}/_commits/{version:08d}-{token}")
         return version
-
-    def read_latest(self, table: str, keys: list[str]) -> DataFrame:
-        """The newest row per key of an append-only log of updates."""
-        log = self.read_chunks(table)
-        values = [c for c in log.columns if c not in keys and c != "_v"]
-        return (log.groupBy(*keys)
-                .agg(F.max_by(F.struct(*values), F.col("_v")).alias("_row"))
-                .select(*keys, "_row.*"))

@@ -5,9 +5,11 @@ data), keeps its progress in a checkpoint folder and writes exactly once:
 
 * stateless record streams go to a Parquet file sink, whose commit log makes
   replayed micro-batches invisible;
-* stateful results (counts, snapshots, loads, upserts) are merged per
-  micro-batch into a versioned store whose commit is tagged with the batch id,
-  so a batch replayed after a restart is skipped.
+* counts, snapshots and patient lines are plain Parquet folders, one per
+  micro-batch, which readers reduce to the newest row of each key. A batch
+  replayed after a restart adds the same rows again, which changes nothing;
+* upserts go to the warehouse, tagged with the batch id, so that a replayed
+  batch is skipped.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how a scheduled job (or a test) drives a stream; the same queries run
@@ -16,6 +18,8 @@ continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +33,7 @@ from pagesift.plans import pages as pg
 from pagesift.plans import patients as pt
 from pagesift.plans import warehouse as wh
 from pagesift.sources import html as hx
-from pagesift.sources.storage import VersionedStore
+from pagesift.sources.storage import list_names
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -82,11 +86,25 @@ def dedup_items_stream(cards: DataFrame, sink: str, checkpoint: str) -> Streamin
             .trigger(availableNow=True).start(sink))
 
 
-# ---- stateful results merged into versioned stores ---------------------------------
+# ---- changed rows per micro-batch ---------------------------------------------------
+
+def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Keep a micro-batch's changed rows in a folder of their own."""
+    rows.write.mode("append").parquet(f"{folder}/batch={batch_id}")
+
 
-def _append_updates(store: VersionedStore, table: str, updates: DataFrame, tag: str) -> None:
-    """Append a batch's changed rows; readers take the newest row per key."""
-    store.commit({}, tag=tag, appends={table: updates})
+def batch_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all batches with their ``batch``."""
+    schema = f"{schema}, batch bigint"
+    if not list_names(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in [*keys, "batch"]]
+    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+            .select(*keys, "_row.*"))
 
 
 HOST_COUNTS_SCHEMA = "host string, window_start timestamp, n_fetches bigint, n_failed bigint"
@@ -105,11 +123,9 @@ def host_counts_stream(fetches: DataFrame, store_dir: str, checkpoint: str,
                              pg.is_ok().alias("ok"))
               .groupBy("host", "window_start")
               .agg(F.count(F.lit(1)).alias("n_fetches"), F.count_if(~F.col("ok")).alias("n_failed")))
-    spark = fetches.sparkSession
-    store = VersionedStore(spark, store_dir, {name: HOST_COUNTS_SCHEMA})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _append_updates(store, name, batch, f"b{batch_id}")
+        append_batch(batch, f"{store_dir}/{name}", batch_id)
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -126,100 +142,80 @@ def snapshot_stream(fetches: DataFrame, store_dir: str, checkpoint: str,
     reads the newest row per URL.
     """
     snap = pg.snapshot(fetches)
-    store = VersionedStore(fetches.sparkSession, store_dir, {name: SNAPSHOT_SCHEMA})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _append_updates(store, name, batch, f"b{batch_id}")
+        append_batch(batch, f"{store_dir}/{name}", batch_id)
 
     return (snap.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-VERDICT_SCHEMA = "source_file string, n_lines bigint, first_bad_line bigint"
+VERDICT_SCHEMA = "source_file string, n_lines bigint, first_bad_line bigint, attempt string"
 
 
 def patient_load_stream(lines: DataFrame, store_dir: str, checkpoint: str) -> StreamingQuery:
     """Load patient lines file by file as they arrive.
 
-    Each micro-batch updates the per-file verdicts (one small row per file)
-    and appends its typed lines of files not yet rejected as a new chunk; the
-    patient table is the chunks of files still accepted, so a bad line that
-    arrives late removes its file's earlier rows without rewriting the table.
-    Verdicts and chunk are committed together, tagged with the batch id.
+    Each micro-batch writes its typed lines, then one small row per file with
+    the number of lines and the first bad one. The patient table is the lines of
+    files without a bad line in any batch, so a bad line that arrives late
+    removes its file's earlier rows without rewriting the table. A replayed batch
+    writes its lines again; only those of one attempt per batch count.
     """
     spark = lines.sparkSession
-    store = patient_store(spark, store_dir)
-    columns = [c.split(" ")[0] for c in pt.TABLE_SCHEMA.split(", ")]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id}"
-        if tag in store.committed_tags():
-            return
-        ok = pt.line_passes()
-        batch = batch.checkpoint(eager=True)
-        seen = batch.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.when(~ok, F.col("line_no"))).alias("bad"))
-        old = store.read("verdicts")
-        verdicts = (old.join(seen, "source_file", "full")
-                    .select("source_file",
-                            (F.coalesce("n_lines", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n_lines"),
-                            F.least("first_bad_line", "bad").alias("first_bad_line")))
-        verdicts = verdicts.checkpoint(eager=True)
-        rejected = verdicts.where(F.col("first_bad_line").isNotNull()).select("source_file")
+        earlier = _file_batches(spark, store_dir).where(F.col("batch") < batch_id)
         # Ids are dense within a batch, so no earlier id exceeds the number of earlier lines.
-        start = old.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
-        new_rows = pt.cast_lines(batch.join(rejected, "source_file", "left_anti"))
-        new_rows = (ordered_positions(new_rows, pt.KEYS)
-                    .withColumn("id", F.col("pos") + F.lit(start)).select(*columns))
-        store.commit({"verdicts": verdicts}, tag=tag, appends={"diabetes_data": new_rows})
+        start = earlier.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{store_dir}/lines/batch={batch_id}/attempt={attempt}"
+        (ordered_positions(pt.staged_lines(batch), pt.KEYS)
+         .withColumn("id", F.col("pos") + F.lit(start)).drop("pos").write.parquet(path))
+        verdicts = pt.file_verdicts(spark.read.parquet(path))
+        append_batch(verdicts.select("source_file", "n_lines", "first_bad_line", F.lit(attempt).alias("attempt")),
+                     f"{store_dir}/verdicts", batch_id)
 
     return (lines.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def patient_store(spark: SparkSession, store_dir: str) -> VersionedStore:
-    return VersionedStore(spark, store_dir, {"verdicts": VERDICT_SCHEMA,
-                                             "diabetes_data": pt.TABLE_SCHEMA})
-
-
-def loaded_patients(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The patient table a stream maintains: rows of files with no bad line."""
-    store = patient_store(spark, store_dir)
-    accepted = store.read("verdicts").where(F.col("first_bad_line").isNull()).select("source_file")
-    return store.read_chunks("diabetes_data").drop("_v").join(accepted, "source_file", "left_semi")
+def _file_batches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per file and batch: its lines and first bad line, by the attempt that counts."""
+    rows = batch_rows(spark, f"{store_dir}/verdicts", VERDICT_SCHEMA)
+    return (rows.groupBy("source_file", "batch")
+            .agg(F.min_by(F.struct("n_lines", "first_bad_line", "attempt"), "attempt").alias("_row"))
+            .select("source_file", "batch", "_row.*"))
 
 
-def compact_updates(spark: SparkSession, store_dir: str, name: str, schema: str,
-                    keys: list[str]) -> int:
-    """Fold an update log (host counts or snapshots) into its newest rows."""
-    store = VersionedStore(spark, store_dir, {name: schema})
-    latest = store.read_latest(name, keys).checkpoint(eager=True)
-    return store.compact(name, latest)
+def verdict_report(store_dir: str, spark: SparkSession) -> DataFrame:
+    """Per file: its lines so far, and whether all of them pass."""
+    files = _file_batches(spark, store_dir).groupBy("source_file").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("first_bad_line").alias("first_bad_line"))
+    accepted = F.col("first_bad_line").isNull()
+    return files.select(
+        "source_file", "n_lines", accepted.alias("accepted"),
+        F.when(accepted, F.col("n_lines")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
+        "first_bad_line")
 
 
-def compact_patients(spark: SparkSession, store_dir: str) -> int:
-    """Fold the patient chunks into one base holding the rows of accepted files."""
-    store = patient_store(spark, store_dir)
-    return store.compact("diabetes_data", loaded_patients(spark, store_dir).checkpoint(eager=True))
+def loaded_patients(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The patient table a stream maintains: rows of files with no bad line."""
+    attempts = _file_batches(spark, store_dir).select("batch", "attempt").distinct().collect()
+    if not attempts:
+        return spark.createDataFrame([], pt.TABLE_SCHEMA)
+    lines = spark.read.schema(pt.TABLE_SCHEMA).parquet(
+        *[f"{store_dir}/lines/batch={row['batch']}/attempt={row['attempt']}" for row in attempts])
+    accepted = verdict_report(store_dir, spark).where("accepted").select("source_file")
+    return lines.join(accepted, "source_file", "left_semi")
 
 
 def host_counts(spark: SparkSession, store_dir: str, name: str = "host_counts") -> DataFrame:
-    store = VersionedStore(spark, store_dir, {name: HOST_COUNTS_SCHEMA})
-    return store.read_latest(name, ["host", "window_start"])
+    return newest_rows(batch_rows(spark, f"{store_dir}/{name}", HOST_COUNTS_SCHEMA), ["host", "window_start"])
 
 
 def page_snapshot(spark: SparkSession, store_dir: str, name: str = "page_snapshot") -> DataFrame:
-    store = VersionedStore(spark, store_dir, {name: SNAPSHOT_SCHEMA})
-    return store.read_latest(name, ["url"])
-
-
-def verdict_report(store_dir: str, spark: SparkSession) -> DataFrame:
-    store = patient_store(spark, store_dir)
-    accepted = F.col("first_bad_line").isNull()
-    return store.read("verdicts").select(
-        "source_file", "n_lines", accepted.alias("accepted"),
-        F.when(accepted, F.col("n_lines")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-        "first_bad_line")
+    return newest_rows(batch_rows(spark, f"{store_dir}/{name}", SNAPSHOT_SCHEMA), ["url"])
 
 
 def ranking_upsert_stream(rows: DataFrame, year: int, store_dir: str, checkpoint: str,

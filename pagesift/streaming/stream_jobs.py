@@ -13,7 +13,6 @@ from pagesift.plans import companies as co
 from pagesift.plans import patients as pt
 from pagesift.plans import warehouse as wh
 from pagesift.session import lasting_dir
-from pagesift.sources.storage import VersionedStore
 from pagesift.streaming import jobs as st
 
 
@@ -61,5 +60,5 @@ def stream_ranking_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = st.read_stream(spark, data_dir, table)
         st.run_until_caught_up(st.ranking_upsert_stream(
             rows, year, f"{out}/warehouse", f"{out}/checkpoint-{year}", label))
-    store = VersionedStore(spark, f"{out}/warehouse", wh.WAREHOUSE_TABLES)
+    store = wh.Warehouse(spark, f"{out}/warehouse")
     return wh.facts_with_companies(store.read("companies"), store.read("financial_data"))

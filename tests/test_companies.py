@@ -143,12 +143,12 @@ def test_warehouse_rejects_null_name_and_keeps_tables(spark):
     c24, c23 = _lists(spark)
     root = work_dir(spark, "test_warehouse_null")
     store = wh.load_warehouse(spark, root, [(c24, 2024)])
-    version = store.current_version()
+    version = store.store.current_version()
     bad = c23.unionByName(spark.createDataFrame(
         [(9, 9, None, "Gas", 1.0, 1.0, 1.0, "Q", False, 2023)], CLEAN23))
     with pytest.raises(ValueError):
         wh.load_warehouse(spark, root, [(bad, 2023)])
-    assert store.current_version() == version
+    assert store.store.current_version() == version
     assert store.read("companies").count() == 2
 
 
@@ -157,7 +157,7 @@ def test_stopped_load_leaves_previous_version(spark):
     root = work_dir(spark, "test_warehouse_stop")
     store = wh.load_warehouse(spark, root, [(c24, 2024)])
     # An attempt that wrote table files but stopped before its commit marker.
-    store.read("companies").write.parquet(f"{root}/companies/v=00000009-stopped")
+    store.read("companies").write.parquet(f"{root}/companies/stopped")
     assert store.read("companies").count() == 2
     wh.load_warehouse(spark, root, [(c23, 2023)])
     assert store.read("companies").count() == 3
@@ -198,3 +198,21 @@ def test_reports_run_over_warehouse(spark, sf_small):
     zero = yoy[yoy.revenue_2023 == 0]
     assert zero.revenue_growth.isna().all()
 
+
+
+def test_upserts_touch_only_their_parts_and_older_lists_return(spark):
+    def names(revenue, count=60):
+        rows = [(k, f"Company {k}", "Steel", "Pune", revenue) for k in range(count)]
+        return spark.createDataFrame(rows, "row_seq long, name string, industry string, headquarters string, revenue double")
+
+    root = work_dir(spark, "test_parts")
+    facts = wh.load_warehouse(spark, root, [(names(1.0), 2024)], tag="a").read("financial_data")
+    ids = {r["company_id"]: r["financial_id"] for r in facts.collect()}
+    changed = wh.load_warehouse(spark, root, [(names(2.0, 1), 2024)], tag="b").read("financial_data")
+    before, after = set(facts.inputFiles()), set(changed.inputFiles())
+    assert len(after - before) == 1 and len(before - after) == 1 and len(before) > 5
+    assert sorted(r["revenue"] for r in changed.collect()) == [1.0] * 59 + [2.0]
+    # A replayed load changes nothing; the first list comes back under its old tag.
+    assert set(wh.load_warehouse(spark, root, [(names(9.0), 2024)], tag="b").read("financial_data").inputFiles()) == after
+    back = wh.load_warehouse(spark, root, [(names(1.0), 2024)], tag="a").read("financial_data").collect()
+    assert {r["revenue"] for r in back} == {1.0} and {r["company_id"]: r["financial_id"] for r in back} == ids

@@ -78,6 +78,6 @@ def test_ranking_tables_and_named_reports(spark, sf_mid):
     # before the lists shifts it onto the 2024 table.
     assert rows[("2023", 1)]["cells"] == ["1", "A"] and rows[("2023", 2)]["error"] == "width"
     named = report_jobs.run_report(spark, sf_mid, "top_by_revenue").collect()
-    direct = company_reports.report(spark, "top_by_revenue").collect()
+    direct = company_reports.REPORTS["top_by_revenue"](*company_jobs.warehouse(spark, sf_mid)).collect()
     assert named == direct and len(named) == 10
     assert set(report_jobs.report_names()) >= {"top_by_revenue", "patients_by_gender"}

@@ -83,15 +83,14 @@ def test_ranking_stream_equals_batch_load(spark, sf_small):
     assert streamed.exceptAll(loaded).isEmpty()
 
 
-def test_compaction_keeps_content(spark, sf_small):
+def test_host_counts_survive_a_replayed_batch(spark, sf_small):
     pages = read_table(spark, sf_small, "web_pages")
-    src = work_dir(spark, "test_compact_src")
+    src = work_dir(spark, "test_counts_src")
     _arrive(pages.where("page_id % 2 = 0"), src, "001")
-    out = work_dir(spark, "test_compact_out")
+    out = work_dir(spark, "test_counts_out")
     stream = st.read_stream_files(spark, src, pages.schema, max_files=1)
     st.run_until_caught_up(st.host_counts_stream(stream, f"{out}/store", f"{out}/cp"))
-    st.compact_updates(spark, f"{out}/store", "host_counts", st.HOST_COUNTS_SCHEMA,
-                       ["host", "window_start"])
+    st.append_batch(st.host_counts(spark, f"{out}/store"), f"{out}/store/host_counts", 0)
     _arrive(pages.where("page_id % 2 = 1"), src, "002")
     st.run_until_caught_up(st.host_counts_stream(stream, f"{out}/store", f"{out}/cp"))
     got = st.host_counts(spark, f"{out}/store")
