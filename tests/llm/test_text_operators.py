@@ -134,6 +134,13 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixing.mixed(table).count() == sum(r["copies"] for r in got)
 
 
+def test_one_very_long_document_does_not_miss_the_target(docs):
+    rows = [(k, prose(k, 2000 if k % 40 == 0 else 15 + k % 60), "abc"[k % 3]) for k in range(240)]
+    for seed in range(3):
+        got = mixing.words_taken(docs(rows), seed=seed).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+        assert all(r["taken"] == pytest.approx(r["target"], rel=0.03) for r in got)
+
+
 def test_quality_classifier_needs_no_labels(spark, docs):
     good = [(k, ". ".join(prose(k + s, 12).capitalize() for s in range(4)) + ".", "a") for k in range(0, 600, 4)]
     poor = [(1000 + k, " ".join(w.upper() + "!!" for w in prose(k, 50).split()), "a") for k in range(25)]
