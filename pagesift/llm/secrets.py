@@ -91,18 +91,27 @@ def proposed(texts: DataFrame, path: str) -> DataFrame:
             .select("doc", "found.start", "found.end", array_to_vector("found.features").alias("features")))
 
 
-def train(findings: DataFrame, trees: int = 40, depth: int = 8) -> RandomForestClassificationModel:
-    """Fit the forest to labelled findings.
+def train(findings: DataFrame, trees: int = 40, depth: int = 8) -> RandomForestClassificationModel | None:
+    """Fit the forest to labelled findings; None if there are none.
 
     Each row has ``text``, ``path``, the finding's ``value_start`` in the text, and ``is_secret``.
     """
     rows = (proposed(findings, "path").filter("start = doc.value_start")
             .select("features", F.col("doc.is_secret").cast("double").alias("label")))
+    if rows.isEmpty():
+        return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(rows)
 
 
-def scan(docs: DataFrame, model: RandomForestClassificationModel, path: str = "path") -> DataFrame:
-    """One row per candidate: ``doc_id``, ``start`` and ``end`` in the text, ``score`` and ``is_secret``."""
-    judged = model.transform(proposed(docs.select("doc_id", "text", path), path))
+def scan(docs: DataFrame, model: RandomForestClassificationModel | None, path: str = "path") -> DataFrame:
+    """One row per candidate: ``doc_id``, ``start`` and ``end`` in the text, ``score`` and ``is_secret``.
+
+    Null and empty texts have no candidates, and rows that repeat are scanned each. Without a forest, every
+    candidate passes for a secret, with score 1.
+    """
+    found = proposed(docs.select("doc_id", "text", path), path)
+    if model is None:
+        return found.select("doc.doc_id", "start", "end", F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
+    judged = model.transform(found)
     score = vector_to_array("probability")[1]
     return judged.select("doc.doc_id", "start", "end", score.alias("score"), (score >= 0.5).alias("is_secret"))

@@ -91,3 +91,15 @@ def test_forest_tells_secrets_from_checksums(spark):
     model = secrets.train(rows.filter("id < 300"), trees=10)
     found = secrets.scan(rows.filter("id >= 300").withColumnRenamed("id", "doc_id"), model)
     assert found.filter("is_secret != (doc_id % 2 = 0)").isEmpty() and found.count() == 100
+
+
+def test_secret_scan_without_findings_or_documents(spark):
+    # The value is not a real credential.
+    text = "password = Winter2024 " * 2000
+    docs = spark.createDataFrame([(1, text, None, "x"), (1, text, None, "x"), (2, None, "a", "x"), (3, "", "a", "x")],
+                                 "doc_id long, text string, path string, score string")
+    nothing = docs.limit(0).selectExpr("text", "path", "1L AS value_start", "true AS is_secret")
+    model = secrets.train(nothing)
+    found = secrets.scan(docs, model).groupBy("doc_id", "is_secret").count().collect()
+    assert model is None and [tuple(r) for r in found] == [(1, True, 4000)]
+    assert secrets.scan(docs.limit(0), model).isEmpty()
