@@ -64,22 +64,26 @@ def line_templates(words: Column) -> Column:
     n = F.size(words)
     third = F.ceil((n - LEADING_WORDS) / 3).cast("int")
 
-    def without(kind: int, first: Column, length: Column) -> Column:
-        return template_hash(kind, first, n, F.slice(words, 1, first - 1),
-                             F.slice(words, first + length, F.greatest(n - first - length + 1, F.lit(0))))
-
-    thirds = [without(LINE, F.lit(LEADING_WORDS + 1) + third * k, third) for k in range(3)]
-    single = F.transform(F.sequence(F.lit(LEADING_WORDS + 1), F.greatest(n, F.lit(LEADING_WORDS + 1))),
-                         lambda k: without(OPEN_WORD, k, F.lit(1)))
-    return (F.when(n >= PASSAGE_WORDS, F.array(template_hash(PASSAGE, words), *thirds))
+    def open_word(k: Column) -> Column:
+        return template_hash(OPEN_WORD, k, F.slice(words, 1, k - 1), F.slice(words, k + 1, n))
+
+    def open_thirds(parts: Column) -> Column:
+        return F.array(template_hash(PASSAGE, n, parts), *[
+            template_hash(LINE, n, *[F.lit(0) if k == left_open else parts[k] for k in range(4)]) for left_open in (1, 2, 3)])
+
+    # Each word of a passage is hashed once, with its third.
+    passage = bound(F.array(F.xxhash64(F.slice(words, 1, LEADING_WORDS)), *[
+        F.xxhash64(F.slice(words, LEADING_WORDS + 1 + third * k, third)) for k in range(3)]), open_thirds)
+    single = F.transform(F.sequence(F.lit(LEADING_WORDS + 1), F.greatest(n, F.lit(LEADING_WORDS + 1))), open_word)
+    return (F.when(n >= PASSAGE_WORDS, passage)
             .when(n >= MIN_OPEN_WORDS, F.concat(F.array(template_hash(LINE, words)), single))
             .otherwise(F.array(template_hash(LINE, words))))
 
 
 def start_marks(words: Column) -> Column:
     """Marks of how a line begins: the longer the line, the more."""
-    return F.transform(F.sequence(F.lit(0), (F.size(words) / MARK_WORDS).cast("int")),
-                       lambda k: F.xxhash64(k, F.slice(words, 1, START_WORDS)))
+    counts = F.sequence(F.lit(0), (F.size(words) / MARK_WORDS).cast("int"))
+    return bound(F.xxhash64(F.slice(words, 1, START_WORDS)), lambda start: F.transform(counts, lambda k: F.xxhash64(k, start)))
 
 
 def picked_pairs(marks: Column) -> Column:
