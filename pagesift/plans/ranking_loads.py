@@ -85,11 +85,11 @@ def load_pages(spark: SparkSession, root: str, web_pages: DataFrame, work: str)
     facts = PartedTable(f"{root}/fact_parts", FACTS_SCHEMA, ("company_id", "year"))
     if not tables.isEmpty():
         rows = ranking_rows(tables)
-        incoming = arrivals(rows)
+        incoming = arrivals(rows).checkpoint()
         listed = store.read("companies")
         known = companies.read(spark, listed, companies.touched(incoming))
         merged = wh.merge_companies(known, incoming, last_id(listed)).checkpoint()
-        new_facts = incoming.join(merged.select("name", "company_id"), "name")
+        new_facts = incoming.join(merged.select("name", "company_id"), "name").checkpoint()
         stored = facts.read(spark, store.read("facts"), facts.touched(new_facts))
         latest = last_by_key(stored.unionByName(new_facts.select(*stored.columns)),
                              ["company_id", "year"], ["batch", "row_seq"]).select(*stored.columns)

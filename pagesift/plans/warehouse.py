@@ -145,12 +145,13 @@ def load_warehouse(spark: SparkSession, root: str, batches: Sequence[tuple[DataF
     warehouse = Warehouse(spark, root)
     if tag is not None and tag == warehouse.store.newest_tag():
         return warehouse
-    rows = arrivals(batches)
+    # Several steps read the incoming rows, so they are cleaned once.
+    rows = arrivals(batches).checkpoint()
     reject_null_names(rows)
     parts = warehouse.parted["companies"].touched(rows)
     companies = merge_companies(warehouse.read("companies", parts), rows, warehouse.last_id("companies"))
     companies = companies.checkpoint(eager=True)
-    keyed = lookup_surrogate_key(rows, companies, "name", "company_id")
+    keyed = lookup_surrogate_key(rows, companies, "name", "company_id").checkpoint()
     parts = warehouse.parted["financial_data"].touched(keyed)
     facts = merge_facts(warehouse.read("financial_data", parts), keyed, warehouse.last_id("financial_data"))
     warehouse.commit({"companies": companies, "financial_data": facts}, tag)
