@@ -7,7 +7,8 @@ whole page if it marks none. For every other element the density is computed: ch
 by the share of text and tags in links. The element whose children have the largest sum of
 densities holds the bulk of the article. From there the choice widens to each enclosing
 element that is at least as dense as the page's body, so headings and short paragraphs next
-to the bulk stay in. Blocks that are almost only links count as menus.
+to the bulk stay in. Blocks that are almost only links count as menus, unless they stand in an
+article element or between two paragraphs of text, as a list of sources does.
 
 Character references are decoded, white space within a block becomes one space, and blocks
 are joined by line feeds. Null and empty pages, and pages without text, give an empty text.
@@ -28,7 +29,7 @@ from pyspark.sql.types import StringType
 
 from pagesift.session import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)(?:((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|([^>]*+)>)""",
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)(?:((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|([^>]*+)>)""",
                     re.S)
 CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!?].*", re.S)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -49,14 +50,14 @@ NO_TEXT_TAGS = frozenset("""head script style noscript template title textarea s
 OTHER_TAGS = frozenset("nav footer aside form dialog menu".split())
 OTHER_MARKS = frozenset("""ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent contentinfo complementary cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation
-    newsletter notice notices popup promo replies respond search share sharing sidebar social sponsor sponsored subscribe
+    newsletter notice notices popup promo recommended related replies respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
 #: A site's header is not part of an article, but an article may have a header of its own.
 HEADER_MARKS = frozenset(("header", "masthead"))
 #: What may stand before and after such marks in a class or id, joined by "-" or "_".
 MARK_PREFIXES = "site page main global top bottom left right primary secondary mobile sticky blog post entry".split()
-MARK_SUFFIXES = """area banner bar block body box button buttons container content form group inner item items links list section
-    text thread title wrap wrapper""".split()
+MARK_SUFFIXES = """area articles banner bar block body box button buttons container content form group inner item items links list posts section
+    stories text thread title wrap wrapper""".split()
 #: Elements that hold the article and are judged by density, whatever their class says.
 CONTAINERS = frozenset(("html", "body", "main", "article"))
 #: Share of characters in links from which a block with several links is a menu.
@@ -213,9 +214,12 @@ def article_text(source: str | None) -> str:
     root = max(range(n), key=sums.__getitem__)
     while root and dense[page.parent[root]] >= dense[0]:
         root = page.parent[root]
+    paragraphs = [node for node in range(n) if page.tag[node] == "p" and not page.other[node]
+                  and chars[node] - link_chars[node] > MENU_LINKS * chars[node]]
+    first, last = (paragraphs[0], paragraphs[-1]) if paragraphs else (n, 0)
     inside = [False] * n
     for node in range(n):
-        menu = (link_tags[node] > 1 and page.tag[node] not in INLINE and page.tag[node] != "p"
+        menu = (not page.in_article[node] and not first < node < last and link_tags[node] > 1 and page.tag[node] not in INLINE and page.tag[node] != "p"
                 and link_chars[node] > MENU_LINKS * chars[node])
         inside[node] = (node == root or inside[page.parent[node]] and node > 0) and not page.other[node] and (
             node == root or not menu)

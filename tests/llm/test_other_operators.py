@@ -40,6 +40,34 @@ def test_wrappers_do_not_hide_the_article():
     assert article_text(f"<form><main>{story}</main></form>{comments}") == text
 
 
+def test_links_of_an_article_stay_and_menus_go():
+    story = "<p>The river rose for three days.</p>"
+    sources = "<ul><li><a href=a>Gauge data</a><li><a href=b>Rain maps</a></ul>"
+    text = "The river rose for three days."
+    assert article_text(f"<ul><li><a href=x>Home</a><li><a href=y>News</a></ul><article>{story}{sources}</article>") == (
+        f"{text}\nGauge data\nRain maps")
+    table = "<table><tr><td><a href=a>Elbe</a><td><a href=b>Oder</a></table>"
+    assert article_text(f"<div>{story}{table}{story}</div>{sources}") == f"{text}\nElbe\nOder\n{text}"
+    assert article_text(f"<article>{story}<div class='related-posts'>{sources}</div></article>") == text
+    assert article_text(f"{story}</>And then</ > it fell") == f"{text}\nAnd then it fell"
+
+
+def test_many_short_lists_find_near_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 60)
+    rng = np.random.default_rng(3)
+    base = vector_dedup.unit(rng.normal(size=(1500, 32)))
+    noise = vector_dedup.unit(rng.normal(size=base.shape))
+    points = np.concatenate([base, base + 0.3 * noise])
+    assert 1 < vector_dedup.splits_for(len(points)) < vector_dedup.splits_for(10 * len(points))
+    rows = [(k, point.tolist(), "one") for k, point in enumerate(points)]
+    got = vector_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    n_links = {r["vec_id"]: r["n_links"] for r in got.collect()}
+    unit = vector_dedup.unit(points)
+    expected = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert all(n_links[k] <= n for k, n in enumerate(expected))
+    assert sum(n_links.values()) >= 0.95 * expected.sum() > 2000
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
