@@ -8,6 +8,9 @@ table look-ups. A resident's own coding error tells how far off they can be at m
 of the list is missed, and the few that come near enough get their exact cosine computed in
 double precision. Pairs below the threshold are never linked.
 
+With the data the number of lists grows: a second set of centres splits every list alike, and vectors
+then visit more lists, so that a vector is copied equally often however many there are.
+
 Equal vectors of a label are one class that goes through the search once, so copies are linked
 without being compared. Crowded lists are dealt out in blocks to several tasks. Vectors that
 are null, empty or zero, that hold null or non-finite components, or that have no label link
@@ -31,6 +34,9 @@ MIN_COSINE = 0.93
 FIT_VECTORS = 20_000
 LISTS = 64
 PROBES = 6
+#: Lists that a vector visits once lists are split, and into how many a list is split at most.
+SPLIT_PROBES = 12
+MAX_SPLITS = 256
 SUBSPACES = 8
 CODES = 128
 KMEANS_ROUNDS = 12
@@ -67,17 +73,39 @@ def unit(points: np.ndarray) -> np.ndarray:
 
 
 class Quantiser:
-    """Coarse centres and one codebook per subspace, for vectors of one length."""
+    """Centres of lists and one codebook per subspace, for vectors of one length.
+
+    A list's centre is the sum of a coarse centre and one of ``splits`` offsets, which all coarse centres share.
+    """
 
-    def __init__(self, sample: np.ndarray):
-        self.centres = kmeans(sample, LISTS, 0)
-        rest = sample - self.centres[nearest_centres(sample, self.centres, 1)[:, 0]]
+    def __init__(self, sample: np.ndarray, splits: int = 1):
+        self.coarse, self.offsets = kmeans(sample, LISTS, 0), np.zeros((1, sample.shape[1]))
+        if splits > 1:
+            self.offsets = kmeans(sample - self.coarse[nearest_centres(sample, self.coarse, 1)[:, 0]], splits, 0)
+        rest = sample - self.centres(self.nearest_lists(sample)[:, 0])
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [kmeans(rest[:, part], CODES, k) for k, part in enumerate(self.parts)]
 
+    def centres(self, lists: np.ndarray | int) -> np.ndarray:
+        return self.coarse[lists // len(self.offsets)] + self.offsets[lists % len(self.offsets)]
+
+    def nearest_lists(self, points: np.ndarray) -> np.ndarray:
+        """The lists that each point visits, its own first."""
+        if len(self.offsets) == 1:
+            return nearest_centres(points, self.coarse, PROBES)
+        return np.concatenate([self.nearest_split_lists(part) for part in np.array_split(points, -(-len(points) // 512))])
+
+    def nearest_split_lists(self, points: np.ndarray) -> np.ndarray:
+        coarse = nearest_centres(points, self.coarse, SPLIT_PROBES)
+        rest = points[:, None] - self.coarse[coarse]
+        distance = (rest ** 2).sum(2)[:, :, None] - 2 * rest @ self.offsets.T + (self.offsets ** 2).sum(1)
+        lists = coarse[:, :, None] * len(self.offsets) + np.arange(len(self.offsets))
+        order = np.argsort(distance.reshape(len(points), -1), axis=1, kind="stable")[:, :SPLIT_PROBES]
+        return np.take_along_axis(lists.reshape(len(points), -1), order, 1)
+
     def encode(self, points: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
         """Codes of a list's residents, and how far each code is from its vector."""
-        rest = points - self.centres[home]
+        rest = points - self.centres(home)
         codes = np.stack([nearest_centres(rest[:, part], book, 1)[:, 0]
                           for part, book in zip(self.parts, self.books)], 1)
         coded = np.concatenate([book[codes[:, k]] for k, book in enumerate(self.books)], 1)
@@ -85,7 +113,7 @@ class Quantiser:
 
     def distances(self, points: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances of exact points to the coded residents of one list."""
-        rest = points - self.centres[home]
+        rest = points - self.centres(home)
         out = np.zeros((len(points), len(codes)))
         for k, (part, book) in enumerate(zip(self.parts, self.books)):
             table = ((rest[:, None, part] - book) ** 2).sum(2)
@@ -99,13 +127,20 @@ def vectors_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
+def splits_for(n: int) -> int:
+    """Into how many lists each of the first ones is split, so that a list's visitors fit one block on average."""
+    splits = -(-n * PROBES // (LISTS * BLOCK_ROWS))
+    return splits if splits <= 1 else min(MAX_SPLITS, -(-n * SPLIT_PROBES // (LISTS * BLOCK_ROWS)))
+
+
 def fit(classes: DataFrame) -> dict[int, Quantiser]:
     """A quantiser per vector length, fitted on a bounded draw from all classes."""
-    share = min(1.0, FIT_VECTORS / max(classes.count(), 1))
+    n = classes.count()
+    share, splits = min(1.0, FIT_VECTORS / max(n, 1)), splits_for(n)
     draw = classes.filter(F.pmod(F.xxhash64("class"), F.lit(1 << 30)) < share * (1 << 30))
     sample = draw.select("vector", F.size("vector").alias("length")).limit(2 * FIT_VECTORS).toArrow()
     lengths = sample["length"].to_numpy()
-    return {int(k): Quantiser(unit(vectors_of(sample.filter(pa.array(lengths == k))["vector"])))
+    return {int(k): Quantiser(unit(vectors_of(sample.filter(pa.array(lengths == k))["vector"])), splits)
             for k in np.unique(lengths)}
 
 
@@ -127,8 +162,7 @@ def visits(classes: DataFrame, fitted) -> DataFrame:
             lengths = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
             for length in np.unique(lengths):
                 rows = batch.filter(pa.array(lengths == length))
-                lists = nearest_centres(unit(vectors_of(rows["vector"])), quantiser_for(int(length), fitted.value).centres,
-                                        PROBES)
+                lists = quantiser_for(int(length), fitted.value).nearest_lists(unit(vectors_of(rows["vector"])))
                 n = lists.shape[1]
                 rows = rows.take(pa.array(np.repeat(np.arange(len(rows)), n)))
                 offsets = pa.array(np.arange(len(rows) + 1) * n, pa.int32())
@@ -144,14 +178,15 @@ def visits(classes: DataFrame, fitted) -> DataFrame:
 def in_blocks(visiting: DataFrame) -> DataFrame:
     """Deal out long lists: task (i, j) compares residents of block i with all vectors of block j."""
     key = ["label", "length", "list"]
-    blocks = visiting.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # At most one list in 8,192 visits needs several blocks, so these few can go to every task.
+    blocks = F.broadcast(visiting.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+                         .filter("blocks > 1"))
     own = F.pmod(F.hash("class"), F.col("blocks"))
     tasks = F.flatten(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.array(
         F.struct(F.col("block").alias("i"), k.alias("j")), F.struct(k.alias("i"), F.col("block").alias("j")))))
-    return (visiting.join(blocks, key).withColumn("block", own)
+    return (visiting.join(blocks, key, "left").fillna(1, ["blocks"]).withColumn("block", own)
             .withColumn("task", F.explode(F.array_distinct(tasks)))
             .select("*", "task.i", "task.j").drop("task", "blocks")
-            # Without this, all tasks of a list would stay in the partition where its blocks were looked up.
             .repartition(*key, "i", "j"))
 
 
