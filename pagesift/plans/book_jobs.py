@@ -85,3 +85,8 @@ def book_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_book_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.price_comparison(cards(spark, data_dir))
+
+
+def book_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a site offers a book for less than at any time in the 30 days before."""
+    return offers.price_drops(cards(spark, data_dir))

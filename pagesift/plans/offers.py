@@ -73,3 +73,35 @@ def price_comparison(cards: DataFrame) -> DataFrame:
     return compared.where(F.col("n_hosts") >= 2).select(
         "normal_title", "n_hosts", "lowest_price", "highest_price",
         F.array_sort(F.transform(cheapest, lambda o: o["host"])).alias("cheapest_hosts"))
+
+
+def price_drops(cards: DataFrame, days: int = 30) -> DataFrame:
+    """Records that ask less than their offer did at any time in the ``days`` before.
+
+    The price in force when these days began counts, too. Time is cut into spans of that
+    length. Then the days before a record are the start of its own span and the end of the one
+    before, from a mark set ``days`` earlier. Both minima are running ones, so an offer with
+    very many records takes no longer per record than others.
+    """
+    span = days * 86_400_000_000
+    records = (offer_records(cards).where(F.col("price").isNotNull())
+               .dropDuplicates(["host", "title", "item_seq"])
+               .withColumn("at", F.unix_micros(F.col("scraped_at").cast("timestamp"))))
+    start = F.col("at") - F.pmod("at", F.lit(span))
+    moments = records.select("host", "title", "item_seq", F.explode(F.array(
+        F.struct("at", start.alias("span"), F.lit(0).alias("mark"), "price", "scraped_at"),
+        F.struct((F.col("at") - span).alias("at"), (start - span).alias("span"), F.lit(1).alias("mark"),
+                 F.lit(None).cast("double").alias("price"), F.lit(None).cast("timestamp").alias("scraped_at"))
+    )).alias("m")).select("host", "title", "item_seq", "m.*")
+    order = ["at", "mark", "item_seq"]
+    in_span = Window.partitionBy("host", "title", "span")
+    before = F.min("price").over(in_span.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    after_mark = F.min("price").over(in_span.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, 0))
+    in_force = F.last("price", ignorenulls=True).over(
+        Window.partitionBy("host", "title").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    lowest = F.when(F.col("mark") == 0, before).otherwise(F.least(after_mark, in_force))
+    return (moments.withColumn("lowest", lowest).groupBy("host", "title", "item_seq")
+            .agg(F.max("scraped_at").alias("scraped_at"), F.max("price").alias("price"),
+                 F.min("lowest").alias("lowest_before"))
+            .where(F.col("price") < F.col("lowest_before"))
+            .select("item_seq", "host", "title", "scraped_at", "price", "lowest_before"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pagesift.operators.approx import top_counts
 from pagesift.plans import crawl as cr
 from pagesift.plans import pages as pg
+from pagesift.plans.company_matches import split_companies
+from pagesift.plans.quote_library import load_quotes
 from pagesift.plans.ranking_loads import load_pages
 from pagesift.session import input_fingerprint, lasting_dir, read_table, table_path, work_dir
 from pagesift.sources import html as hx
@@ -211,3 +213,14 @@ def load_ranking_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the ranking tables of new fetches to the folder's lasting company warehouse."""
     return load_pages(spark, lasting_dir(spark, "ranking_pages", data_dir), web_pages(spark, data_dir),
                       work_dir(spark, "parsed_rankings"))
+
+
+def match_split_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that the page warehouse holds once per year under slightly different names."""
+    return split_companies(load_ranking_pages(spark, data_dir))
+
+
+def load_quote_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the quotes of new fetches to the folder's lasting library."""
+    return load_quotes(spark, lasting_dir(spark, "quote_library", data_dir), web_pages(spark, data_dir),
+                       work_dir(spark, "parsed_quotes"))

@@ -1,6 +1,7 @@
 """Price history and comparison of book offers, on made-up records."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from pagesift.plans import offers
 
@@ -33,6 +34,22 @@ def test_comparison_takes_only_current_offers(spark):
     assert got == [("my book", 3, 5.0, 9.0, ["a.example", "b.example"])]
 
 
+def test_price_drops_equal_a_search_through_all_earlier_records(spark):
+    draw, begin, month = random.Random(4), datetime(2026, 1, 1), timedelta(days=30)
+    rows = [(seq, f"http://{draw.choice('ab')}.example/p", begin + timedelta(days=draw.randrange(150)),
+             draw.choice([*"TUVWXYZ", None, ""]), draw.choice(["£4", "5", "6.5", "7", "8", "9", None]), None) for seq in range(400)]
+    drops = {}
+    for seq, url, at, title, price, _ in rows:
+        earlier = sorted((r[2], r[0], float(r[4].strip("£"))) for r in rows
+                         if title and r[4] and r[1] == url and r[3] == title and (r[2], r[0]) < (at, seq))
+        in_force = [p for t, _, p in earlier if at - t >= month][-1:] + [p for t, _, p in earlier if at - t < month]
+        if price and in_force and float(price.strip("£")) < min(in_force):
+            drops[seq] = min(in_force)
+    got = offers.price_drops(spark.createDataFrame(rows + rows[::7], SCHEMA)).collect()
+    assert {r["item_seq"]: r["lowest_before"] for r in got} == drops and len(got) == len(drops) > 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert offers.offer_history(none).count() == 0 and offers.price_comparison(none).count() == 0
+    assert offers.price_drops(none).count() == 0
