@@ -9,6 +9,7 @@ from pagesift.operators.approx import approx_quartiles, distinct_count_by_group,
 from pagesift.operators.profile import describe_numeric
 from pagesift.plans import patients as pt
 from pagesift.plans import risk_model
+from pagesift.plans.file_drift import file_drift
 from pagesift.session import input_fingerprint, lasting_dir, read_table, table_path, work_dir
 from pagesift.sources.storage import write_once
 
@@ -122,3 +123,8 @@ def patient_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_adjusted_diabetes_by_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
     return pt.age_adjusted_by_smoking(loaded(spark, data_dir))
+
+
+def patient_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike all other files each loaded file's values are spread, to find wrong units or swapped columns."""
+    return file_drift(loaded(spark, data_dir))
