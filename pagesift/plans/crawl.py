@@ -30,7 +30,13 @@ def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
     the stored pages and steps are written once, because every crawl round and
     report reads them again.
     """
-    stored = pg.latest_ok(web_pages).select("url", "page_id")
+    spark = web_pages.sparkSession
+
+    def kept(name: str, table: DataFrame) -> DataFrame:
+        return table if out_dir is None else write_once(spark, f"{out_dir}/{name}", lambda: table)
+
+    # The steps need the stored pages several times, and finding them reads every page body.
+    stored = kept("stored", pg.latest_ok(web_pages).select("url", "page_id"))
     links = parsed.select("page_id", "next_url").join(stored, "page_id")
     seed_rows = seeds.select("seed_id", "kind", F.col("start_url").alias("start"),
                              F.lower("allowed_domain").alias("scope"))
@@ -48,11 +54,7 @@ def link_graph(web_pages: DataFrame, seeds: DataFrame, parsed: DataFrame,
              .select("scope", "node", "page_id",
                      F.when(F.col("_valid"), F.col("next_url")).alias("nxt"),
                      "next_url", F.coalesce("next_stored", F.lit(False)).alias("next_stored")))
-    if out_dir is not None:
-        spark = web_pages.sparkSession
-        stored = write_once(spark, f"{out_dir}/stored", lambda: stored)
-        steps = write_once(spark, f"{out_dir}/steps", lambda: steps)
-    return {"stored": stored, "seeds": seed_rows, "steps": steps}
+    return {"stored": stored, "seeds": seed_rows, "steps": kept("steps", steps)}
 
 
 def follow(graph: dict[str, DataFrame], state_dir: str, kind: str | None = None) -> DataFrame:

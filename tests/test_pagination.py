@@ -6,6 +6,7 @@ from pagesift.operators.pagination import reach
 from pagesift.plans import crawl as cr
 from pagesift.session import work_dir
 from pagesift.sources.parse_log import parsed_pages
+from pagesift.sources.storage import write_once
 
 SCHEMA = "page_id bigint, url string, fetched_at timestamp, status int, html string"
 
@@ -111,3 +112,23 @@ def test_catalogue_by_seed(spark):
     row = cr.catalogue_by_seed(graph, reached, parsed).first()
     assert (row["pages"], row["cards"], row["distinct_titles"], row["priced_cards"]) == (2, 3, 2, 2)
     assert (row["min_price"], row["max_price"]) == (1.5, 2.5)
+
+
+def test_link_steps_read_no_page_bodies(spark, tmp_path, monkeypatch):
+    """The stored pages are found once; the steps are built from them. The page is made up for the test."""
+    read = {}
+
+    def recorded(session, folder, build):
+        read[folder.rsplit("/", 1)[1]] = build().inputFiles()
+        return write_once(session, folder, build)
+
+    monkeypatch.setattr(cr, "write_once", recorded)
+    at = str(tmp_path / "pages")
+    spark.createDataFrame([(1, "http://a.example/1", datetime(2024, 1, 1), 200, '<li class="next"><a href="2">n</a></li>')],
+                          "page_id long, url string, fetched_at timestamp, status int, html string").write.parquet(at)
+    pages = spark.read.parquet(at)
+    seeds = spark.createDataFrame([(1, "books", "http://a.example/1", "a.example")],
+                                  "seed_id long, kind string, start_url string, allowed_domain string")
+    graph = cr.link_graph(pages, seeds, parsed_pages(pages, ["next"], str(tmp_path / "log")), str(tmp_path / "graph"))
+    assert [r["next_url"] for r in graph["steps"].collect()] == ["http://a.example/2"]
+    assert any(at in file for file in read["stored"]) and not any(at in file for file in read["steps"])
