@@ -33,7 +33,8 @@ def distinct_count_by_group(df: DataFrame, group: str, value: str | Column, coun
         F.count(F.lit(1)).alias(count_col),
         F.approx_count_distinct("_v", rsd).alias("_est"))
     small = sketch.where(F.col("_est") < exact_below).select(group)
-    exact = (keyed.join(small, group, "left_semi").where(F.col("_v").isNotNull())
+    # Hashing the few small groups lets all rows stream past them; a merge join would sort the rows in memory.
+    exact = (keyed.join(small.hint("shuffle_hash"), group, "left_semi").where(F.col("_v").isNotNull())
              .dropDuplicates([group, "_v"])
              .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
     return (sketch.join(exact, group, "left")

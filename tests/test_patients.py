@@ -4,7 +4,9 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from pagesift.operators.approx import distinct_count_by_group
 from pagesift.plans import patient_jobs
 from pagesift.plans import patients as pt
 from pagesift.session import work_dir
@@ -142,3 +144,14 @@ def test_duplicate_share_close_to_exact(spark, sf_mid):
     for source, count in exact.items():
         estimate = got[source]["approx_distinct"]
         assert abs(estimate - count) <= 0.05 * count if count >= 100 else estimate == count
+
+
+def test_small_groups_are_counted_without_sorting_all_rows(spark):
+    rows = spark.range(3000).select((F.col("id") % 3).cast("string").alias("k"), F.when(
+        F.col("id") % 3 == 0, F.col("id") % 5).otherwise(F.col("id")).alias("v"))
+    counted = distinct_count_by_group(rows, "k", "v", "n", "d", exact_below=100)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    found = {r["k"]: (r["n"], r["d"]) for r in counted.collect()}
+    assert found["0"] == (1000, 5)
+    assert all(found[k][0] == 1000 and abs(found[k][1] - 1000) < 50 for k in "12")
