Patient lines: strip and convert each number once when checking them

Symptom: age_adjusted_diabetes_by_smoking spends most of its CPU time on typing and checking patient lines, before any grouping.
Evidence: On 1.5 million lines that stage took 43 of 53.9 CPU seconds. Its plan stripped each number five times, and its generated method had 16,069 bytes, more than the JVM compiles (8,000).
Fix: Numbers are stripped in one step, converted in the next, and a line passes when its converted values are there and its texts fit; the rules are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 812 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 235 -> 70 MB; at 6 GB of input CPU 4210 -> 626 s, shuffle 0.00 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.11 GB, longest task 210 -> 28 s, peak JVM execution memory of a task 739 -> 71 MB; with hot keys, at 1 GB of input CPU 865 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 61 -> 11 s, peak JVM execution memory of a task 235 -> 70 MB.

@@ -49,11 +49,10 @@ def decimal(precision: int, scale: int) -> Rule:
     return Rule("decimal", precision=precision, scale=scale)
 
 
-def _typed(c: Column, rule: Rule) -> Column:
-    """The converted value, NULL when the text does not convert."""
+def _typed(s: Column, rule: Rule) -> Column:
+    """The converted value of a stripped text, NULL when it does not convert."""
     if rule.kind == "text":
-        return c
-    s = strip_text(c)
+        return s
     if rule.kind == "trunc_int":
         return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double").try_cast("int"))
     if rule.kind == "strict_int":
@@ -74,12 +73,17 @@ def _reason(c: Column, rule: Rule) -> Column:
     bad_text = "not_integer" if rule.kind == "strict_int" else "not_number"
     return (F.when(c.isNull(), "missing")
             .when(~s.rlike(pattern), bad_text)
-            .when(_typed(c, rule).isNull(), "out_of_range"))
+            .when(_typed(s, rule).isNull(), "out_of_range"))
 
 
 def cast_rows(df: DataFrame, spec: dict[str, Rule], keep: list[str]) -> DataFrame:
-    """Convert every spec column; values that do not convert become NULL."""
-    return df.select(*keep, *[_typed(F.col(c), r).alias(c) for c, r in spec.items()])
+    """Convert every spec column; values that do not convert become NULL.
+
+    Numbers are stripped in a step of their own: one expression for both steps
+    would strip each text again wherever its value is used.
+    """
+    stripped = df.withColumns({c: strip_text(c) for c, r in spec.items() if r.kind != "text"})
+    return stripped.select(*keep, *[_typed(F.col(c), r).alias(c) for c, r in spec.items()])
 
 
 def failures(df: DataFrame, spec: dict[str, Rule], keys: list[str]) -> DataFrame:
@@ -92,9 +96,12 @@ def failures(df: DataFrame, spec: dict[str, Rule], keys: list[str]) -> DataFrame
 
 
 def row_passes(spec: dict[str, Rule]) -> Column:
-    """True when every spec column of the row passes."""
+    """True when every spec column passes in a row that :func:`cast_rows` made.
+
+    A number passes exactly when it converts, so only texts are checked again.
+    """
     ok = None
     for c, r in spec.items():
-        cond = _reason(F.col(c), r).isNull()
+        cond = _reason(F.col(c), r).isNull() if r.kind == "text" else F.col(c).isNotNull()
         ok = cond if ok is None else ok & cond
     return ok

@@ -70,7 +70,7 @@ def failure_summary(failures: DataFrame) -> DataFrame:
 
 
 def line_passes() -> Column:
-    """True when every value of a patient line passes its rule."""
+    """True when every value of a line passed its rule, told from the typed line."""
     return v.row_passes(SPEC)
 
 
@@ -87,7 +87,7 @@ def file_quality(records: DataFrame) -> DataFrame:
 
 def staged_lines(records: DataFrame) -> DataFrame:
     """Every line in the typed schema and whether it ``passes``, in one reading of the raw lines."""
-    return v.cast_rows(records.withColumn("passes", line_passes()), SPEC, [*KEYS, "passes"])
+    return cast_lines(records).select(*KEYS, line_passes().alias("passes"), *SPEC)
 
 
 def file_verdicts(staged: DataFrame) -> DataFrame:

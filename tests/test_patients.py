@@ -40,6 +40,28 @@ def test_failure_reasons(spark):
                    (2, "blood_glucose_level", "not_number"), (2, "diabetes", "missing")}
 
 
+def test_lines_pass_exactly_when_no_value_fails(spark):
+    # Values made up for the test: each number missing, empty, padded, no number or too large.
+    odd = [None, "", " ", " 1 ", "\u00a01\n", "1.0", "1e3", "1e99", "-1", "NaN", "\u0661", "x", "999.995"]
+    rows = [("f", 2, *GOOD), (None, 3, *GOOD), ("f", None, *GOOD)]
+    for k in range(len(GOOD)):
+        rows += [("f", 100 * k + i + 10, *GOOD[:k], value, *GOOD[k + 1:]) for i, value in enumerate(odd)]
+    rows += [("f", 5, "x" * 11, *GOOD[1:]), ("f", 6, "x" * 10, *GOOD[1:])]
+    lines = _lines(spark, rows)
+    failing = {(r["source_file"], r["line_no"]) for r in pt.line_failures(lines).collect()}
+    staged = pt.staged_lines(lines).collect()
+    assert len(staged) == len(rows)
+    assert {(r["source_file"], r["line_no"]) for r in staged if not r["passes"]} == failing
+    assert ("f", 6) not in failing and {("f", 5), ("f", 10), ("f", 110)} <= failing
+
+
+def test_each_number_is_stripped_once(spark):
+    staged = pt.staged_lines(_lines(spark, [("f", 2, *GOOD)]).repartition(2))
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    numbers = [rule for rule in pt.SPEC.values() if rule.kind != "text"]
+    assert plan.count("regexp_replace(") == len(numbers)
+
+
 def test_reload_replaces_accepted_files_only(spark):
     table = work_dir(spark, "test_patients")
     first = _lines(spark, [("a.csv", 2, *GOOD), ("a.csv", 3, *GOOD), ("b.csv", 2, *GOOD)])
