Gender and smoking counts: count lines in a hash table instead of sorting them

Symptom: patients_by_gender sorts every loaded line to put it in one of a few groups, which costs more per line the more lines a task has.
Evidence: Its plan groups by a collation and keeps the text of each group's first line; Spark can only sort rows for either. On 1.5 million lines a task held 84 MB for it.
Fix: Lines are first counted per file and raw text, which needs no sort. Spellings are brought together and first lines chosen among those few rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 700 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 4427 -> 668 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 231 -> 34 s, peak JVM execution memory of a task 639 -> 70 MB; with hot keys, at 1 GB of input CPU 744 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 56 -> 12 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -190,12 +190,24 @@ def by_diabetes(loaded: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("patient_count")))
 
 
+def _counts_by_file(loaded: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row for all lines of a file with the same raw ``keys``: the first ``line_no`` and their ``count``.
+
+    Spark sorts every row to group it by a collation or to keep a text per
+    group. Here it does neither and counts in a hash table, so that only the
+    few rows returned are left to sort.
+    """
+    # A missing line number comes first.
+    first = F.min(F.coalesce("line_no", F.lit(-2 ** 63)))
+    return loaded.groupBy("source_file", *keys).agg(first.alias("line_no"), F.count(F.lit(1)).alias("count"))
+
+
 def _collated_counts(loaded: DataFrame, c: str) -> DataFrame:
     # Values equal ignoring case and accents form one group, labelled by the
     # raw text of its first line.
-    return (loaded.groupBy(F.collate(F.col(c), COLLATION).alias("_k"))
+    return (_counts_by_file(loaded, c).groupBy(F.collate(F.col(c), COLLATION).alias("_k"))
             .agg(F.min_by(F.col(c), F.struct(*KEYS)).alias(c),
-                 F.count(F.lit(1)).alias("count"))
+                 F.sum("count").alias("count"))
             .drop("_k"))
 
 

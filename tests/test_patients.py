@@ -1,5 +1,6 @@
 """Patient validation, typed reloads and cohort reports."""
 
+import re
 from decimal import Decimal
 
 import pandas as pd
@@ -137,6 +138,25 @@ def test_gender_groups_ignore_case_and_accents(spark):
     assert got == {"Female": 3, "MALE": 2}
 
 
+def test_gender_groups_are_labelled_by_their_first_line(spark):
+    rows = [("b", 2, "female", *GOOD[1:]), ("b", 1, "FEMALE", *GOOD[1:]), ("c", None, "Female", *GOOD[1:]),
+            ("b", 3, "male", *GOOD[1:]), ("b", None, "MALE", *GOOD[1:]), ("b", 4, "male ", *GOOD[1:]),
+            ("b", 5, None, *GOOD[1:]), (None, 9, None, *GOOD[1:]), (None, 9, "\u00d3ther", *GOOD[1:]),
+            ("a", 1, "other", *GOOD[1:]), ("a", 1, "other", *GOOD[1:])]
+    got = {r["gender"]: r["count"] for r in pt.by_gender(pt.cast_lines(_lines(spark, rows))).collect()}
+    assert got == {"FEMALE": 3, "MALE": 2, "male ": 1, None: 2, "\u00d3ther": 3}
+    assert pt.by_gender(pt.cast_lines(_lines(spark, []))).count() == 0
+
+
+def _first_aggregate(report):
+    """How a report groups the lines it reads; plans list the first step last."""
+    return re.findall(r"(\w+Aggregate)\(", report._jdf.queryExecution().sparkPlan().toString())[-1]
+
+
+def test_genders_are_counted_without_sorting_lines(spark, sf_small):
+    assert _first_aggregate(patient_jobs.patients_by_gender(spark, sf_small)) == "HashAggregate"
+
+
 def test_describe_quartiles_interpolate(spark):
     from pagesift.operators.profile import describe_numeric
     df = spark.createDataFrame([(1,), (2,), (3,), (10,)], "x int")
