Age-adjusted diabetes report: count lines in hash tables instead of sorting them twice

Symptom: After checking the lines, age_adjusted_diabetes_by_smoking spends more than half of its CPU time on grouping them.
Evidence: Two stages read and sorted all 1.5 million lines by a collation, one for the groups and one only for the sizes of the age bands; they took 9 of 16.4 CPU seconds, and a task held 84 MB.
Fix: Lines are counted per file, raw text and age band before spellings are brought together, and the bands' sizes are counted without the texts. Neither sorts a line.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 812 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 235 -> 70 MB; at 6 GB of input CPU 4210 -> 626 s, shuffle 0.00 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.11 GB, longest task 210 -> 28 s, peak JVM execution memory of a task 739 -> 71 MB; with hot keys, at 1 GB of input CPU 865 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 61 -> 11 s, peak JVM execution memory of a task 235 -> 70 MB.

@@ -191,7 +191,7 @@ def by_diabetes(loaded: DataFrame) -> DataFrame:
 
 
 def _counts_by_file(loaded: DataFrame, *keys: str | Column) -> DataFrame:
-    """One row for all lines of a file with the same raw ``keys``: the first ``line_no`` and their ``count``.
+    """One row for all lines of a file with the same raw ``keys``: the first ``line_no``, their ``count`` and ``cases``.
 
     Spark sorts every row to group it by a collation or to keep a text per
     group. Here it does neither and counts in a hash table, so that only the
@@ -199,7 +199,9 @@ def _counts_by_file(loaded: DataFrame, *keys: str | Column) -> DataFrame:
     """
     # A missing line number comes first.
     first = F.min(F.coalesce("line_no", F.lit(-2 ** 63)))
-    return loaded.groupBy("source_file", *keys).agg(first.alias("line_no"), F.count(F.lit(1)).alias("count"))
+    return loaded.groupBy("source_file", *keys).agg(
+        first.alias("line_no"), F.count(F.lit(1)).alias("count"),
+        F.sum(F.col("diabetes").cast("bigint")).alias("cases"))
 
 
 def _collated_counts(loaded: DataFrame, c: str) -> DataFrame:
@@ -226,11 +228,12 @@ def age_adjusted_by_smoking(loaded: DataFrame) -> DataFrame:
     band's share of all patients, so groups of different age can be compared.
     Bands without patients of the group are left out.
     """
-    cells = (loaded.groupBy(F.collate(F.col("smoking_history"), COLLATION).alias("_group"),
-                            bucketize("age", *AGE_BANDS_4).alias("_band"))
+    band = bucketize("age", *AGE_BANDS_4).alias("_band")
+    cells = (_counts_by_file(loaded, "smoking_history", band)
+             .groupBy(F.collate(F.col("smoking_history"), COLLATION).alias("_group"), "_band")
              .agg(F.min(F.struct(*KEYS, "smoking_history")).alias("_first"),
-                  F.count(F.lit(1)).alias("_n"), F.sum(F.col("diabetes").cast("bigint")).alias("_cases")))
-    weights = cells.groupBy("_band").agg(F.sum("_n").alias("_weight"))
+                  F.sum("count").alias("_n"), F.sum("cases").alias("_cases")))
+    weights = loaded.groupBy(band).agg(F.count(F.lit(1)).alias("_weight"))
     # One row per age band.
     cells = cells.join(F.broadcast(weights), "_band")
     share = F.col("_cases") / F.col("_n") * 100

@@ -148,13 +148,31 @@ def test_gender_groups_are_labelled_by_their_first_line(spark):
     assert pt.by_gender(pt.cast_lines(_lines(spark, []))).count() == 0
 
 
-def _first_aggregate(report):
-    """How a report groups the lines it reads; plans list the first step last."""
-    return re.findall(r"(\w+Aggregate)\(", report._jdf.queryExecution().sparkPlan().toString())[-1]
+def _aggregates(report):
+    """The kinds of grouping steps in a report's plan; the first steps come last."""
+    return re.findall(r"(\w+Aggregate)\(", report._jdf.queryExecution().sparkPlan().toString())
 
 
 def test_genders_are_counted_without_sorting_lines(spark, sf_small):
-    assert _first_aggregate(patient_jobs.patients_by_gender(spark, sf_small)) == "HashAggregate"
+    assert _aggregates(patient_jobs.patients_by_gender(spark, sf_small))[-2:] == ["HashAggregate"] * 2
+
+
+def test_smoking_histories_are_adjusted_without_sorting_lines(spark, sf_small):
+    # Lines are counted per file and text, and per age band; each count has two steps.
+    assert _aggregates(patient_jobs.age_adjusted_diabetes_by_smoking(spark, sf_small))[-4:] == ["HashAggregate"] * 4
+
+
+def test_age_adjusted_percentages(spark):
+    def line(file, number, smoking, age, diabetes):
+        return (file, number, "Male", age, "0", "0", smoking, *GOOD[5:8], diabetes)
+
+    rows = [line("b", 1, "Never", "30", "1"), line("a", 7, "never", "35", "0"), line("a", None, "N\u00e9ver", "70", "0"),
+            line("b", 2, "former", "30", "1"), line("b", 2, "former", "30", "1"), line("b", 3, None, "70", "1"),
+            line("b", 4, "former", None, "1"), line("b", 5, "ever", None, "1"), line("b", 6, "current", "5", None)]
+    got = {r[0]: tuple(r)[1:] for r in pt.age_adjusted_by_smoking(pt.cast_lines(_lines(spark, rows))).collect()}
+    # Ages 20-39 have four lines and 60+ two; lines without an age belong to no band.
+    assert got.pop("N\u00e9ver") == pytest.approx((3, 1, 100 / 3, (50 * 4 + 0 * 2) / 6))
+    assert got == {"former": (2, 2, 100.0, 100.0), None: (1, 1, 100.0, 100.0), "current": (1, None, None, None)}
 
 
 def test_describe_quartiles_interpolate(spark):
