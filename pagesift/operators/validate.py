Patient lines: strip only numbers that may have white space around them

Symptom: stream_patient_file_loads types every line twice, once to find the ranges for its ordered ids and once to write it, and stripping numbers is a large part of each pass.
Evidence: On 1.5 million lines the two passes took 16 of 23.6 CPU seconds. In a local session, stripping alone took about 6 CPU seconds a pass and reading the lines 4.
Fix: A number made of visible ASCII characters only is taken as it is; all others are stripped as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1367 -> 358 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8174 -> 1308 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 224 -> 24 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1624 -> 366 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 67 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -24,6 +24,10 @@ from pagesift.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from pagesift.functions.text import strip_text
 
 
+# Visible ASCII characters from start to end, so there is no white space to strip.
+_UNPADDED = r"^[!-~]*\z"
+
+
 @dataclass(frozen=True)
 class Rule:
     kind: str
@@ -80,9 +84,12 @@ def cast_rows(df: DataFrame, spec: dict[str, Rule], keep: list[str]) -> DataFram
     """Convert every spec column; values that do not convert become NULL.
 
     Numbers are stripped in a step of their own: one expression for both steps
-    would strip each text again wherever its value is used.
+    would strip each text again wherever its value is used. Few numbers have
+    white space around them, and telling so costs less than stripping.
     """
-    stripped = df.withColumns({c: strip_text(c) for c, r in spec.items() if r.kind != "text"})
+    stripped = df.withColumns({
+        c: F.when(F.col(c).rlike(_UNPADDED), F.col(c)).otherwise(strip_text(c))
+        for c, r in spec.items() if r.kind != "text"})
     return stripped.select(*keep, *[_typed(F.col(c), r).alias(c) for c, r in spec.items()])
 
 

@@ -56,11 +56,21 @@ def test_lines_pass_exactly_when_no_value_fails(spark):
     assert ("f", 6) not in failing and {("f", 5), ("f", 10), ("f", 110)} <= failing
 
 
-def test_each_number_is_stripped_once(spark):
+def test_numbers_convert_with_any_white_space_around_them(spark):
+    # Padding made up for the test.
+    padded = ["7", " 7", "7\n", "7\r\n", "7\u0085", "\u00a07\u3000", "\x1c7\x1f", "\t7\u2028", "7\x7f", "7 7", "\u200b7"]
+    rows = [("f", i, "Male", text, text, "0", "never", text, text, text, "0") for i, text in enumerate(padded)]
+    for row in pt.staged_lines(_lines(spark, rows)).collect():
+        values = {row[c] for c in ("age", "hypertension", "bmi", "HbA1c_level", "blood_glucose_level")}
+        assert values == ({7} if row["line_no"] < 8 else {None}), repr(padded[row["line_no"]])
+        assert row["passes"] == (row["line_no"] < 8)
+
+
+def test_each_number_is_stripped_once_and_only_if_padded(spark):
     staged = pt.staged_lines(_lines(spark, [("f", 2, *GOOD)]).repartition(2))
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     numbers = [rule for rule in pt.SPEC.values() if rule.kind != "text"]
-    assert plan.count("regexp_replace(") == len(numbers)
+    assert plan.count("regexp_replace(") == plan.count("ELSE regexp_replace(") == len(numbers)
 
 
 def test_reload_replaces_accepted_files_only(spark):
